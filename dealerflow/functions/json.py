@@ -41,7 +41,7 @@ def is_json_object(text: Column | str) -> Column:
 
 def json_kind(v: Column, path: str) -> Column:
     """Variant type name of the value at ``path`` (for example STRING)."""
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(F.variant_get(v, path, "variant"))
 
 
 def json_field(v: Column, path: str, kind: str) -> Column:
@@ -60,6 +60,7 @@ RECORD_FIELDS = {
     "id": ("$.id", "string"),
     "vin": ("$.vin", "string"),
     "created_at": ("$.createdAt", "string"),
+    "created_text": ("$.createdAt", "string"),
     "make": ("$.vehicle.make", "string"),
     "model": ("$.vehicle.model", "string"),
     "year": ("$.vehicle.year", "int"),

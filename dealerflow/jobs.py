@@ -9,8 +9,12 @@ These are the entry points a scheduler or notebook calls; the logic lives in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dealerflow.plans import analyses, cleaning, dashboards, reports
+from dealerflow.plans import feed as feed_plan
+from dealerflow.sources import feed as feed_source
+from dealerflow.sources import pages as page_source
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -126,3 +130,42 @@ def consumption_trend_by_fuel(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def file_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.file_overlap(bronze(spark, tables_dir))
+
+
+def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing feed as landed lines."""
+    return read_table(spark, tables_dir, "feed_lines")
+
+
+def api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored API page fetches."""
+    return read_table(spark, tables_dir, "api_pages")
+
+
+def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_source.parse_feed(feed_lines(spark, tables_dir))
+
+
+def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_source.feed_rejects(feed_lines(spark, tables_dir))
+
+
+def dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plan.dedupe_feed(feed_lines(spark, tables_dir))
+
+
+def unnest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return page_source.unnest_responses(api_pages(spark, tables_dir))
+
+
+def stamp_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    at = F.to_timestamp(F.lit("2024-03-15 12:00:00"))
+    return feed_plan.stamp_records(unnest_responses(spark, tables_dir), at)
+
+
+def perturb_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plan.perturb_prices(unnest_responses(spark, tables_dir), seed=7)
+
+
+def sample_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plan.sample_records(unnest_responses(spark, tables_dir), seed=7)
