@@ -36,8 +36,8 @@ def read_pages(spark: SparkSession, path: str, glob: str = "*.staging") -> DataF
     line splitting; empty files, broken JSON and non-array files give no rows
     and never fail the job.  ``page_id`` is the file name up to its first dot.
     """
-    files = (spark.read.option("wholetext", True).option("pathGlobFilter", glob)
-             .text(path).select(F.col("value"), F.col("_metadata.file_name").alias("file")))
+    files = (spark.read.option("pathGlobFilter", glob)
+             .text(path, wholetext=True).select(F.col("value"), F.col("_metadata.file_name").alias("file")))
     v = parse_json_text("value")
     arrays = files.withColumn("_v", v).where(
         F.coalesce(F.schema_of_variant(F.col("_v")).startswith("ARRAY"), F.lit(False)))
