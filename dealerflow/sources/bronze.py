@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from dealerflow.schema import BRONZE_COLUMNS, SOURCE_FILE
 
 # CSV dialect of landed listing files: header row, comma separator, values
-# quoted with '"' and quotes inside values doubled, UTF-8.
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8"}
+# quoted with '"' and quotes inside values doubled, UTF-8.  White space around
+# values is data (some city and model names end in a space), so neither the
+# reader nor the writer trims it; Spark's writer would by default.
+CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def read_bronze(spark: SparkSession, path: str, multi_line: bool = False,

@@ -8,8 +8,10 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from dealerflow.functions.json import RECORD_FIELDS
 from dealerflow.plans.feed import CURRENT_COLUMNS, latest_state, line_digest, records_to_silver
 from dealerflow.schema import FEED_LINE_SCHEMA, SILVER_COLUMNS
 from dealerflow.sources.feed import parse_records
@@ -48,19 +50,67 @@ def clean_stream(lines: DataFrame, target: str, checkpoint: str,
     return writer.start(target)
 
 
-def state_stream(lines: DataFrame) -> DataFrame:
-    """Latest state per listing id as a streaming aggregate.
+_KIND_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
+               "double": T.DoubleType(), "boolean": T.BooleanType()}
 
-    Redelivered lines (same text) are dropped first, by a SHA-256 digest kept
-    in the state store; then each id keeps the maximum of (has creation time,
-    creation time, arrival, line id) together with the fields of that line,
-    and the number of distinct lines.  Both steps are mergeable, so a late
-    line never replaces a newer state, and Spark pre-aggregates each batch
-    per task before the shuffle.
+# Schema of the first-arrival line log written by the first stage.
+LINE_LOG_SCHEMA = T.StructType(
+    [T.StructField("digest", T.StringType()), T.StructField("line_id", T.LongType()),
+     T.StructField("arrived_at", T.TimestampType())]
+    + [T.StructField(name, T.TimestampType() if name == "created_at"
+                     else _KIND_TYPES[RECORD_FIELDS[name][1]]) for name in STATE_FIELDS])
+
+
+def first_arrivals(lines: DataFrame) -> DataFrame:
+    """Per distinct line text (SHA-256 digest), its earliest arrival.
+
+    A streaming aggregate of ``min(struct(arrived_at, line_id, fields))``: the
+    minimum is mergeable, so copies of a line arriving in the same or in later
+    micro-batches always resolve to the first arrival, the smallest line id
+    breaking ties.
     """
     parsed = parse_records(lines.withColumn("digest", line_digest(F.col("value"))),
                            STATE_FIELDS, keep=["line_id", "arrived_at", "digest"])
-    deduped = parsed.dropDuplicates(["digest"])
+    first = F.min(F.struct("arrived_at", "line_id", *STATE_FIELDS)).alias("_first")
+    agg = parsed.groupBy("digest").agg(first)
+    return agg.select("digest", *[F.col(f"_first.{c}").alias(c)
+                                  for c in ["line_id", "arrived_at", *STATE_FIELDS]])
+
+
+def log_first_arrivals(lines: DataFrame, log_folder: str, checkpoint: str,
+                       once: bool = True) -> StreamingQuery:
+    """Stage one: append each micro-batch's new or touched line texts, with
+    their first arrival, to a Parquet line log.
+
+    A digest is logged again when a later copy arrives, with the same first
+    arrival; a replayed micro-batch appends the same rows again.  Both are
+    harmless because stage two keeps one row per digest and all rows of a
+    digest are identical.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(log_folder)
+
+    writer = (first_arrivals(lines).writeStream.outputMode("update").foreachBatch(append)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def line_log_stream(spark: SparkSession, log_folder: str) -> DataFrame:
+    """The line log written by stage one, as a stream."""
+    return spark.readStream.schema(LINE_LOG_SCHEMA).parquet(log_folder)
+
+
+def state_stream(line_log: DataFrame) -> DataFrame:
+    """Stage two: latest state per listing id from the line log.
+
+    Repeated log rows are dropped by digest (kept in the state store); then
+    each id keeps the maximum of (has creation time, creation time, arrival,
+    line id) with the fields of that line, and the number of distinct lines.
+    Both aggregates are mergeable, so a late line never replaces a newer state,
+    and Spark pre-aggregates each micro-batch per task before the shuffle.
+    """
+    deduped = line_log.dropDuplicates(["digest"])
     carried = [c for c in STATE_FIELDS if c != "id"] + ["line_id", "arrived_at"]
     return latest_state(deduped, carried)
 
@@ -75,33 +125,55 @@ def state_to_silver(state: DataFrame) -> DataFrame:
     return records_to_silver(state).select(*SILVER_COLUMNS)
 
 
-def maintain_current(lines: DataFrame, current_target: str, checkpoint: str,
+def maintain_current(spark: SparkSession, lines: DataFrame, work_folder: str,
+                     current_target: str,
                      gold: Mapping[str, tuple[Callable[[DataFrame], DataFrame], str]] | None = None,
-                     once: bool = True) -> StreamingQuery:
+                     once: bool = True) -> list[StreamingQuery]:
     """Upsert each listing's latest state and republish gold tables over it.
 
-    ``gold`` maps a name to (analysis over silver rows, target).  After every
-    micro-batch the whole state (complete mode) is written as version
-    ``<batch id>`` of the current table, and each analysis is recomputed from
-    that state, so a listing's old state stops counting as soon as it changes.
+    Runs stage one (first arrivals into ``<work_folder>/line_log``) and stage
+    two (state per id).  ``gold`` maps a name to (analysis over silver rows,
+    target).  After every stage-two micro-batch the whole state (complete
+    mode) is written as version ``<batch id>`` of the current table, and each
+    analysis is recomputed from that state, so a listing's old state stops
+    counting as soon as it changes.  Checkpoints and the state versions
+    (``<work_folder>/state``) live below ``work_folder``.
+    With ``once`` the two stages run one after the other over what has
+    arrived and stop; otherwise both keep running.
     """
     gold = dict(gold or {})
+    root = work_folder.rstrip("/")
+    log_folder = f"{root}/line_log"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         version = f"{batch_id:020d}"
-        batch.persist()
-        try:
-            write_version(current_view(batch), current_target, "parquet", version=version)
-            silver = state_to_silver(batch)
-            for analysis, target in gold.values():
-                write_version(analysis(silver), target, "parquet", version=version)
-        finally:
-            batch.unpersist()
-
-    writer = (state_stream(lines).writeStream.outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", checkpoint))
+        # The state is written once and read back, so the current view and
+        # every gold table read a materialized copy instead of recomputing the
+        # micro-batch plan.
+        state = batch.sparkSession.read.parquet(
+            write_version(batch, f"{root}/state", "parquet", version=version))
+        write_version(current_view(state), current_target, "parquet", version=version)
+        silver = state_to_silver(state)
+        for analysis, target in gold.values():
+            write_version(analysis(silver), target, "parquet", version=version)
+
+    first = log_first_arrivals(lines, log_folder, f"{root}/checkpoint-lines", once)
+    if once:
+        first.awaitTermination()
+    _ensure_folder(spark, log_folder)
+    writer = (state_stream(line_log_stream(spark, log_folder)).writeStream
+              .outputMode("complete").foreachBatch(publish)
+              .option("checkpointLocation", f"{root}/checkpoint-state"))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return [first, writer.start()]
+
+
+def _ensure_folder(spark: SparkSession, folder: str) -> None:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        fs.mkdirs(path)
 
 
 def relay_topic(raw: DataFrame, sink_format: str, sink_options: Mapping[str, str],
