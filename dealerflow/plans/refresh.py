@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerflow.plans import analyses
 from dealerflow.plans.cleaning import clean_listings
-from dealerflow.sources.tables import publish, read_published, read_silver, write_silver
+from dealerflow.sources.tables import publish, read_silver, write_silver
 
 # Analyses in publication order.
 GOLD_ORDER = ["popular_models", "consumption_by_power", "daily_model_price", "monthly_fuel_mix",
@@ -18,23 +21,34 @@ RESULT_SCHEMA = T.StructType([T.StructField("table_name", T.StringType()),
                               T.StructField("row_count", T.LongType())])
 
 
-def refresh_gold(spark: SparkSession, bronze: DataFrame, out_dir: str,
-                 fmt: str = "json") -> DataFrame:
+def _publish_counted(result: DataFrame, target: str, fmt: str) -> int:
+    """Publish and return the number of rows written, counted by the write
+    itself through an observed metric (no second job over the output)."""
+    observed = Observation()
+    publish(result.observe(observed, F.count(F.lit(1)).alias("rows")), target, fmt)
+    return int(observed.get["rows"])
+
+
+def refresh_gold(spark: SparkSession, bronze: DataFrame, out_dir: str, fmt: str = "json",
+                 parallelism: int = 4) -> DataFrame:
     """Write silver, then publish the ten gold tables; one row per table.
 
     Silver is committed before any analysis starts, and every analysis reads
     the committed silver (one Parquet scan each, pruned to its columns), not
-    the cleaning plan again.  Each gold table is replaced as a new committed
-    version, so a rerun over the same input yields the same tables.
+    the cleaning plan again.  The analyses are independent, so up to
+    ``parallelism`` of them are submitted at once and share the cluster.  Each
+    gold table is replaced as a new committed version, so a rerun over the
+    same input yields the same tables.
     """
     root = out_dir.rstrip("/")
     write_silver(clean_listings(bronze), f"{root}/silver")
     silver = read_silver(spark, f"{root}/silver")
-    counts = []
-    for name in GOLD_ORDER:
+
+    def run(name: str) -> tuple[str, int]:
         table = analyses.GOLD_TABLES[name]
         result = getattr(analyses, name)(silver)
-        publish(result, f"{root}/gold/{table}", fmt)
-        written = read_published(spark, f"{root}/gold/{table}", result.schema, fmt)
-        counts.append((table, written.count()))
+        return table, _publish_counted(result, f"{root}/gold/{table}", fmt)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        counts = list(pool.map(run, GOLD_ORDER))
     return spark.createDataFrame(counts, RESULT_SCHEMA)
