@@ -32,11 +32,15 @@ def parse_json_text(text: Column | str) -> Column:
 
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the text is one complete JSON object (and nothing after it)."""
+    """Whether the text is one complete JSON object (and nothing after it).
+
+    ``json_object_keys`` tokenizes the text without building a value, so the
+    test is cheaper than a parse; the closing-brace check rejects text that
+    continues after the object.
+    """
     text = _col(text)
-    trimmed = F.trim(text)
-    return (F.coalesce(parse_json_text(text).isNotNull(), F.lit(False))
-            & trimmed.startswith("{") & trimmed.endswith("}"))
+    return F.coalesce(F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}"),
+                      F.lit(False))
 
 
 def json_kind(v: Column, path: str) -> Column:

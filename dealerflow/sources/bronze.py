@@ -19,6 +19,10 @@ from dealerflow.schema import BRONZE_COLUMNS, SOURCE_FILE
 # reader nor the writer trims it; Spark's writer would by default.
 CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encoding": "UTF-8",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Reading: an empty unquoted field is NULL and a quoted "" is empty text.  The
+# writer already writes them that way; Spark's reader would turn both into
+# NULL unless the NULL marker is a text that never occurs (here NUL).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def read_bronze(spark: SparkSession, path: str, multi_line: bool = False,
@@ -32,7 +36,7 @@ def read_bronze(spark: SparkSession, path: str, multi_line: bool = False,
     Extra columns are kept after the bronze ones; missing bronze columns are
     NULL.
     """
-    reader = (spark.read.options(**CSV_OPTIONS).option("inferSchema", "false")
+    reader = (spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false")
               .option("enforceSchema", "false").option("multiLine", str(multi_line).lower())
               .option("recursiveFileLookup", "true"))
     if glob:
@@ -74,7 +78,7 @@ def land_bronze(spark: SparkSession, rows: DataFrame, folder: str,
     """
     target = f"{folder.rstrip('/')}/landing-{uuid.uuid4().hex}"
     write_csv(rows, target, max_rows=max_rows)
-    written = spark.read.options(**CSV_OPTIONS).csv(target)
+    written = spark.read.options(**CSV_READ_OPTIONS).csv(target)
     return (written.groupBy(F.col("_metadata.file_name").alias("file_name"))
             .agg(F.count(F.lit(1)).alias("row_count")))
 

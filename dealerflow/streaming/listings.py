@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from dealerflow.plans.cleaning import clean_listings
 from dealerflow.plans.incremental import GoldSpec
 from dealerflow.schema import BRONZE_SCHEMA, SOURCE_FILE
-from dealerflow.sources.bronze import CSV_OPTIONS
+from dealerflow.sources.bronze import CSV_READ_OPTIONS
 from dealerflow.sources.tables import write_version
 
 
@@ -27,7 +27,7 @@ def listing_file_stream(spark: SparkSession, folder: str,
     The declared bronze schema is checked against each file's header, so the
     columns bind by name; ``source_file`` is the name of the file.
     """
-    reader = (spark.readStream.schema(BRONZE_SCHEMA).options(**CSV_OPTIONS)
+    reader = (spark.readStream.schema(BRONZE_SCHEMA).options(**CSV_READ_OPTIONS)
               .option("enforceSchema", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
