@@ -169,3 +169,11 @@ def perturb_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_plan.sample_records(unnest_responses(spark, tables_dir), seed=7)
+
+
+def relist_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.relist_price_changes(silver(spark, tables_dir))
+
+
+def feed_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_plan.price_moves(feed_plan.dedupe_feed(feed_lines(spark, tables_dir)))

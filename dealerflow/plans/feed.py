@@ -150,3 +150,25 @@ def perturb_prices(records: DataFrame, seed: int = 7, low: float = 0.95,
     f = price_factor(seed, F.col("page_id"), F.col("id"), low=low, high=high)
     return records.select("page_id", "id", "price",
                           F.bround(F.col("price") * f, 0).alias("new_price"))
+
+
+def price_moves(deduped: DataFrame) -> DataFrame:
+    """Per listing id: distinct lines, first and latest asking price, and the
+    lowest and highest price over its lines.
+
+    ``deduped`` are parsed lines after redelivery removal, with created_at,
+    arrived_at, line_id and price.  The latest line is the one the current
+    state keeps; the first is the earliest creation time (lines without one
+    come last), then the earliest arrival.  One grouped aggregate.
+    """
+    first_key = [F.col("created_at").isNull(), F.col("created_at"), F.col("arrived_at"),
+                 F.col("line_id")]
+    first = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(first_key)],
+                           F.col("price"))).alias("_first")
+    last = F.max(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(state_order())],
+                          F.col("price"))).alias("_last")
+    agg = (deduped.where(F.col("id").isNotNull()).groupBy("id")
+           .agg(F.count(F.lit(1)).alias("line_count"), first, last,
+                F.min("price").alias("min_price"), F.max("price").alias("max_price")))
+    return agg.select("id", "line_count", F.col("_first.price").alias("first_price"),
+                      F.col("_last.price").alias("latest_price"), "min_price", "max_price")

@@ -149,3 +149,48 @@ SELECT s.file_a, s.file_b, CAST(z.rows_a AS BIGINT) AS rows_a,
   CAST(s.shared_rows AS BIGINT) AS shared_rows
 FROM shared s JOIN sizes z ON z.file = s.file_a
 """
+
+
+def relist_price_changes(silver: DataFrame) -> DataFrame:
+    """Vehicles listed on more than one day, with their first and latest
+    asking price and the change between them.
+
+    Only rows whose listing date reads as a calendar date count.  The first
+    listing is the earliest date (on a tie, the lowest price), the latest the
+    last date (on a tie, the highest price); both come from one grouped
+    aggregate of ``min``/``max`` over (date, price) structs, pre-aggregated on
+    every task.
+    """
+    from dealerflow.functions.parsing import calendar_date
+    rows = silver.withColumn("_d", calendar_date("listed_date")).where(F.col("_d").isNotNull())
+    agg = rows.groupBy("vin").agg(
+        F.count_distinct("_d").alias("listing_days"),
+        F.min(F.struct("_d", "price")).alias("_first"),
+        F.max(F.struct("_d", "price")).alias("_last"))
+    agg = agg.where(F.col("listing_days") > 1)
+    return agg.select(
+        "vin", "listing_days",
+        F.col("_first._d").alias("first_listed"), F.col("_last._d").alias("last_listed"),
+        F.col("_first.price").alias("first_price"), F.col("_last.price").alias("last_price"),
+        (F.col("_last.price") - F.col("_first.price")).alias("price_change"),
+        F.datediff(F.col("_last._d"), F.col("_first._d")).alias("days_between"))
+
+
+RELIST_PRICE_CHANGES_SQL = _SILVER + r"""
+, dated AS (
+  SELECT vin, price,
+    TRY_CAST(regexp_extract(listed_date, '^\s*(\d{4}-\d{2}-\d{2})\s*$', 1) AS DATE) AS d
+  FROM silver
+), kept AS (SELECT * FROM dated WHERE d IS NOT NULL)
+, firsts AS (
+  SELECT vin, d, price, row_number() OVER (PARTITION BY vin ORDER BY d, price NULLS FIRST) AS r
+  FROM kept
+), lasts AS (
+  SELECT vin, d, price, row_number() OVER (PARTITION BY vin ORDER BY d DESC, price DESC NULLS LAST) AS r
+  FROM kept
+), days AS (SELECT vin, count(DISTINCT d) AS n FROM kept GROUP BY vin HAVING count(DISTINCT d) > 1)
+SELECT days.vin, CAST(days.n AS BIGINT) AS listing_days, f.d AS first_listed, l.d AS last_listed,
+  f.price AS first_price, l.price AS last_price, l.price - f.price AS price_change,
+  CAST(l.d - f.d AS INTEGER) AS days_between
+FROM days JOIN firsts f ON f.vin = days.vin AND f.r = 1 JOIN lasts l ON l.vin = days.vin AND l.r = 1
+"""

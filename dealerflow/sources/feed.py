@@ -152,3 +152,18 @@ WITH parsed AS (
 )
 SELECT line_id, arrived_at, id, created_at, price FROM ranked WHERE r = 1
 """
+
+FEED_PRICE_MOVES_SQL = DEDUPE_FEED_SQL.replace(
+    "SELECT line_id, arrived_at, id, created_at, price FROM ranked WHERE r = 1", """,
+deduped AS (SELECT * FROM ranked WHERE r = 1 AND id IS NOT NULL)
+, ordered AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY id ORDER BY created_at IS NULL, created_at, arrived_at, line_id) AS f,
+    row_number() OVER (PARTITION BY id ORDER BY created_at IS NOT NULL DESC, created_at DESC,
+                                                 arrived_at DESC, line_id DESC) AS l
+  FROM deduped
+)
+SELECT id, CAST(count(*) AS BIGINT) AS line_count,
+  max(price) FILTER (WHERE f = 1) AS first_price, max(price) FILTER (WHERE l = 1) AS latest_price,
+  min(price) AS min_price, max(price) AS max_price
+FROM ordered GROUP BY id""")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import duckdb
@@ -23,6 +24,11 @@ def _norm(v):
     NULL in a numeric column as NaN, and the compared data holds no NaN)."""
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp):
+        v = v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
+        v = v.to_pydatetime()
+    elif isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime.combine(v, dt.time())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         v = v.item()
     if isinstance(v, float) and math.isnan(v):

@@ -32,6 +32,8 @@ CASES = {
     "duplicate_vins": reports.DUPLICATE_VINS_SQL,
     "consumption_trend_by_fuel": reports.CONSUMPTION_TREND_BY_FUEL_SQL,
     "file_overlap": reports.FILE_OVERLAP_SQL,
+    "relist_price_changes": reports.RELIST_PRICE_CHANGES_SQL,
+    "feed_price_moves": feed.FEED_PRICE_MOVES_SQL,
     "parse_feed": feed.PARSE_FEED_SQL,
     "feed_rejects": feed.FEED_REJECTS_SQL,
     "dedupe_feed": feed.DEDUPE_FEED_SQL,
