@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from dealerflow.functions.labels import (any_flag, bucket_by_edges, bucket_by_width,
                                          signed_label)
 from dealerflow.functions.parsing import listing_year, month_label
-from dealerflow.operators.aggregates import (compare_to_group, count_by, pivot_counts,
-                                             pivot_observed, rate_by, share_by)
-from dealerflow.operators.projections import filter_present, filter_since, filter_values
+from dealerflow.operators.aggregates import (compare_to_group, count_by, global_max, pivot_counts,
+                                             pivot_observed, rate_by, share_by, summarize_by)
+from dealerflow.operators.projections import (fill_missing, filter_present, filter_since,
+                                              filter_values)
 from dealerflow.operators.windows import sort_result, top_per_group
 from dealerflow.plans.cleaning import SILVER_SQL
 
@@ -105,7 +106,7 @@ def monthly_fuel_mix(silver: DataFrame, since: str = FUEL_MIX_SINCE,
     shares = share_by(counts.where(F.col("year_month").isNotNull()), ["year_month"],
                       name="share", scale=5)
     wide = pivot_observed(shares, ["year_month"], "fuel_type", "share", fuels)
-    wide = wide.na.fill(0.0, subset=list(fuels))
+    wide = fill_missing(wide, 0.0, list(fuels))
     return sort_result(wide.select(*[F.col(f"`{f}`") for f in fuels], "year_month"),
                        ["year_month"])
 
@@ -142,12 +143,7 @@ def overall_price_histogram(silver: DataFrame, width: int = 1000) -> DataFrame:
 def market_days_by_owners(silver: DataFrame) -> DataFrame:
     """Days-on-market statistics per number of previous owners."""
     rows = filter_present(silver, ["owner_count", "days_on_market"])
-    out = rows.groupBy("owner_count").agg(
-        F.avg("days_on_market").alias("avg_days_on_market"),
-        F.min("days_on_market").alias("min_days_on_market"),
-        F.max("days_on_market").alias("max_days_on_market"),
-        F.count(F.lit(1)).alias("listing_count"),
-    )
+    out = summarize_by(rows, ["owner_count"], "days_on_market", count_name="listing_count")
     return sort_result(out, ["owner_count"])
 
 
@@ -210,7 +206,7 @@ def model_year_profile(silver: DataFrame) -> DataFrame:
 
 def max_listing_price(silver: DataFrame) -> DataFrame:
     """The highest asking price (NaN above any number; NULL without prices)."""
-    return silver.agg(F.max("price").alias("max_price"))
+    return global_max(silver, "price", "max_price")
 
 
 # Reference SQL (DuckDB) for each analysis over a view named listings_raw.

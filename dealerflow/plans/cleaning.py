@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dealerflow.functions.parsing import (flag_readable, impute_weighted, invert_rate,
                                           lenient_double, lenient_int, parse_flag,
                                           parse_measure)
-from dealerflow.operators.projections import all_present, rename_columns
+from dealerflow.operators.projections import all_present, coerce_types, rename_columns
 from dealerflow.schema import REQUIRED_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 
 DOUBLE_COLUMNS = ["city_fuel_economy", "combine_fuel_economy", "highway_fuel_economy",
@@ -43,7 +43,7 @@ def clean_listings(bronze: DataFrame, economy_numerator: float = 100.0) -> DataF
     conversions.update({c: lenient_int(c) for c in INT_COLUMNS})
     conversions.update({c: parse_measure(c) for c in MEASURE_COLUMNS})
     conversions.update({c: parse_flag(c) for c in FLAG_COLUMNS})
-    df = df.withColumns(conversions)
+    df = coerce_types(df, conversions)
     df = df.withColumn("combine_fuel_economy",
                        impute_weighted("combine_fuel_economy", COMBINED_WEIGHTS))
     df = df.withColumns({c: invert_rate(c, economy_numerator) for c in ECONOMY_COLUMNS})
