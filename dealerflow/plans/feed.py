@@ -112,22 +112,24 @@ def sample_size(seed: int, most: int = 5) -> int:
     return 1 + (seed * 2654435761 % 4294967296) % most
 
 
-def sample_records(records: DataFrame, seed: int = 7, most: int = 5) -> DataFrame:
-    """One record from each of 1 to ``most`` distinct pages, reproducibly.
-
-    Pages holding records are ordered by a seeded hash and the first k kept
-    (the limit is the sampling itself); within each chosen page the record
-    with the smallest seeded hash is taken.  The chosen page set has at most
-    ``most`` rows, so it is broadcast to the records.
+def sample_records(records: DataFrame, seed: int = 7, most: int = 5, group: str = "page_id",
+                   fields: tuple[str, ...] = ("id", "vin")) -> DataFrame:
+    """One record from each of 1 to ``most`` distinct groups, reproducibly.
+
+    Groups holding records are ordered by a seeded hash and the first k kept
+    (the limit is the sampling itself; each task keeps only its k best before
+    the merge); within each chosen group the record with the smallest seeded
+    hash is taken.  The chosen group set has at most ``most`` rows, so it is
+    broadcast to the records.
     """
     k = sample_size(seed, most)
-    pages = records.select("page_id").distinct()
-    chosen = (pages.withColumn("_h", F.xxhash64(F.lit(seed), F.col("page_id")))
-              .orderBy("_h", "page_id").limit(k).select("page_id"))
-    picked = records.join(F.broadcast(chosen), "page_id")
-    h = F.xxhash64(F.lit(seed), F.col("page_id"), F.col("id"), F.col("vin"))
-    best = F.min(F.struct(h.alias("_h"), F.col("id"), F.col("vin"))).alias("_b")
-    return picked.groupBy("page_id").agg(best).select("page_id", "_b.id", "_b.vin")
+    groups = records.select(group).distinct()
+    chosen = (groups.withColumn("_h", F.xxhash64(F.lit(seed), F.col(group)))
+              .orderBy("_h", group).limit(k).select(group))
+    picked = records.join(F.broadcast(chosen), group)
+    h = F.xxhash64(F.lit(seed), F.col(group), *[F.col(f) for f in fields])
+    best = F.min(F.struct(h.alias("_h"), *[F.col(f) for f in fields])).alias("_b")
+    return picked.groupBy(group).agg(best).select(group, *[F.col(f"_b.{f}").alias(f) for f in fields])
 
 
 def stamp_records(records: DataFrame, at: Column | None = None,
@@ -144,13 +146,29 @@ def price_factor(seed: int, *keys: Column, low: float = 0.95, high: float = 1.05
     return F.lit(low) + (F.lit(high) - F.lit(low)) * u
 
 
+def perturb_field(df: DataFrame, column: str, keys: list[str], seed: int = 7,
+                  field: str | None = None, low: float = 0.95, high: float = 1.05) -> DataFrame:
+    """Scale a number by a reproducible factor in [low, high], rounded half to
+    even to a whole number.
+
+    ``column`` is a top-level numeric column, or with ``field`` a struct
+    column whose ``field`` is scaled in place (other fields kept; a NULL struct
+    stays NULL).  The factor depends only on the seed and ``keys``.
+    """
+    f = price_factor(seed, *[F.col(k) for k in keys], low=low, high=high)
+    if field is None:
+        return df.withColumn(column, F.bround(F.col(column) * f, 0))
+    target = F.col(column)
+    return df.withColumn(column, F.when(target.isNotNull(),
+                                        target.withField(field, F.bround(target[field] * f, 0))))
+
+
 def perturb_prices(records: DataFrame, seed: int = 7, low: float = 0.95,
                    high: float = 1.05) -> DataFrame:
     """Each record's price times a reproducible factor, rounded half to even."""
-    f = price_factor(seed, F.col("page_id"), F.col("id"), low=low, high=high)
-    return records.select("page_id", "id", "price",
-                          F.bround(F.col("price") * f, 0).alias("new_price"))
-
+    out = perturb_field(records.withColumn("new_price", F.col("price")), "new_price",
+                        ["page_id", "id"], seed, low=low, high=high)
+    return out.select("page_id", "id", "price", "new_price")
 
 def price_moves(deduped: DataFrame) -> DataFrame:
     """Per listing id: distinct lines, first and latest asking price, and the

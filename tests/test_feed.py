@@ -129,3 +129,20 @@ def test_sample_is_reproducible_and_real(spark, sf001):
     assert 1 <= len(first) <= 5 and len({p for p, _, _ in first}) == len(first)
     existing = {tuple(r) for r in recs.select("page_id", "id", "vin").collect()}
     assert set(first) <= existing
+
+
+def test_perturb_struct_field_in_place(spark):
+    # Records made up for the test: one with a nested price, one without.
+    df = spark.createDataFrame(
+        [("a", {"price": 1000.0, "city": "Reno"}), ("b", None)],
+        "id string, retailListing struct<price: double, city: string>")
+    out = feed_plan.perturb_field(df, "retailListing", ["id"], seed=7, field="price").collect()
+    got = {r.id: r.retailListing for r in out}
+    assert got["b"] is None and got["a"].city == "Reno"
+    assert 950 <= got["a"].price <= 1050 and got["a"].price == int(got["a"].price)
+
+
+def test_sample_any_group(spark, sf001):
+    recs = jobs.unnest_responses(spark, sf001)
+    out = feed_plan.sample_records(recs, seed=3, group="make", fields=("id",)).collect()
+    assert 1 <= len(out) <= 5 and out[0].__fields__ == ["make", "id"]
