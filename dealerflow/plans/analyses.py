@@ -22,6 +22,7 @@ from dealerflow.operators.projections import (fill_missing, filter_present, filt
                                               filter_values)
 from dealerflow.operators.windows import sort_result, top_per_group
 from dealerflow.plans.cleaning import SILVER_SQL
+from dealerflow.session import materialize
 
 # Names of the published gold tables, keyed by analysis.
 GOLD_TABLES = {
@@ -94,13 +95,18 @@ def monthly_fuel_mix(silver: DataFrame, since: str = FUEL_MIX_SINCE,
     Fuel columns come in ascending name order, then ``year_month`` last.  The
     fuels are those seen after the filter (including rows whose date text does
     not parse, which still name a fuel but give no month); pass ``fuels`` to
-    fix the columns and skip the discovery job.  A fuel absent from a month
+    fix the columns and skip the discovery step, which otherwise materializes
+    the small month-by-fuel counts in the shared checkpoint folder.  A fuel absent from a month
     shows 0.0.
     """
     rows = filter_since(filter_present(silver, ["fuel_type"]), "listed_date", since)
     rows = rows.withColumn("year_month", month_label())
     counts = count_by(rows, ["year_month", "fuel_type"])
     if fuels is None:
+        # The counts are small (months x fuels): materialize them once so the
+        # fuel list and the pivot both read them instead of scanning silver
+        # twice.
+        counts = materialize(counts)
         fuels = [r[0] for r in counts.select("fuel_type").distinct().orderBy("fuel_type").collect()]
     fuels = sorted(fuels)
     shares = share_by(counts.where(F.col("year_month").isNotNull()), ["year_month"],
