@@ -92,3 +92,10 @@ def convert_format(spark: SparkSession, bronze_path: str, target: str,
     """
     read_bronze(spark, bronze_path).write.mode("overwrite").format(fmt).save(target)
     return spark.read.format(fmt).load(target)
+
+
+# Reference SQL (DuckDB) of what reading landed files returns: the listing
+# rows exactly, with and without the free-text description.
+BRONZE_ROWS_SQL = "SELECT " + ", ".join(BRONZE_COLUMNS + [SOURCE_FILE]) + " FROM listings_raw"
+STAGED_ROWS_SQL = ("SELECT " + ", ".join(c for c in BRONZE_COLUMNS + [SOURCE_FILE] if c != "description")
+                   + " FROM listings_raw")

@@ -200,3 +200,80 @@ def relay_topic(raw: DataFrame, sink_format: str, sink_options: Mapping[str, str
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
 
+
+
+# Reference SQL (DuckDB) over a view named feed_lines for the results these
+# streams maintain, stated as batch queries over all lines.
+def _state_sql() -> str:
+    from dealerflow.sources.feed import _OBJECT_LINES, _record_sql
+    return f"""
+WITH feed_parsed AS (
+  SELECT line_id, arrived_at::TIMESTAMP AS arrived_at, value,
+{_record_sql(STATE_FIELDS)}
+  FROM ({_OBJECT_LINES})
+), feed_firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY value ORDER BY arrived_at, line_id) AS r FROM feed_parsed
+), feed_deduped AS (SELECT * FROM feed_firsts WHERE r = 1 AND id IS NOT NULL)
+, feed_ranked AS (
+  SELECT *,
+    row_number() OVER (PARTITION BY id ORDER BY created_at IS NOT NULL DESC, created_at DESC,
+                                                 arrived_at DESC, line_id DESC) AS w,
+    count(*) OVER (PARTITION BY id) AS line_count
+  FROM feed_deduped
+), state AS (SELECT * FROM feed_ranked WHERE w = 1)
+"""
+
+
+def _silver_sql(source: str) -> str:
+    return f"""SELECT vin, body_style AS body_type, city,
+    NULL::DOUBLE AS city_fuel_economy, NULL::DOUBLE AS combine_fuel_economy,
+    NULL::INTEGER AS days_on_market, exterior_color,
+    coalesce(frame_damage, false) AS frame_damaged, fuel AS fuel_type,
+    coalesce(accidents, false) AS has_accidents, NULL::DOUBLE AS height,
+    NULL::DOUBLE AS highway_fuel_economy, NULL::DOUBLE AS horsepower, NULL::DOUBLE AS latitude,
+    NULL::DOUBLE AS length, substr(created_text, 1, 10) AS listed_date,
+    NULL::DOUBLE AS longitude, make AS make_name, CAST(miles AS DOUBLE) AS mileage,
+    model AS model_name, CAST(owners AS DOUBLE) AS owner_count, price,
+    NULL::VARCHAR AS transmission, NULL::DOUBLE AS width, year, line_id
+  FROM {source}
+  WHERE vin IS NOT NULL AND created_text IS NOT NULL AND make IS NOT NULL
+    AND miles IS NOT NULL AND model IS NOT NULL AND price IS NOT NULL AND year IS NOT NULL"""
+
+
+CURRENT_LISTINGS_SQL = _state_sql() + """
+SELECT id, line_id, created_at, vin, make, model, year, price, miles, city,
+  CAST(line_count AS BIGINT) AS line_count
+FROM state
+"""
+
+
+def _clean_sql() -> str:
+    from dealerflow.sources.feed import _OBJECT_LINES, _record_sql
+    return f"""
+WITH parsed AS (
+  SELECT line_id,
+{_record_sql(SILVER_SOURCE_FIELDS)}
+  FROM ({_OBJECT_LINES})
+)
+{_silver_sql("parsed")}
+"""
+
+
+CLEAN_STREAM_SQL = _clean_sql()
+
+_FEED_SILVER = _state_sql() + f", silver AS ({_silver_sql('state')})\n"
+
+
+def _over_feed_state(silver_sql: str) -> str:
+    from dealerflow.plans.analyses import _SILVER
+    return _FEED_SILVER + silver_sql[len(_SILVER):]
+
+
+def _feed_gold_sql():
+    from dealerflow.plans import analyses
+    return (_over_feed_state(analyses.PRICE_HISTOGRAM_SQL),
+            _over_feed_state(analyses.MODEL_YEAR_PROFILE_SQL),
+            _over_feed_state(analyses.POPULAR_MODELS_SQL))
+
+
+FEED_PRICE_HISTOGRAM_SQL, FEED_MODEL_YEAR_PROFILE_SQL, FEED_POPULAR_MODELS_SQL = _feed_gold_sql()

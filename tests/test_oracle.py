@@ -58,3 +58,30 @@ def test_monthly_fuel_mix_matches_reference_sql(spark, tables):
                                 "AND listed_date >= '2013-09-01'").itertuples(index=False)]
     expected = duck(tables, analyses.monthly_fuel_mix_sql(fuels))
     assert_same_rows(jobs.monthly_fuel_mix(spark, tables), expected)
+
+
+def _batch_state(lines):
+    from pyspark.sql import functions as F
+    from dealerflow.plans import feed as feed_plan
+    from dealerflow.sources.feed import parse_records
+    from dealerflow.streaming.feed import STATE_FIELDS
+    parsed = parse_records(lines.withColumn("digest", feed_plan.line_digest(F.col("value"))),
+                           STATE_FIELDS, keep=["line_id", "arrived_at", "digest"])
+    deduped = feed_plan.dedupe_lines(parsed, ["line_id", "arrived_at"] + STATE_FIELDS)
+    carried = [c for c in STATE_FIELDS if c != "id"] + ["line_id", "arrived_at"]
+    return feed_plan.latest_state(deduped, carried)
+
+
+def test_feed_state_and_its_gold_match_reference_sql(spark, tables):
+    from dealerflow.streaming import feed as fs
+    state = _batch_state(jobs.feed_lines(spark, tables))
+    assert_same_rows(fs.current_view(state), duck(tables, fs.CURRENT_LISTINGS_SQL))
+    silver = fs.state_to_silver(state)
+    assert_same_rows(analyses.price_histogram(silver), duck(tables, fs.FEED_PRICE_HISTOGRAM_SQL))
+    assert_same_rows(analyses.model_year_profile(silver), duck(tables, fs.FEED_MODEL_YEAR_PROFILE_SQL))
+    assert_same_rows(analyses.popular_models(silver), duck(tables, fs.FEED_POPULAR_MODELS_SQL))
+
+
+def test_clean_records_match_reference_sql(spark, tables):
+    from dealerflow.streaming import feed as fs
+    assert_same_rows(fs.clean_records(jobs.feed_lines(spark, tables)), duck(tables, fs.CLEAN_STREAM_SQL))
