@@ -52,3 +52,31 @@ def refresh_gold(spark: SparkSession, bronze: DataFrame, out_dir: str, fmt: str
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counts = list(pool.map(run, GOLD_ORDER))
     return spark.createDataFrame(counts, RESULT_SCHEMA)
+
+
+def _refresh_sql() -> str:
+    fuel_months = analyses._SILVER + f"""
+SELECT count(DISTINCT {analyses._LISTING_MONTH}) FROM silver
+WHERE fuel_type IS NOT NULL AND listed_date >= '{analyses.FUEL_MIX_SINCE}'
+"""
+    sql = {"popular_models": analyses.POPULAR_MODELS_SQL,
+           "consumption_by_power": analyses.CONSUMPTION_BY_POWER_SQL,
+           "daily_model_price": analyses.DAILY_MODEL_PRICE_SQL,
+           "damage_by_size": analyses.DAMAGE_BY_SIZE_SQL,
+           "price_histogram": analyses.PRICE_HISTOGRAM_SQL,
+           "market_days_by_owners": analyses.MARKET_DAYS_BY_OWNERS_SQL,
+           "color_impact": analyses.COLOR_IMPACT_SQL,
+           "body_types_by_city": analyses.BODY_TYPES_BY_CITY_SQL,
+           "model_year_profile": analyses.MODEL_YEAR_PROFILE_SQL}
+    parts = []
+    for name in GOLD_ORDER:
+        count = (f"({fuel_months})" if name == "monthly_fuel_mix"
+                 else f"(SELECT count(*) FROM ({sql[name]}) q)")
+        parts.append(f"SELECT '{analyses.GOLD_TABLES[name]}' AS table_name, "
+                     f"CAST({count} AS BIGINT) AS row_count")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Reference SQL (DuckDB) over a view named listings_raw: the row count each
+# gold table of a refresh must have.
+REFRESH_GOLD_SQL = _refresh_sql()

@@ -65,3 +65,7 @@ SELECT page_id,
 {_page_fields_sql()}
 FROM recs
 """
+
+# Reference SQL (DuckDB) of the records re-stamped at 2024-03-15 12:00:00.
+STAMPED_RECORDS_SQL = ("SELECT page_id, id, vin, '2024-03-15 12:00:00' AS created_at, make, model, "
+                       "year, body_style, fuel, price, miles, city FROM (" + UNNEST_RESPONSES_SQL + ") r")

@@ -38,6 +38,7 @@ CASES = {
     "feed_rejects": feed.FEED_REJECTS_SQL,
     "dedupe_feed": feed.DEDUPE_FEED_SQL,
     "unnest_responses": pages.UNNEST_RESPONSES_SQL,
+    "stamp_records": pages.STAMPED_RECORDS_SQL,
 }
 
 
@@ -85,3 +86,9 @@ def test_feed_state_and_its_gold_match_reference_sql(spark, tables):
 def test_clean_records_match_reference_sql(spark, tables):
     from dealerflow.streaming import feed as fs
     assert_same_rows(fs.clean_records(jobs.feed_lines(spark, tables)), duck(tables, fs.CLEAN_STREAM_SQL))
+
+
+def test_refresh_gold_counts_match_reference_sql(spark, tables, tmp_path):
+    from dealerflow.plans.refresh import REFRESH_GOLD_SQL, refresh_gold
+    got = refresh_gold(spark, jobs.bronze(spark, tables), str(tmp_path))
+    assert_same_rows(got, duck(tables, REFRESH_GOLD_SQL))
