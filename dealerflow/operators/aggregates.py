@@ -96,26 +96,41 @@ def unpivot_counts(df: DataFrame, keys: Sequence[str], values: Sequence[str],
     return df.unpivot(list(keys), list(values), category, count_col)
 
 
-def compare_to_group(df: DataFrame, parent: Sequence[str], segment: Sequence[str],
-                     measures: Mapping[str, str]) -> DataFrame:
-    """Per segment mean against the parent mean, for each measure.
+def segment_sums(df: DataFrame, parent: Sequence[str], segment: Sequence[str],
+                 measures: Mapping[str, str]) -> DataFrame:
+    """Sum and non-NULL count of each measure per (parent, segment) group.
 
-    ``measures`` maps a source column to an output stem.  The result has, per
-    (parent, segment) row, ``avg_<stem>_by_segment`` and ``avg_<stem>_all``,
-    where the parent mean is over the parent's rows (not a mean of segment
-    means).  Sums and non-NULL counts are taken once per segment; the parent
-    totals are window sums over those few aggregated rows, so no join and no
-    second scan is needed.
+    ``measures`` maps a source column to an output stem; the columns are
+    ``_sum_<stem>`` and ``_n_<stem>``.  Mergeable, so a stream can keep it.
     """
     aggs = []
     for src, stem in measures.items():
         aggs += [F.sum(src).alias(f"_sum_{stem}"), F.count(src).alias(f"_n_{stem}")]
-    seg = df.groupBy(*parent, *segment).agg(*aggs)
+    return df.groupBy(*parent, *segment).agg(*aggs)
+
+
+def compare_segments(sums: DataFrame, parent: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
+    """From :func:`segment_sums`, each segment's mean and its parent's mean.
+
+    The parent mean is over the parent's rows (total sum over total count,
+    not a mean of segment means); its totals are window sums over the few
+    aggregated rows, so no join or second scan is needed.
+    """
     w = Window.partitionBy(*parent)
     cols = {}
     for stem in measures.values():
         cols[f"avg_{stem}_by_segment"] = F.try_divide(F.col(f"_sum_{stem}"), F.col(f"_n_{stem}"))
         cols[f"avg_{stem}_all"] = F.try_divide(F.sum(f"_sum_{stem}").over(w),
                                                F.sum(f"_n_{stem}").over(w))
-    out = seg.withColumns(cols)
-    return out.drop(*[c for c in seg.columns if c.startswith("_")])
+    out = sums.withColumns(cols)
+    return out.drop(*[c for c in sums.columns if c.startswith("_")])
+
+
+def compare_to_group(df: DataFrame, parent: Sequence[str], segment: Sequence[str],
+                     measures: Mapping[str, str]) -> DataFrame:
+    """Per segment mean against the parent mean, for each measure.
+
+    ``measures`` maps a source column to an output stem.  The result has, per
+    (parent, segment) row, ``avg_<stem>_by_segment`` and ``avg_<stem>_all``.
+    """
+    return compare_segments(segment_sums(df, parent, segment, measures), parent, measures)

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from dealerflow.functions.labels import (any_flag, bucket_by_edges, bucket_by_width,
                                          signed_label)
 from dealerflow.functions.parsing import listing_year, month_label
-from dealerflow.operators.aggregates import (compare_to_group, count_by, global_max, pivot_counts,
-                                             pivot_observed, rate_by, share_by, summarize_by)
+from dealerflow.operators.aggregates import (compare_segments, count_by, global_max, pivot_counts,
+                                             pivot_observed, segment_sums, share_by)
 from dealerflow.operators.projections import (fill_missing, filter_present, filter_since,
                                               filter_values)
 from dealerflow.operators.windows import sort_result, top_per_group
@@ -47,65 +47,87 @@ SIZE_LABELS = ["0-8 m2", "8-9 m2", "9-10 m2", "10-11 m2", "11-12 m2", "12+ m2"]
 FUEL_MIX_SINCE = "2013-09-01"
 
 
-def _ranked_models(silver: DataFrame, n: int, rank_name: str | None) -> DataFrame:
+# Each analysis is a mergeable partial aggregate (counts, sums, minima,
+# maxima only) and a finishing step over that small aggregate.  The batch
+# analysis is finish(partial(silver)); a stream keeps the partial aggregate in
+# its state store and runs the same finishing step after every micro-batch.
+
+
+def popular_models_partial(silver: DataFrame) -> DataFrame:
     rows = filter_present(silver, ["city", "body_type"]).withColumn("year", listing_year())
-    counts = count_by(rows, ["city", "body_type", "year", "make_name", "model_name"])
+    return count_by(rows, ["city", "body_type", "year", "make_name", "model_name"])
+
+
+def _ranked(counts: DataFrame, n: int, rank_name: str | None) -> DataFrame:
     order = [F.col("count").desc(), F.col("make_name").asc(), F.col("model_name").asc()]
     return top_per_group(counts, ["city", "body_type", "year"], order, n, rank_name)
 
 
+def popular_models_finish(counts: DataFrame, n: int = 1) -> DataFrame:
+    return _ranked(counts, n, None).select(
+        "city", "body_type", "year", "make_name", "model_name", "count")
+
+
 def popular_models(silver: DataFrame, n: int = 1) -> DataFrame:
     """Most-listed make and model per city, body type and listing year.
 
     Ties go to the smallest make, then model name.
     """
-    return _ranked_models(silver, n, None).select(
-        "city", "body_type", "year", "make_name", "model_name", "count")
+    return popular_models_finish(popular_models_partial(silver), n)
 
 
 def popular_models_ranked(silver: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` most-listed make and model pairs per group, with their rank."""
-    return _ranked_models(silver, n, "rank").select(
+    return _ranked(popular_models_partial(silver), n, "rank").select(
         "city", "body_type", "year", "rank", "make_name", "model_name", "count")
 
 
-def consumption_by_power(silver: DataFrame, fuel: str = "Gasoline") -> DataFrame:
-    """Mean city, combined and highway consumption per model year and horsepower."""
-    measures = ["horsepower", "city_fuel_economy", "combine_fuel_economy", "highway_fuel_economy"]
+_ECONOMIES = {"city_fuel_economy": "avg_city_fuel", "combine_fuel_economy": "avg_combine_fuel",
+              "highway_fuel_economy": "avg_highway_fuel"}
+
+
+def consumption_by_power_partial(silver: DataFrame, fuel: str = "Gasoline") -> DataFrame:
     rows = filter_values(silver, "fuel_type", [fuel])
-    for m in measures:
+    for m in ["horsepower", *_ECONOMIES]:
         rows = rows.where(F.col(m).isNotNull() & ~F.isnan(m))
-    return rows.groupBy(F.col("year").alias("make_year"), "horsepower").agg(
-        F.avg("city_fuel_economy").alias("avg_city_fuel"),
-        F.avg("combine_fuel_economy").alias("avg_combine_fuel"),
-        F.avg("highway_fuel_economy").alias("avg_highway_fuel"),
-    )
+    aggs = [F.count(F.lit(1)).alias("_n")] + [F.sum(m).alias(f"_s_{m}") for m in _ECONOMIES]
+    return rows.groupBy(F.col("year").alias("make_year"), "horsepower").agg(*aggs)
 
 
-def daily_model_price(silver: DataFrame) -> DataFrame:
-    """Mean asking price per make, model, model year and listing day (raw text)."""
+def consumption_by_power_finish(agg: DataFrame) -> DataFrame:
+    return agg.select("make_year", "horsepower",
+                      *[(F.col(f"_s_{m}") / F.col("_n")).alias(out) for m, out in _ECONOMIES.items()])
+
+
+def consumption_by_power(silver: DataFrame, fuel: str = "Gasoline") -> DataFrame:
+    """Mean city, combined and highway consumption per model year and horsepower."""
+    return consumption_by_power_finish(consumption_by_power_partial(silver, fuel))
+
+
+def daily_model_price_partial(silver: DataFrame) -> DataFrame:
     return silver.groupBy("make_name", "model_name", F.col("year").alias("make_year"),
-                          "listed_date").agg(F.avg("price").alias("avg_price"))
+                          "listed_date").agg(F.sum("price").alias("_s"), F.count("price").alias("_n"))
 
 
-def monthly_fuel_mix(silver: DataFrame, since: str = FUEL_MIX_SINCE,
-                     fuels: Sequence[str] | None = None) -> DataFrame:
-    """Percentage of each month's listings per fuel type, one column per fuel.
+def daily_model_price_finish(agg: DataFrame) -> DataFrame:
+    return agg.select("make_name", "model_name", "make_year", "listed_date",
+                      F.try_divide(F.col("_s"), F.col("_n")).alias("avg_price"))
 
-    Fuel columns come in ascending name order, then ``year_month`` last.  The
-    fuels are those seen after the filter (including rows whose date text does
-    not parse, which still name a fuel but give no month); pass ``fuels`` to
-    fix the columns and skip the discovery step, which otherwise materializes
-    the small month-by-fuel counts in the shared checkpoint folder.  A fuel absent from a month
-    shows 0.0.
-    """
+
+def daily_model_price(silver: DataFrame) -> DataFrame:
+    """Mean asking price per make, model, model year and listing day (raw text)."""
+    return daily_model_price_finish(daily_model_price_partial(silver))
+
+
+def monthly_fuel_mix_partial(silver: DataFrame, since: str = FUEL_MIX_SINCE) -> DataFrame:
     rows = filter_since(filter_present(silver, ["fuel_type"]), "listed_date", since)
-    rows = rows.withColumn("year_month", month_label())
-    counts = count_by(rows, ["year_month", "fuel_type"])
+    return count_by(rows.withColumn("year_month", month_label()), ["year_month", "fuel_type"])
+
+
+def monthly_fuel_mix_finish(counts: DataFrame, fuels: Sequence[str] | None = None) -> DataFrame:
     if fuels is None:
         # The counts are small (months x fuels): materialize them once so the
-        # fuel list and the pivot both read them instead of scanning silver
-        # twice.
+        # fuel list and the pivot both read them instead of recomputing them.
         counts = materialize(counts)
         fuels = [r[0] for r in counts.select("fuel_type").distinct().orderBy("fuel_type").collect()]
     fuels = sorted(fuels)
@@ -117,26 +139,57 @@ def monthly_fuel_mix(silver: DataFrame, since: str = FUEL_MIX_SINCE,
                        ["year_month"])
 
 
+def monthly_fuel_mix(silver: DataFrame, since: str = FUEL_MIX_SINCE,
+                     fuels: Sequence[str] | None = None) -> DataFrame:
+    """Percentage of each month's listings per fuel type, one column per fuel.
+
+    Fuel columns come in ascending name order, then ``year_month`` last.  The
+    fuels are those seen after the filter (including rows whose date text does
+    not parse, which still name a fuel but give no month); pass ``fuels`` to
+    fix the columns and skip the discovery step, which otherwise materializes
+    the small month-by-fuel counts in the shared checkpoint folder.  A fuel
+    absent from a month shows 0.0.
+    """
+    return monthly_fuel_mix_finish(monthly_fuel_mix_partial(silver, since), fuels)
+
+
+def damage_by_size_partial(silver: DataFrame, edges: Sequence[float] = SIZE_EDGES,
+                           labels: Sequence[str] = SIZE_LABELS) -> DataFrame:
+    rows = filter_present(silver, ["length", "width"]).withColumn(
+        "size_category", bucket_by_edges(F.col("length") * F.col("width") / 10000.0, edges, labels))
+    damaged = F.coalesce(any_flag("frame_damaged", "has_accidents"), F.lit(False))
+    return rows.groupBy("size_category").agg(F.count(F.lit(1)).alias("total_count"),
+                                             F.count_if(damaged).alias("damaged_count"))
+
+
+def damage_by_size_finish(agg: DataFrame) -> DataFrame:
+    return agg.withColumn("damaged_percentage",
+                          F.round(F.col("damaged_count") * 100.0 / F.col("total_count"), 2))
+
+
 def damage_by_size(silver: DataFrame, edges: Sequence[float] = SIZE_EDGES,
                    labels: Sequence[str] = SIZE_LABELS) -> DataFrame:
     """Share of damaged vehicles per footprint band (square metres)."""
-    rows = filter_present(silver, ["length", "width"]).withColumn(
-        "size_category", bucket_by_edges(F.col("length") * F.col("width") / 10000.0, edges, labels))
-    return rate_by(rows, ["size_category"], any_flag("frame_damaged", "has_accidents"),
-                   scale=2, total="total_count", matched="damaged_count",
-                   rate="damaged_percentage")
+    return damage_by_size_finish(damage_by_size_partial(silver, edges, labels))
 
 
-def price_histogram(silver: DataFrame, width: int = 1000) -> DataFrame:
-    """Listings per model year and fixed-width price bucket."""
-    start, end = bucket_by_width("price", width)
-    counts = silver.groupBy("year", start.alias("price_range_start")).agg(
+def price_histogram_partial(silver: DataFrame, width: int = 1000) -> DataFrame:
+    start, _ = bucket_by_width("price", width)
+    return silver.groupBy("year", start.alias("price_range_start")).agg(
         F.count(F.lit(1)).alias("count"))
-    out = counts.withColumn("price_range_end", F.col("price_range_start") + F.lit(width - 1))
+
+
+def price_histogram_finish(agg: DataFrame, width: int = 1000) -> DataFrame:
+    out = agg.withColumn("price_range_end", F.col("price_range_start") + F.lit(width - 1))
     return sort_result(out.select("year", "price_range_start", "price_range_end", "count"),
                        ["year", "price_range_start"])
 
 
+def price_histogram(silver: DataFrame, width: int = 1000) -> DataFrame:
+    """Listings per model year and fixed-width price bucket."""
+    return price_histogram_finish(price_histogram_partial(silver, width), width)
+
+
 def overall_price_histogram(silver: DataFrame, width: int = 1000) -> DataFrame:
     """Listings per fixed-width price bucket over all model years."""
     start, _ = bucket_by_width("price", width)
@@ -146,21 +199,39 @@ def overall_price_histogram(silver: DataFrame, width: int = 1000) -> DataFrame:
                        ["price_range_start"])
 
 
+def market_days_by_owners_partial(silver: DataFrame) -> DataFrame:
+    rows = filter_present(silver, ["owner_count", "days_on_market"])
+    return rows.groupBy("owner_count").agg(
+        F.sum("days_on_market").alias("_s"),
+        F.min("days_on_market").alias("min_days_on_market"),
+        F.max("days_on_market").alias("max_days_on_market"),
+        F.count(F.lit(1)).alias("listing_count"))
+
+
+def market_days_by_owners_finish(agg: DataFrame) -> DataFrame:
+    out = agg.withColumn("avg_days_on_market", F.col("_s").cast("double") / F.col("listing_count"))
+    return sort_result(out.select("owner_count", "avg_days_on_market", "min_days_on_market",
+                                  "max_days_on_market", "listing_count"), ["owner_count"])
+
+
 def market_days_by_owners(silver: DataFrame) -> DataFrame:
     """Days-on-market statistics per number of previous owners."""
-    rows = filter_present(silver, ["owner_count", "days_on_market"])
-    out = summarize_by(rows, ["owner_count"], "days_on_market", count_name="listing_count")
-    return sort_result(out, ["owner_count"])
+    return market_days_by_owners_finish(market_days_by_owners_partial(silver))
 
 
-def color_impact(silver: DataFrame) -> DataFrame:
-    """Each colour's mean price and days on market against its model's mean."""
+_MODEL = ["make_name", "model_name", "year"]
+_COLOR_MEASURES = {"price": "price", "days_on_market": "dom"}
+
+
+def color_impact_partial(silver: DataFrame) -> DataFrame:
     rows = filter_present(silver, ["exterior_color", "days_on_market", "year"])
-    model = ["make_name", "model_name", "year"]
-    cmp = compare_to_group(rows, model, ["exterior_color"],
-                           {"price": "price", "days_on_market": "dom"})
+    return segment_sums(rows, _MODEL, ["exterior_color"], _COLOR_MEASURES)
+
+
+def color_impact_finish(sums: DataFrame) -> DataFrame:
+    cmp = compare_segments(sums, _MODEL, _COLOR_MEASURES)
     out = cmp.select(
-        *model, "exterior_color",
+        *_MODEL, "exterior_color",
         F.col("avg_price_by_segment").alias("avg_price_by_color"),
         F.col("avg_dom_by_segment").alias("avg_dom_by_color"),
         F.col("avg_price_all").alias("avg_price_all_colors"),
@@ -179,12 +250,17 @@ def color_impact(silver: DataFrame) -> DataFrame:
         "dom_percent_diff_with_sign": signed_label("dom_percent_diff", suffix=" %"),
     })
     return out.select(
-        *model, "exterior_color", "avg_price_by_color", "avg_dom_by_color",
+        *_MODEL, "exterior_color", "avg_price_by_color", "avg_dom_by_color",
         "avg_price_all_colors", "avg_dom_all_colors", "price_diff", "dom_diff",
         "price_diff_with_sign", "dom_diff_with_sign", "price_percent_diff", "dom_percent_diff",
         "price_percent_diff_with_sign", "dom_percent_diff_with_sign")
 
 
+def color_impact(silver: DataFrame) -> DataFrame:
+    """Each colour's mean price and days on market against its model's mean."""
+    return color_impact_finish(color_impact_partial(silver))
+
+
 def body_type_rows(silver: DataFrame, types: Sequence[str] = CITY_BODY_TYPES) -> DataFrame:
     """Listings of the counted body types with a city and a date, keyed by
     listing year (0 where the date text does not parse)."""
@@ -192,16 +268,26 @@ def body_type_rows(silver: DataFrame, types: Sequence[str] = CITY_BODY_TYPES) ->
     return rows.withColumn("year", F.coalesce(listing_year(), F.lit(0)))
 
 
+def body_types_by_city_partial(silver: DataFrame,
+                               types: Sequence[str] = CITY_BODY_TYPES) -> DataFrame:
+    return pivot_counts(body_type_rows(silver, types), ["city", "year"], "body_type", types)
+
+
+def body_types_by_city_finish(agg: DataFrame) -> DataFrame:
+    return agg
+
+
 def body_types_by_city(silver: DataFrame, types: Sequence[str] = CITY_BODY_TYPES) -> DataFrame:
     """Counts of each listed body type per city and listing year, one column each."""
-    return pivot_counts(body_type_rows(silver, types), ["city", "year"], "body_type", types)
+    return body_types_by_city_finish(body_types_by_city_partial(silver, types))
 
 
-def model_year_profile(silver: DataFrame) -> DataFrame:
-    """Listings per listing year and model year, with the listing year's mean
-    model year (NULL model years are counted but carry no weight)."""
+def model_year_profile_partial(silver: DataFrame) -> DataFrame:
     rows = silver.withColumn("listing_year", listing_year()).where(F.col("listing_year").isNotNull())
-    counts = count_by(rows, ["listing_year", "year"])
+    return count_by(rows, ["listing_year", "year"])
+
+
+def model_year_profile_finish(counts: DataFrame) -> DataFrame:
     per_year = Window.partitionBy("listing_year")
     weighted = F.sum(F.col("year").cast("bigint") * F.col("count")).over(per_year)
     weight = F.sum(F.when(F.col("year").isNotNull(), F.col("count"))).over(per_year)
@@ -210,6 +296,12 @@ def model_year_profile(silver: DataFrame) -> DataFrame:
                        ["listing_year", "year"])
 
 
+def model_year_profile(silver: DataFrame) -> DataFrame:
+    """Listings per listing year and model year, with the listing year's mean
+    model year (NULL model years are counted but carry no weight)."""
+    return model_year_profile_finish(model_year_profile_partial(silver))
+
+
 def max_listing_price(silver: DataFrame) -> DataFrame:
     """The highest asking price (NaN above any number; NULL without prices)."""
     return global_max(silver, "price", "max_price")

@@ -3,8 +3,10 @@
 The aggregate uses only counts, sums, minima and maxima, so Structured
 Streaming can keep it in its state store and merge every micro-batch into it;
 the finishing step (percentages, windowed means, ranking, labels) runs on the
-small aggregate after each batch.  ``finish(partial(silver))`` equals the batch
-analysis of the same rows.
+small aggregate after each batch.  Each batch analysis is defined as
+``finish(partial(silver))``, so a maintained table equals the batch result.
+Daily model prices keep one state row per model and listing day, so their
+state grows with the calendar; the others are bounded by their key domains.
 """
 
 from __future__ import annotations
@@ -12,15 +14,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from dealerflow.functions.labels import any_flag, bucket_by_edges, bucket_by_width
-from dealerflow.functions.parsing import listing_year
-from dealerflow.operators.aggregates import pivot_counts
-from dealerflow.operators.projections import filter_present
-from dealerflow.operators.windows import sort_result, top_per_group
-from dealerflow.plans.analyses import CITY_BODY_TYPES, SIZE_EDGES, SIZE_LABELS, body_type_rows
+from dealerflow.plans import analyses
 
 
 @dataclass(frozen=True)
@@ -35,83 +31,12 @@ class GoldSpec:
         return self.finish(self.partial(silver))
 
 
-def _histogram_partial(silver: DataFrame) -> DataFrame:
-    start, _ = bucket_by_width("price", 1000)
-    return silver.groupBy("year", start.alias("price_range_start")).agg(
-        F.count(F.lit(1)).alias("count"))
+def _spec(name: str) -> GoldSpec:
+    return GoldSpec(name, getattr(analyses, f"{name}_partial"), getattr(analyses, f"{name}_finish"))
 
 
-def _histogram_finish(agg: DataFrame) -> DataFrame:
-    out = agg.withColumn("price_range_end", F.col("price_range_start") + F.lit(999))
-    return sort_result(out.select("year", "price_range_start", "price_range_end", "count"),
-                       ["year", "price_range_start"])
-
-
-def _damage_partial(silver: DataFrame) -> DataFrame:
-    rows = filter_present(silver, ["length", "width"]).withColumn(
-        "size_category",
-        bucket_by_edges(F.col("length") * F.col("width") / 10000.0, SIZE_EDGES, SIZE_LABELS))
-    damaged = F.coalesce(any_flag("frame_damaged", "has_accidents"), F.lit(False))
-    return rows.groupBy("size_category").agg(F.count(F.lit(1)).alias("total_count"),
-                                             F.count_if(damaged).alias("damaged_count"))
-
-
-def _damage_finish(agg: DataFrame) -> DataFrame:
-    return agg.withColumn("damaged_percentage",
-                          F.round(F.col("damaged_count") * 100.0 / F.col("total_count"), 2))
-
-
-def _owners_partial(silver: DataFrame) -> DataFrame:
-    rows = filter_present(silver, ["owner_count", "days_on_market"])
-    return rows.groupBy("owner_count").agg(
-        F.sum("days_on_market").alias("dom_sum"),
-        F.min("days_on_market").alias("min_days_on_market"),
-        F.max("days_on_market").alias("max_days_on_market"),
-        F.count(F.lit(1)).alias("listing_count"))
-
-
-def _owners_finish(agg: DataFrame) -> DataFrame:
-    out = agg.withColumn("avg_days_on_market",
-                         F.col("dom_sum").cast("double") / F.col("listing_count"))
-    return sort_result(out.select("owner_count", "avg_days_on_market", "min_days_on_market",
-                                  "max_days_on_market", "listing_count"), ["owner_count"])
-
-
-def _profile_partial(silver: DataFrame) -> DataFrame:
-    rows = silver.withColumn("listing_year", listing_year()).where(F.col("listing_year").isNotNull())
-    return rows.groupBy("listing_year", "year").agg(F.count(F.lit(1)).alias("count"))
-
-
-def _profile_finish(agg: DataFrame) -> DataFrame:
-    per_year = Window.partitionBy("listing_year")
-    weighted = F.sum(F.col("year").cast("bigint") * F.col("count")).over(per_year)
-    weight = F.sum(F.when(F.col("year").isNotNull(), F.col("count"))).over(per_year)
-    out = agg.withColumn("avg_make_year", F.round(F.try_divide(weighted, weight), 2))
-    return sort_result(out.select("listing_year", "year", "count", "avg_make_year"),
-                       ["listing_year", "year"])
-
-
-def _popular_partial(silver: DataFrame) -> DataFrame:
-    rows = filter_present(silver, ["city", "body_type"]).withColumn("year", listing_year())
-    return rows.groupBy("city", "body_type", "year", "make_name", "model_name").agg(
-        F.count(F.lit(1)).alias("count"))
-
-
-def _popular_finish(agg: DataFrame) -> DataFrame:
-    order = [F.col("count").desc(), F.col("make_name").asc(), F.col("model_name").asc()]
-    return top_per_group(agg, ["city", "body_type", "year"], order, 1).select(
-        "city", "body_type", "year", "make_name", "model_name", "count")
-
-
-def _city_types_partial(silver: DataFrame) -> DataFrame:
-    return pivot_counts(body_type_rows(silver), ["city", "year"], "body_type", CITY_BODY_TYPES)
-
-
-SPECS = {
-    "price_histogram": GoldSpec("price_histogram", _histogram_partial, _histogram_finish),
-    "damage_by_size": GoldSpec("damage_by_size", _damage_partial, _damage_finish),
-    "market_days_by_owners": GoldSpec("market_days_by_owners", _owners_partial, _owners_finish),
-    "model_year_profile": GoldSpec("model_year_profile", _profile_partial, _profile_finish),
-    "popular_models": GoldSpec("popular_models", _popular_partial, _popular_finish),
-    "body_types_by_city": GoldSpec("body_types_by_city", _city_types_partial, lambda agg: agg),
-}
+# Every gold analysis, by name.
+SPECS = {name: _spec(name) for name in [
+    "popular_models", "consumption_by_power", "daily_model_price", "monthly_fuel_mix",
+    "damage_by_size", "price_histogram", "market_days_by_owners", "color_impact",
+    "body_types_by_city", "model_year_profile"]}

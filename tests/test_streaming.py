@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
 
+from pyspark.sql import functions as F
+
 from dealerflow.plans import analyses
 from dealerflow.plans.cleaning import clean_listings
 from dealerflow.plans.incremental import SPECS
@@ -13,6 +14,7 @@ from dealerflow.schema import BRONZE_COLUMNS, FEED_LINE_SCHEMA
 from dealerflow.sources import bronze, tables
 from dealerflow.streaming import feed as feed_stream
 from dealerflow.streaming import listings
+from tests.compare import assert_same_rows
 from tests.rows import bronze_rows
 from tests.test_feed import LINES
 
@@ -70,4 +72,26 @@ def test_feed_state_across_batches(spark, scratch):
     # Only listing "a" has every required value in its latest state (line 12
     # lacks vin and price), so the histogram is empty.
     assert tables.read_latest(spark, f"{scratch}/hist").count() == 0
-    json.dumps(got)
+
+
+def colour_by_row(b):
+    """Two colours per batch so colour comparisons have several segments."""
+    return F.when(F.col("listing_id").cast("int") % 2 == 0, F.lit("Black")).otherwise(F.lit(f"Red{b}"))
+
+
+def test_every_gold_table_can_be_kept_current(spark, scratch):
+    landing = f"{scratch}/landing"
+    rows = []
+    for b in range(2):
+        df = batch_rows(spark, 10 * b).withColumn("exterior_color", colour_by_row(b))
+        land(spark, df, landing, f"listings_{b}.csv")
+        rows.append(df)
+        for name, spec in SPECS.items():
+            q = listings.maintain_gold_from_files(spark, landing, spec, f"{scratch}/gold/{name}",
+                                                  f"{scratch}/ck/{name}")
+            q.awaitTermination()
+    silver = clean_listings(rows[0].unionByName(rows[1]))
+    assert len(SPECS) == 10
+    for name in SPECS:
+        got = tables.read_latest(spark, f"{scratch}/gold/{name}")
+        assert_same_rows(got, getattr(analyses, name)(silver).toPandas())
