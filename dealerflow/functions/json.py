@@ -85,8 +85,21 @@ def record_columns(v: Column, names: list[str]) -> list[Column]:
     return [json_field(v, *RECORD_FIELDS[name]).alias(name) for name in names]
 
 
-def created_timestamp(text: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text read as a timestamp in the session zone."""
+def utc_timestamp(text: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` text read as a UTC time, whatever the session
+    time zone; other text gives NULL."""
     text = _col(text)
     return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
-                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss")))
+                  F.try_to_timestamp(F.concat(text, F.lit(" +0000")),
+                                     F.lit("yyyy-MM-dd HH:mm:ss Z")))
+
+
+def utc_text(ts: Column | str) -> Column:
+    """A timestamp written as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the
+    session time zone (``date_format`` alone writes session-zone time)."""
+    return F.date_format(F.to_utc_timestamp(_col(ts), F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
+
+
+def created_timestamp(text: Column | str) -> Column:
+    """A record's ``createdAt`` text as a UTC timestamp."""
+    return utc_timestamp(text)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dealerflow.functions.json import utc_timestamp
 from dealerflow.plans import analyses, cleaning, dashboards, reports
 from dealerflow.plans import feed as feed_plan
 from dealerflow.sources import feed as feed_source
@@ -159,7 +160,7 @@ def unnest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stamp_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    at = F.to_timestamp(F.lit("2024-03-15 12:00:00"))
+    at = utc_timestamp(F.lit("2024-03-15 12:00:00"))
     return feed_plan.stamp_records(unnest_responses(spark, tables_dir), at)
 
 

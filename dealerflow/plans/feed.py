@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dealerflow.functions.json import utc_text
 from dealerflow.schema import SILVER_FIELDS
 from dealerflow.sources.feed import parse_records
 
@@ -135,9 +136,9 @@ def sample_records(records: DataFrame, seed: int = 7, most: int = 5, group: str
 def stamp_records(records: DataFrame, at: Column | None = None,
                   field: str = "created_at") -> DataFrame:
     """Replace the creation time by ``at`` (default: now) as
-    ``yyyy-MM-dd HH:mm:ss`` text, keeping every other column."""
+    ``yyyy-MM-dd HH:mm:ss`` UTC text, keeping every other column."""
     at = at if at is not None else F.current_timestamp()
-    return records.withColumn(field, F.date_format(at, "yyyy-MM-dd HH:mm:ss"))
+    return records.withColumn(field, utc_text(at))
 
 
 def price_factor(seed: int, *keys: Column, low: float = 0.95, high: float = 1.05) -> Column:

@@ -129,13 +129,13 @@ _OBJECT_LINES = ("SELECT * FROM feed_lines "
                  "WHERE CASE WHEN json_valid(value) THEN json_type(value) END = 'OBJECT'")
 
 PARSE_FEED_SQL = f"""
-SELECT line_id, arrived_at::TIMESTAMP AS arrived_at,
+SELECT line_id, (arrived_at AT TIME ZONE 'UTC') AS arrived_at,
 {_record_sql(FEED_FIELDS)}
 FROM ({_OBJECT_LINES})
 """
 
 FEED_REJECTS_SQL = r"""
-SELECT line_id, file_name, arrived_at::TIMESTAMP AS arrived_at, value,
+SELECT line_id, file_name, (arrived_at AT TIME ZONE 'UTC') AS arrived_at, value,
   CASE WHEN regexp_matches(value, '^\s*$') THEN 'empty'
        WHEN json_valid(value) THEN 'not_object' ELSE 'malformed' END AS reason
 FROM feed_lines
@@ -144,7 +144,7 @@ WHERE CASE WHEN json_valid(value) THEN json_type(value) END IS DISTINCT FROM 'OB
 
 DEDUPE_FEED_SQL = f"""
 WITH parsed AS (
-  SELECT line_id, arrived_at::TIMESTAMP AS arrived_at, value,
+  SELECT line_id, (arrived_at AT TIME ZONE 'UTC') AS arrived_at, value,
 {_record_sql(["id", "created_at", "price"])}
   FROM ({_OBJECT_LINES})
 ), ranked AS (

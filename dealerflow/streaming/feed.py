@@ -208,7 +208,7 @@ def _state_sql() -> str:
     from dealerflow.sources.feed import _OBJECT_LINES, _record_sql
     return f"""
 WITH feed_parsed AS (
-  SELECT line_id, arrived_at::TIMESTAMP AS arrived_at, value,
+  SELECT line_id, (arrived_at AT TIME ZONE 'UTC') AS arrived_at, value,
 {_record_sql(STATE_FIELDS)}
   FROM ({_OBJECT_LINES})
 ), feed_firsts AS (

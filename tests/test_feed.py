@@ -8,6 +8,7 @@ import json
 from pyspark.sql import functions as F
 
 from dealerflow import jobs
+from dealerflow.functions.json import utc_timestamp
 from dealerflow.plans import feed as feed_plan
 from dealerflow.schema import API_PAGE_SCHEMA, FEED_LINE_SCHEMA
 from dealerflow.sources import feed, pages
@@ -104,7 +105,7 @@ def test_unnest_responses(spark):
 
 def test_stamp_replaces_creation_time_only(spark):
     recs = pages.unnest_responses(pages_df(spark))
-    out = feed_plan.stamp_records(recs, F.to_timestamp(F.lit("2024-03-15 12:00:00")))
+    out = feed_plan.stamp_records(recs, utc_timestamp(F.lit("2024-03-15 12:00:00")))
     assert out.columns == recs.columns
     assert {r.created_at for r in out.collect()} == {"2024-03-15 12:00:00"}
 
@@ -146,3 +147,16 @@ def test_sample_any_group(spark, sf001):
     recs = jobs.unnest_responses(spark, sf001)
     out = feed_plan.sample_records(recs, seed=3, group="make", fields=("id",)).collect()
     assert 1 <= len(out) <= 5 and out[0].__fields__ == ["make", "id"]
+
+
+def test_times_are_utc_whatever_the_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        row = feed.parse_feed(lines_df(spark)).where("line_id = 1").select(
+            F.date_format(F.to_utc_timestamp("created_at", F.current_timezone()),
+                          "yyyy-MM-dd HH:mm:ss").alias("t")).first()
+        assert row.t == "2024-03-01 10:00:00"
+        stamped = feed_plan.stamp_records(spark.range(1), utc_timestamp(F.lit("2024-03-15 12:00:00")))
+        assert stamped.first().created_at == "2024-03-15 12:00:00"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
