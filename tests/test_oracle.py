@@ -92,3 +92,18 @@ def test_refresh_gold_counts_match_reference_sql(spark, tables, tmp_path):
     from dealerflow.plans.refresh import REFRESH_GOLD_SQL, refresh_gold
     got = refresh_gold(spark, jobs.bronze(spark, tables), str(tmp_path))
     assert_same_rows(got, duck(tables, REFRESH_GOLD_SQL))
+
+
+@pytest.fixture()
+def ansi_off(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_jobs_give_the_same_result_without_ansi(spark, ansi_off, name):
+    from tests.conftest import data_root
+    tables = f"{data_root()}/sf0.01"
+    assert_same_rows(getattr(jobs, name)(spark, tables), duck(tables, CASES[name]))
