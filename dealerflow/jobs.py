@@ -16,6 +16,8 @@ from dealerflow.plans import analyses, cleaning, dashboards, reports
 from dealerflow.plans import feed as feed_plan
 from dealerflow.sources import feed as feed_source
 from dealerflow.sources import pages as page_source
+from dealerflow.sources.tables import read_latest, write_version
+from dealerflow.session import new_work_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,8 +41,11 @@ def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def listing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw listings that cleaning drops, with the first missing required value."""
-    return cleaning.listing_rejects(bronze(spark, tables_dir))
+    """Raw listings that cleaning drops, with the first missing required value,
+    written to a reject table in the shared folder and read back from it."""
+    table = new_work_dir(spark, "listing-rejects")
+    write_version(cleaning.listing_rejects(bronze(spark, tables_dir)), table)
+    return read_latest(spark, table)
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,13 +174,18 @@ def api_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed records of the feed lines that are JSON objects."""
-    return feed_source.parse_feed(feed_lines(spark, tables_dir))
+    """Typed records of the feed lines that are JSON objects; the other lines
+    go to a quarantine table in the shared folder."""
+    return feed_source.parse_with_quarantine(feed_lines(spark, tables_dir),
+                                             new_work_dir(spark, "feed-quarantine"))
 
 
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed lines that are not JSON objects, with the reason."""
-    return feed_source.feed_rejects(feed_lines(spark, tables_dir))
+    """Feed lines that are not JSON objects, with the reason, written to a
+    quarantine table in the shared folder and read back from it."""
+    table = new_work_dir(spark, "feed-quarantine")
+    write_version(feed_source.feed_rejects(feed_lines(spark, tables_dir)), table)
+    return read_latest(spark, table)
 
 
 def dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerflow.plans import analyses
-from dealerflow.plans.cleaning import clean_listings
-from dealerflow.sources.tables import publish, read_silver, write_silver
+from dealerflow.plans.cleaning import clean_listings, listing_rejects
+from dealerflow.sources.tables import publish, read_silver, write_silver, write_version
 
 # Analyses in publication order.
 GOLD_ORDER = ["popular_models", "consumption_by_power", "daily_model_price", "monthly_fuel_mix",
@@ -33,6 +33,7 @@ def refresh_gold(spark: SparkSession, bronze: DataFrame, out_dir: str, fmt: str
                  parallelism: int = 4) -> DataFrame:
     """Write silver, then publish the ten gold tables; one row per table.
 
+    The rows cleaning drops are written to ``<out_dir>/rejects`` first.
     Silver is committed before any analysis starts, and every analysis reads
     the committed silver (one Parquet scan each, pruned to its columns), not
     the cleaning plan again.  The analyses are independent, so up to
@@ -41,6 +42,7 @@ def refresh_gold(spark: SparkSession, bronze: DataFrame, out_dir: str, fmt: str
     same input yields the same tables.
     """
     root = out_dir.rstrip("/")
+    write_version(listing_rejects(bronze), f"{root}/rejects")
     write_silver(clean_listings(bronze), f"{root}/silver")
     silver = read_silver(spark, f"{root}/silver")
 

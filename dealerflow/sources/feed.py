@@ -65,6 +65,14 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
             .select("line_id", "file_name", "arrived_at", "value", "reason"))
 
 
+def parse_with_quarantine(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Write the lines that are not records to the ``quarantine`` table (a new
+    committed version) and return the parsed records."""
+    from dealerflow.sources.tables import write_version
+    write_version(feed_rejects(lines), quarantine, "parquet")
+    return parse_feed(lines)
+
+
 def with_line_id(value: Column, line_id: Column) -> Column:
     """The JSON object text with a leading ``line_id`` field added.
 
