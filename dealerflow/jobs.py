@@ -16,7 +16,7 @@ from dealerflow.plans import analyses, cleaning, dashboards, reports
 from dealerflow.plans import feed as feed_plan
 from dealerflow.sources import feed as feed_source
 from dealerflow.sources import pages as page_source
-from dealerflow.sources.tables import read_latest, write_version
+from dealerflow.sources.tables import read_latest, read_silver, write_silver, write_version
 from dealerflow.session import new_work_dir
 
 
@@ -36,8 +36,11 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed silver listings from the raw listing text."""
-    return silver(spark, tables_dir)
+    """Typed silver listings from the raw listing text, written as the silver
+    Parquet table in the shared folder and read back from it."""
+    table = new_work_dir(spark, "silver")
+    write_silver(silver(spark, tables_dir), table)
+    return read_silver(spark, table)
 
 
 def listing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

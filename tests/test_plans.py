@@ -76,7 +76,9 @@ def test_monthly_fuel_mix_scans_silver_once_given_the_fuels(silver):
 
 
 def test_cleaning_is_map_only(spark, sf0001):
-    text = plan_text(jobs.clean_listings(spark, sf0001))
+    from dealerflow.plans.cleaning import clean_listings
+    text = plan_text(clean_listings(jobs.bronze(spark, sf0001)))
+    assert "FileScan parquet" in text
     assert "Exchange" not in text and not any(node in text for node in PYTHON_NODES)
 
 
