@@ -225,3 +225,9 @@ def relist_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed listing: line count and first, latest, lowest and highest price."""
     return feed_plan.price_moves(feed_plan.dedupe_feed(feed_lines(spark, tables_dir)))
+
+
+def fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per HTTP status of the stored page fetches: pages, refetches, empty and
+    unreadable bodies, and records."""
+    return reports.fetch_report(api_pages(spark, tables_dir))

@@ -194,3 +194,63 @@ SELECT days.vin, CAST(days.n AS BIGINT) AS listing_days, f.d AS first_listed, l.
   CAST(l.d - f.d AS INTEGER) AS days_between
 FROM days JOIN firsts f ON f.vin = days.vin AND f.r = 1 JOIN lasts l ON l.vin = days.vin AND l.r = 1
 """
+
+
+def fetch_report(pages: DataFrame) -> DataFrame:
+    """Per HTTP status of the stored page fetches: fetches, distinct pages,
+    pages fetched more than once, bodies present, bodies holding records,
+    empty data arrays, unreadable bodies (not a JSON object), and records.
+
+    One pass: each fetch is classified with column expressions, then one
+    grouped aggregate; refetches come from a per-(status, page) count.
+    """
+    from dealerflow.functions.json import is_json_object, json_kind, parse_json_text
+    v = parse_json_text("body")
+    has_data = F.coalesce(is_json_object("body") & json_kind(v, "$.data").startswith("ARRAY"),
+                          F.lit(False))
+    n = F.when(has_data, F.json_array_length(F.get_json_object("body", "$.data"))).otherwise(0)
+    rows = pages.select("status", "page_no", F.col("body").isNotNull().alias("present"),
+                        has_data.alias("has_data"), n.alias("records"),
+                        (F.col("body").isNotNull() & ~is_json_object("body")).alias("unreadable"))
+    per_page = rows.groupBy("status", "page_no").agg(
+        F.count(F.lit(1)).alias("fetches"), F.count_if("present").alias("present"),
+        F.count_if(F.col("has_data") & (F.col("records") > 0)).alias("with_records"),
+        F.count_if(F.col("has_data") & (F.col("records") == 0)).alias("empty"),
+        F.count_if("unreadable").alias("unreadable"), F.sum("records").alias("records"))
+    return per_page.groupBy("status").agg(
+        F.sum("fetches").alias("fetches"), F.count(F.lit(1)).alias("pages"),
+        F.count_if(F.col("fetches") > 1).alias("refetched_pages"),
+        F.sum("present").alias("with_body"), F.sum("with_records").alias("with_records"),
+        F.sum("empty").alias("empty_pages"), F.sum("unreadable").alias("unreadable"),
+        F.sum("records").cast("bigint").alias("records"))
+
+
+FETCH_REPORT_SQL = """
+WITH valid AS (
+  SELECT status, page_no, body, CASE WHEN json_valid(body) THEN body END AS vbody FROM api_pages
+), rows AS (
+  SELECT status, page_no, body IS NOT NULL AS present,
+    coalesce(json_type(vbody) = 'OBJECT', false) AS is_object,
+    CASE WHEN json_type(vbody) = 'OBJECT' THEN vbody END AS obody
+  FROM valid
+), flagged AS (
+  SELECT status, page_no, present, coalesce(json_type(obody, '$.data') = 'ARRAY', false) AS has_data,
+    present AND NOT is_object AS unreadable, obody
+  FROM rows
+), counted AS (
+  SELECT *, coalesce(json_array_length(CASE WHEN has_data THEN obody END, '$.data'), 0) AS n
+  FROM flagged
+), per_page AS (
+  SELECT status, page_no, count(*) AS fetches, count(*) FILTER (WHERE present) AS present,
+    count(*) FILTER (WHERE has_data AND n > 0) AS with_records,
+    count(*) FILTER (WHERE has_data AND n = 0) AS empty,
+    count(*) FILTER (WHERE unreadable) AS unreadable, sum(n) AS records
+  FROM counted GROUP BY 1, 2
+)
+SELECT status, CAST(sum(fetches) AS BIGINT) AS fetches, CAST(count(*) AS BIGINT) AS pages,
+  CAST(count(*) FILTER (WHERE fetches > 1) AS BIGINT) AS refetched_pages,
+  CAST(sum(present) AS BIGINT) AS with_body, CAST(sum(with_records) AS BIGINT) AS with_records,
+  CAST(sum(empty) AS BIGINT) AS empty_pages, CAST(sum(unreadable) AS BIGINT) AS unreadable,
+  CAST(sum(records) AS BIGINT) AS records
+FROM per_page GROUP BY status
+"""

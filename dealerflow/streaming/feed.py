@@ -35,6 +35,17 @@ def feed_line_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
     return reader.load(folder)
 
 
+def feed_file_stream(spark: SparkSession, folder: str, glob: str = "*.jsonl") -> DataFrame:
+    """Raw feed files (JSON lines) as they land in ``folder``: one row per
+    line with its text, the file name, and the file's modification time as
+    the arrival time.  Pass it to ``listings.ingest_stream`` to land the lines
+    in a table, each file exactly once."""
+    lines = spark.readStream.option("pathGlobFilter", glob).text(folder)
+    return lines.select(F.col("_metadata.file_name").alias("file_name"),
+                        F.col("_metadata.file_modification_time").alias("arrived_at"),
+                        F.col("value"))
+
+
 def clean_records(lines: DataFrame) -> DataFrame:
     """Feed lines as silver-shaped listings with their line_id (stateless)."""
     parsed = parse_records(lines, SILVER_SOURCE_FIELDS, keep=["line_id"])

@@ -34,6 +34,7 @@ CASES = {
     "file_overlap": reports.FILE_OVERLAP_SQL,
     "relist_price_changes": reports.RELIST_PRICE_CHANGES_SQL,
     "feed_price_moves": feed.FEED_PRICE_MOVES_SQL,
+    "fetch_report": reports.FETCH_REPORT_SQL,
     "parse_feed": feed.PARSE_FEED_SQL,
     "feed_rejects": feed.FEED_REJECTS_SQL,
     "dedupe_feed": feed.DEDUPE_FEED_SQL,

@@ -95,3 +95,23 @@ def test_every_gold_table_can_be_kept_current(spark, scratch):
     for name in SPECS:
         got = tables.read_latest(spark, f"{scratch}/gold/{name}")
         assert_same_rows(got, getattr(analyses, name)(silver).toPandas())
+
+
+def test_raw_feed_files_are_ingested_once(spark, scratch):
+    landing = f"{scratch}/feed"
+    os.makedirs(landing)
+    # Feed files made up for the test; the third arrives after a restart.
+    files = {"feed-000.jsonl": ['{"id":"a"}', '{"id":"b","note":"Zürich"}'],
+             "feed-001.jsonl": ["", '{"id":"c"'],
+             "feed-002.jsonl": ['{"id":"a"}']}
+    for step, (name, lines) in enumerate(files.items()):
+        with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines) + "\n")
+        if step == 0:
+            continue
+        q = listings.ingest_stream(feed_stream.feed_file_stream(spark, landing),
+                                   f"{scratch}/lines", f"{scratch}/ck")
+        q.awaitTermination()
+    got = sorted((r.file_name, r.value) for r in spark.read.parquet(f"{scratch}/lines").collect())
+    want = sorted((name, line) for name, lines in files.items() for line in lines)
+    assert got == want
