@@ -16,6 +16,7 @@ from dealerflow.plans.feed import CURRENT_COLUMNS, latest_state, line_digest, re
 from dealerflow.schema import FEED_LINE_SCHEMA, SILVER_COLUMNS
 from dealerflow.sources.feed import parse_records
 from dealerflow.sources.tables import write_version
+from dealerflow.streaming.common import configure
 
 # Record fields the silver mapping needs.
 SILVER_SOURCE_FIELDS = ["vin", "created_text", "make", "model", "year", "body_style", "fuel",
@@ -55,10 +56,8 @@ def clean_records(lines: DataFrame) -> DataFrame:
 def clean_stream(lines: DataFrame, target: str, checkpoint: str,
                  once: bool = True) -> StreamingQuery:
     """Append cleaned feed records to a Parquet table, exactly once per line."""
-    writer = (clean_records(lines).writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start(target)
+    writer = clean_records(lines).writeStream.format("parquet").outputMode("append")
+    return configure(writer, checkpoint, once).start(target)
 
 
 _KIND_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
@@ -101,10 +100,8 @@ def log_first_arrivals(lines: DataFrame, log_folder: str, checkpoint: str,
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(log_folder)
 
-    writer = (first_arrivals(lines).writeStream.outputMode("update").foreachBatch(append)
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = first_arrivals(lines).writeStream.outputMode("update").foreachBatch(append)
+    return configure(writer, checkpoint, once).start()
 
 
 def line_log_stream(spark: SparkSession, log_folder: str) -> DataFrame:
@@ -173,10 +170,8 @@ def maintain_current(spark: SparkSession, lines: DataFrame, work_folder: str,
         first.awaitTermination()
     _ensure_folder(spark, log_folder)
     writer = (state_stream(line_log_stream(spark, log_folder)).writeStream
-              .outputMode("complete").foreachBatch(publish)
-              .option("checkpointLocation", f"{root}/checkpoint-state"))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return [first, writer.start()]
+              .outputMode("complete").foreachBatch(publish))
+    return [first, configure(writer, f"{root}/checkpoint-state", once).start()]
 
 
 def _ensure_folder(spark: SparkSession, folder: str) -> None:
@@ -206,10 +201,8 @@ def relay_topic(raw: DataFrame, sink_format: str, sink_options: Mapping[str, str
                                    {"ignoreNullFields": "false"}).alias("value"))
     if sink_format != "kafka":
         out = out.select("value")
-    writer = (out.writeStream.format(sink_format).options(**dict(sink_options))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    writer = out.writeStream.format(sink_format).options(**dict(sink_options))
+    return configure(writer, checkpoint, once).start()
 
 
 

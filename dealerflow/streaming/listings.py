@@ -18,6 +18,7 @@ from dealerflow.plans.incremental import GoldSpec
 from dealerflow.schema import BRONZE_SCHEMA, SOURCE_FILE
 from dealerflow.sources.bronze import CSV_READ_OPTIONS
 from dealerflow.sources.tables import write_version
+from dealerflow.streaming.common import configure
 
 
 def listing_file_stream(spark: SparkSession, folder: str,
@@ -35,12 +36,6 @@ def listing_file_stream(spark: SparkSession, folder: str,
     return df.withColumn(SOURCE_FILE, F.col("_metadata.file_name"))
 
 
-def _start(writer, checkpoint: str, once: bool):
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    return writer
-
-
 def ingest_stream(bronze_stream: DataFrame, target: str, checkpoint: str,
                   once: bool = True) -> StreamingQuery:
     """Land new files' rows in a Parquet bronze table, each file exactly once.
@@ -50,7 +45,7 @@ def ingest_stream(bronze_stream: DataFrame, target: str, checkpoint: str,
     repeats a file.  ``once`` processes what has arrived and stops.
     """
     writer = bronze_stream.writeStream.format("parquet").outputMode("append")
-    return _start(writer, checkpoint, once).start(target)
+    return configure(writer, checkpoint, once).start(target)
 
 
 def maintain_gold(silver_stream: DataFrame, spec: GoldSpec, target: str, checkpoint: str,
@@ -66,7 +61,7 @@ def maintain_gold(silver_stream: DataFrame, spec: GoldSpec, target: str, checkpo
         write_version(spec.finish(batch), target, fmt, version=f"{batch_id:020d}")
 
     writer = spec.partial(silver_stream).writeStream.outputMode("complete").foreachBatch(publish)
-    return _start(writer, checkpoint, once).start()
+    return configure(writer, checkpoint, once).start()
 
 
 def maintain_gold_from_files(spark: SparkSession, folder: str, spec: GoldSpec, target: str,
