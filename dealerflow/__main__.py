@@ -4,8 +4,8 @@
     python -m dealerflow run popular_models --tables /data/tables --out /data/out/popular --format parquet
     python -m dealerflow refresh --tables /data/tables --out /data/marketplace
 
-``run`` writes the job's result (overwriting ``--out``) or shows it when no
-output is given; ``refresh`` rebuilds silver and the ten gold tables.
+``run`` writes the job's result to ``--out`` (which must not exist unless
+``--mode overwrite`` is given) or shows it when no output is given; ``refresh`` rebuilds silver and the ten gold tables.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True, help="folder holding the source Parquet tables")
     run.add_argument("--out", help="where to write the result")
     run.add_argument("--format", default="parquet")
+    run.add_argument("--mode", default="errorifexists",
+                     help="what to do when --out exists (errorifexists, overwrite, append)")
     refresh = sub.add_parser("refresh", help="rebuild silver and all gold tables")
     refresh.add_argument("--tables", required=True)
     refresh.add_argument("--out", required=True)
@@ -47,7 +49,7 @@ def main(argv: list[str] | None = None) -> None:
     if args.command == "run":
         result = getattr(jobs, args.job)(spark, args.tables)
         if args.out:
-            result.write.mode("overwrite").format(args.format).save(args.out)
+            result.write.mode(args.mode).format(args.format).save(args.out)
         else:
             result.show(50, truncate=False)
     else:

@@ -58,14 +58,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.csv(path)
 
 
-def stage_dataset(listings: DataFrame, path: str, drop: tuple[str, ...] = ("description",)) -> None:
+def stage_dataset(listings: DataFrame, path: str, drop: tuple[str, ...] = ("description",),
+                  mode: str = "errorifexists") -> None:
     """Stage listings without free-text columns as headered CSV.
 
     Spark's commit protocol keeps task output under ``_temporary`` until the
     job commits and writes ``_SUCCESS`` last, so readers see nothing of a
     write that has not finished, and a failed write leaves no data files.
+    An existing ``path`` is an error unless the caller passes
+    ``mode="overwrite"``.
     """
-    write_csv(listings.drop(*drop), path, mode="overwrite")
+    write_csv(listings.drop(*drop), path, mode=mode)
 
 
 def land_bronze(spark: SparkSession, rows: DataFrame, folder: str,
@@ -84,13 +87,14 @@ def land_bronze(spark: SparkSession, rows: DataFrame, folder: str,
 
 
 def convert_format(spark: SparkSession, bronze_path: str, target: str,
-                   fmt: str = "parquet") -> DataFrame:
+                   fmt: str = "parquet", mode: str = "errorifexists") -> DataFrame:
     """Convert bronze CSV files to a columnar format, keeping the text columns.
 
-    Returns the converted table read back.  Avro needs the spark-avro package
-    on the classpath.
+    Returns the converted table read back.  An existing ``target`` is an
+    error unless the caller passes ``mode="overwrite"``.  Avro needs the
+    spark-avro package on the classpath.
     """
-    read_bronze(spark, bronze_path).write.mode("overwrite").format(fmt).save(target)
+    read_bronze(spark, bronze_path).write.mode(mode).format(fmt).save(target)
     return spark.read.format(fmt).load(target)
 
 

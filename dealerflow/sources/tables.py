@@ -4,8 +4,9 @@ Each write goes to a new folder ``<table>/version=<id>``; Spark's output
 committer writes ``_SUCCESS`` into it only once every task has committed.
 Readers open the newest committed version, so they see either the old table
 or the whole new one, never a mix, and a failed write is simply never read.
-Rewriting the same input gives a new version with identical rows.  Older
-versions are left for the operator's retention policy; nothing is deleted.
+Rewriting the same input gives a new version with identical rows.  Nothing
+is overwritten or deleted; older versions are left for the operator's
+retention policy.
 """
 
 from __future__ import annotations
@@ -42,11 +43,25 @@ def committed_versions(spark: SparkSession, table: str) -> list[str]:
     return sorted(n.split("=", 1)[1] for n in names)
 
 
+def batch_version(batch_id: int) -> str:
+    """Version id for the output of streaming micro-batch ``batch_id``.
+
+    A replayed micro-batch (after a failure) gets a new attempt token instead
+    of overwriting the earlier attempt's folder; both hold the same rows, and
+    readers take the newest.
+    """
+    return f"{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_version(df: DataFrame, table: str, fmt: str = "parquet", version: str | None = None,
                   options: dict[str, str] | None = None) -> str:
-    """Write ``df`` as a new committed version of ``table``; returns its folder."""
+    """Write ``df`` as a new committed version of ``table``; returns its folder.
+
+    The version folder must not exist yet: nothing already stored is
+    overwritten or removed.
+    """
     target = f"{table.rstrip('/')}/{VERSION_KEY}={version or new_version()}"
-    df.write.mode("overwrite").format(fmt).options(**(options or {})).save(target)
+    df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
     return target
 
 

@@ -15,7 +15,7 @@ from dealerflow.functions.json import RECORD_FIELDS
 from dealerflow.plans.feed import CURRENT_COLUMNS, latest_state, line_digest, records_to_silver
 from dealerflow.schema import FEED_LINE_SCHEMA, SILVER_COLUMNS
 from dealerflow.sources.feed import parse_records
-from dealerflow.sources.tables import write_version
+from dealerflow.sources.tables import batch_version, write_version
 from dealerflow.streaming.common import configure
 
 # Record fields the silver mapping needs.
@@ -154,7 +154,7 @@ def maintain_current(spark: SparkSession, lines: DataFrame, work_folder: str,
     log_folder = f"{root}/line_log"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:020d}"
+        version = batch_version(batch_id)
         # The state is written once and read back, so the current view and
         # every gold table read a materialized copy instead of recomputing the
         # micro-batch plan.

@@ -17,7 +17,7 @@ from dealerflow.plans.cleaning import clean_listings
 from dealerflow.plans.incremental import GoldSpec
 from dealerflow.schema import BRONZE_SCHEMA, SOURCE_FILE
 from dealerflow.sources.bronze import CSV_READ_OPTIONS
-from dealerflow.sources.tables import write_version
+from dealerflow.sources.tables import batch_version, write_version
 from dealerflow.streaming.common import configure
 
 
@@ -58,7 +58,7 @@ def maintain_gold(silver_stream: DataFrame, spec: GoldSpec, target: str, checkpo
     the same version, so publication is idempotent across restarts.
     """
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_version(spec.finish(batch), target, fmt, version=f"{batch_id:020d}")
+        write_version(spec.finish(batch), target, fmt, version=batch_version(batch_id))
 
     writer = spec.partial(silver_stream).writeStream.outputMode("complete").foreachBatch(publish)
     return configure(writer, checkpoint, once).start()
