@@ -45,33 +45,39 @@ def age_distribution(silver: DataFrame) -> DataFrame:
     return share_by(counts, ["listing_year"], "count", "share")
 
 
-_BODY_TYPE_VALUES = ", ".join(f"('{t}')" for t in CITY_BODY_TYPES)
+def _grid(keys: str, source: str) -> str:
+    """Every (keys, body type) row: one select per counted type, unioned."""
+    return "\n  UNION ALL\n".join(f"SELECT {keys}, '{t}' AS body_type FROM {source}"
+                                   for t in CITY_BODY_TYPES)
+
 
 BODY_TYPE_SHARE_SQL = _BODY_ROWS + f"""
-, types(body_type) AS (VALUES {_BODY_TYPE_VALUES})
 , years AS (SELECT DISTINCT year FROM body_rows)
 , counts AS (SELECT year, body_type, count(*) AS n FROM body_rows GROUP BY 1, 2)
 , grid AS (
-  SELECT y.year, t.body_type, coalesce(c.n, 0) AS n
-  FROM years y CROSS JOIN types t LEFT JOIN counts c ON c.year = y.year AND c.body_type = t.body_type
+  {_grid("year", "years")}
+), filled AS (
+  SELECT g.year, g.body_type, coalesce(c.n, 0) AS n
+  FROM grid g LEFT JOIN counts c ON c.year = g.year AND c.body_type = g.body_type
 )
 SELECT year, body_type, CAST(n AS BIGINT) AS count,
   n * 100e0 / sum(n) OVER (PARTITION BY year) AS share
-FROM grid
+FROM filled
 """
 
 BODY_TYPE_SHARE_BY_CITY_SQL = _BODY_ROWS + f"""
-, types(body_type) AS (VALUES {_BODY_TYPE_VALUES})
 , cells AS (SELECT DISTINCT city, year FROM body_rows)
 , counts AS (SELECT city, year, body_type, count(*) AS n FROM body_rows GROUP BY 1, 2, 3)
 , grid AS (
-  SELECT g.city, g.year, t.body_type, coalesce(c.n, 0) AS n
-  FROM cells g CROSS JOIN types t
-  LEFT JOIN counts c ON c.city = g.city AND c.year = g.year AND c.body_type = t.body_type
+  {_grid("city, year", "cells")}
+), filled AS (
+  SELECT g.city, g.year, g.body_type, coalesce(c.n, 0) AS n
+  FROM grid g
+  LEFT JOIN counts c ON c.city = g.city AND c.year = g.year AND c.body_type = g.body_type
 )
 SELECT city, year, body_type, CAST(n AS BIGINT) AS count,
   n * 100e0 / sum(n) OVER (PARTITION BY city, year) AS share
-FROM grid
+FROM filled
 """
 
 _AGED = _SILVER + f"""
