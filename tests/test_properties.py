@@ -58,3 +58,33 @@ def test_results_do_not_depend_on_partitioning(spark, silver):
             sorted(map(tuple, analyses.model_year_profile(silver).collect()), key=str)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def _within_rank(values, q, got):
+    """``got`` is a value of the group whose rank is within ceil(0.01 n) of
+    the exact rank ceil(q n) (1-based; equal values may take any of their
+    ranks)."""
+    values = sorted(values)
+    n = len(values)
+    exact = math.ceil(q * n)
+    tol = math.ceil(0.01 * n)
+    ranks = [i + 1 for i, v in enumerate(values) if v == got]
+    return bool(ranks) and min(abs(r - exact) for r in ranks) <= tol
+
+
+def test_approximate_quantiles_keep_their_rank_bound(silver):
+    from dealerflow.plans import reports
+    rows = silver.where("price IS NOT NULL AND NOT isnan(price)").select("year", "price").toPandas()
+    groups = {k: list(g["price"]) for k, g in rows.groupby(rows["year"].fillna(-1))}
+    for r in reports.price_quantiles_by_year(silver).collect():
+        values = groups[-1 if r.year is None else r.year]
+        assert r.listing_count == len(values)
+        for q, got in [(0.25, r.p25), (0.5, r.median), (0.75, r.p75)]:
+            assert _within_rank(values, q, got), (r.year, q, got)
+    kept = silver.where("owner_count IS NOT NULL AND days_on_market IS NOT NULL").select(
+        "owner_count", "days_on_market").toPandas()
+    days = {k: list(g["days_on_market"]) for k, g in kept.groupby("owner_count")}
+    for r in reports.market_days_quantiles_by_owners(silver).collect():
+        assert r.listing_count == len(days[r.owner_count])
+        assert _within_rank(days[r.owner_count], 0.5, r.median)
+        assert _within_rank(days[r.owner_count], 0.9, r.p90)
