@@ -175,3 +175,12 @@ SELECT id, CAST(count(*) AS BIGINT) AS line_count,
   max(price) FILTER (WHERE f = 1) AS first_price, max(price) FILTER (WHERE l = 1) AS latest_price,
   min(price) AS min_price, max(price) AS max_price
 FROM ordered GROUP BY id""")
+
+# Reference SQL (DuckDB) of an appended feed folder read back: every line that
+# is a JSON object, with its id, creation text and nested price.
+APPENDED_FEED_SQL = f"""
+SELECT line_id, json_extract_string(value, '$.id') AS id,
+  json_extract_string(value, '$.createdAt') AS createdAt,
+  {_typed("$.retailListing.price", "double")} AS price
+FROM ({_OBJECT_LINES})
+"""
