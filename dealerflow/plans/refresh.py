@@ -30,14 +30,15 @@ def _publish_counted(result: DataFrame, target: str, fmt: str) -> int:
 
 
 def refresh_gold(spark: SparkSession, bronze: DataFrame, out_dir: str, fmt: str = "json",
-                 parallelism: int = 4) -> DataFrame:
+                 parallelism: int = len(GOLD_ORDER)) -> DataFrame:
     """Write silver, then publish the ten gold tables; one row per table.
 
     The rows cleaning drops are written to ``<out_dir>/rejects`` first.
     Silver is committed before any analysis starts, and every analysis reads
     the committed silver (one Parquet scan each, pruned to its columns), not
     the cleaning plan again.  The analyses are independent, so up to
-    ``parallelism`` of them are submitted at once and share the cluster.  Each
+    ``parallelism`` of them (by default all ten) are submitted at once and
+    share the cluster's executors.  Each
     gold table is replaced as a new committed version, so a rerun over the
     same input yields the same tables.
     """
