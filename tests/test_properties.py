@@ -88,3 +88,35 @@ def test_approximate_quantiles_keep_their_rank_bound(silver):
         assert r.listing_count == len(days[r.owner_count])
         assert _within_rank(days[r.owner_count], 0.5, r.median)
         assert _within_rank(days[r.owner_count], 0.9, r.p90)
+
+
+def test_hot_keys_give_whole_results(spark):
+    """One city holds a third of all rows and one vin repeats on many days;
+    results are whole and equal a brute-force pandas count."""
+    import random
+
+    from dealerflow.plans import reports
+    from tests.rows import silver_rows
+    rng = random.Random(11)
+    # Listings made up for the test.
+    rows = []
+    for i in range(3000):
+        city = "Hotville" if i % 3 == 0 else f"C{rng.randrange(40)}"
+        vin = "HOTVIN" if i % 5 == 0 else f"V{i}"
+        rows.append(dict(vin=vin, city=city, body_type=rng.choice(["Sedan", "Van"]),
+                         make_name=rng.choice("ABC"), model_name=rng.choice("XYZ"),
+                         listed_date=f"2020-{1 + i % 12:02d}-{1 + i % 28:02d}", year=2015,
+                         mileage=1.0, price=1000.0 + i))
+    silver = silver_rows(spark, rows).repartition(7)
+    ref = silver.toPandas()
+
+    got = {(r.city, r.body_type): (r.make_name, r.model_name, r["count"])
+           for r in analyses.popular_models(silver).collect()}
+    counts = ref.groupby(["city", "body_type", "make_name", "model_name"]).size().reset_index(name="n")
+    best = counts.sort_values(["city", "body_type", "n", "make_name", "model_name"],
+                              ascending=[True, True, False, True, True]).groupby(["city", "body_type"]).head(1)
+    assert got == {(r.city, r.body_type): (r.make_name, r.model_name, r.n) for r in best.itertuples()}
+
+    hot = reports.duplicate_vins(silver).where("vin = 'HOTVIN'").first()
+    part = ref[ref.vin == "HOTVIN"]
+    assert (hot.row_count, hot.distinct_listed_dates) == (len(part), part.listed_date.nunique())
