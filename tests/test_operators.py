@@ -124,3 +124,11 @@ def test_bucket_and_label_expressions(spark):
     vals = spark.createDataFrame([(v,) for v in [2000.0, -16.67, 0.0, -0.0, 0.5, None]], "v double")
     got = [r[0] for r in vals.select(signed_label("v", "$USD ")).collect()]
     assert got == ["$USD +2000.0", "$USD -16.67", "$USD 0.0", "$USD 0.0", "$USD +0.5", None]
+
+
+def test_materialize_reads_back_the_same_rows(spark):
+    from dealerflow.session import materialize
+    df = spark.range(100).selectExpr("id % 7 AS k").groupBy("k").count()
+    cut = materialize(df)
+    assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, df.collect()))
+    assert "Exchange" not in cut._jdf.queryExecution().executedPlan().toString()
