@@ -140,3 +140,12 @@ def test_read_pages_skips_bad_files(spark, scratch):
             fh.write(text)
     got = sorted((r.page_id, r.id, r.price) for r in pages.read_pages(spark, f"{scratch}/pages").collect())
     assert got == [(11, "a", 5.0), (11, "b", None)]
+
+
+def test_existing_targets_are_refused_unless_replacing(spark, scratch):
+    df = awkward_bronze(spark)
+    bronze.stage_dataset(df, f"{scratch}/staged")
+    with pytest.raises(Exception):
+        bronze.stage_dataset(df, f"{scratch}/staged")
+    bronze.stage_dataset(df.limit(1), f"{scratch}/staged", mode="overwrite")
+    assert bronze.read_bronze(spark, f"{scratch}/staged").count() == 1
