@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerflow.llm import quality_rules
+from dealerflow.llm import packing, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    """A tokenizer file of the folder that TOKENIZER_DIR names, the same on every worker."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and keep-or-drop verdict of every document."""
     return quality_rules.quality_report(_table(spark, tables_dir, "documents"))
+
+
+def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 4096 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
