@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerflow.llm import packing, quality_rules
+from dealerflow.llm import mixing, packing, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,8 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
     return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from every document."""
+    return mixing.mix_report(_table(spark, tables_dir, "documents"))
