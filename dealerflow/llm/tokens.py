@@ -7,63 +7,73 @@ in a row, and most words of a text have been met before.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
-#: Words remembered by one Python worker, about 200 bytes each.
-REMEMBERED = 600_000
+#: Words remembered by one Python worker, about 200 bytes each, and as many met before them.
+REMEMBERED = 500_000
 #: Texts whose words are looked up together.
 TOGETHER = 200
+#: Below this code point letters have no parts that other letters could join.
+LATIN = 0x250
 _ENDS = b".,;:!?*$%&#|()\""
-_MARK = "\x01"
 
 
 class WordEncoder:
-    """Encodes texts by ``tokenizer``; ids are unsigned 32-bit numbers."""
+    """Encodes texts by ``tokenizer``; ids are unsigned 32-bit numbers.
+
+    New words go through the tokenizer's normalizer, splitter and model one by one,
+    which is several times faster than encoding them as texts.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.wide = self.tokenizer.get_vocab_size() > 1 << 16
-        self.mark = self._ids(_MARK)
+        tokenizer = Tokenizer.from_file(path)
+        self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.tokenize = tokenizer.model.tokenize
+        self.wide = tokenizer.get_vocab_size() > 1 << 16
+        #: Whether letters are never split and change one by one, whatever stands beside them.
+        self.plain = self.normalize("Ab") == "ab" and [piece for piece, _ in self.split("ab")] == ["ab"]
+        self.latin = {ord(c): self._piece(c) for c in map(chr, range(LATIN)) if c.isalpha()} if self.plain else {}
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+    def _piece(self, letter: str) -> str:
+        return "".join(piece for piece, _ in self.split(self.normalize(letter)))
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode new words in one call, with a mark between them."""
-        plain = []
-        for word in words:
-            if _MARK.encode() in word or len(self.mark) != 1:
-                self.known[word] = self._ids(word.decode()).tobytes()
-            else:
-                plain.append(word)
-        if not plain:
-            return
-        ids = self._ids(f" {_MARK} ".join(word.decode() for word in plain))
-        ends = np.append(np.flatnonzero(ids == self.mark[0]), len(ids)) * 4
-        raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, ends.tolist()):
-            self.known[word] = raw[start:end]
-            start = end + 4
+    def _ids(self, word: str) -> bytes:
+        if self.plain and word.isalpha() and ord(max(word)) < LATIN:
+            return array("I", [token.id for token in self.tokenize(word.translate(self.latin))]).tobytes()
+        pieces = [piece for piece, _ in self.split(self.normalize(word))]
+        return array("I", [token.id for piece in pieces for token in self.tokenize(piece)]).tobytes()
 
     def _meet(self, words: set[bytes]) -> None:
-        """Know all ``words``: ordinary letters followed by punctuation share one entry for the letters."""
+        """Know all ``words``: letters followed by punctuation share one entry for the letters."""
         if len(self.known) + len(words) > REMEMBERED:
-            self.known.clear()
-        parts = {}
-        for word in words - self.known.keys():
+            self.known, self.before = {}, self.known
+        known, before = self.known, self.before
+        for word in words - known.keys():
+            if word in before:
+                known[word] = before[word]
+                continue
             core = word.rstrip(_ENDS)
-            parts[word] = (core.lower(), word[len(core):]) if core.decode().isalpha() else (word, b"")
-        self._learn(list({part for both in parts.values() for part in both if part} - self.known.keys()))
-        for word, (core, end) in parts.items():
-            if word not in self.known:
-                self.known[word] = self.known[core] + (self.known[end] if end else b"")
+            end = word[len(core):]
+            if end and self.plain and core.decode().isalpha():
+                core = core.lower()
+                for part in (core, end):
+                    if part not in known:
+                        known[part] = self._ids(part.decode())
+                known[word] = known[core] + known[end]
+            else:
+                lower = word.lower() if self.plain else word
+                if lower not in known:
+                    known[lower] = self._ids(lower.decode())
+                known[word] = known[lower]
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[np.ndarray]:
         """The ids of each text; none for a null text."""
