@@ -6,6 +6,8 @@ characters, which is exactly how ``bytes.split()`` cuts UTF-8 text.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +33,11 @@ def free_names(df: DataFrame, *wanted: str) -> list[str]:
 
 
 def window_hashes(words: list[bytes], size: int) -> np.ndarray:
-    """A 64-bit hash of each window of ``size`` words.
-
-    Equal windows have equal hashes within one Python process only.
-    """
+    """A 64-bit hash of each window of ``size`` words, the same in every process."""
     n = len(words)
     if n < size:
         return np.zeros(0, np.uint64)
-    each = np.fromiter(map(hash, words), np.int64, n).view(np.uint64)
+    each = np.fromiter(map(crc32, words), np.uint64, n)
     out = np.zeros(n - size + 1, np.uint64)
     for k in range(size):
         out *= np.uint64(0x9E3779B97F4A7C15)
