@@ -38,5 +38,5 @@ def component_ids(links: DataFrame) -> DataFrame:
         edges = materialize(small.where("node != other").distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.toDF("node", "component")
+            return edges.union(edges.select("other", "other").distinct()).toDF("node", "component")
         before = now

@@ -46,10 +46,9 @@ def dart_signatures(elements: np.ndarray, weights: np.ndarray, owner: np.ndarray
         at = np.flatnonzero(missing[owner[element]])
         state = mixed(elements[element[at]] + low[at].astype(np.uint64) * _GOLD)
         rank = np.zeros(len(at))
-        nth = 0
         while len(at):
-            nth += 1
-            h = mixed(state + np.uint64(nth) * _GOLD)
+            state = state + _GOLD
+            h = mixed(state)
             rank = rank - np.log((np.right_shift(h, np.uint64(11)).astype(float) + 1) / 2.0 ** 53) / width[at]
             near = rank <= reach[owner[element[at]]]
             at, state, rank, h = at[near], state[near], rank[near], mixed(h[near] ^ _GOLD)

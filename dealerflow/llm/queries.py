@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerflow.llm import mixing, packing, quality_rules
+from dealerflow.llm import mixing, near_duplicates, packing, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -31,3 +31,8 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that a mix of one and a half times the corpus takes from every document."""
     return mixing.mix_report(_table(spark, tables_dir, "documents"))
+
+
+def text_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents are exact or near copies of each other, and which one of each class stays."""
+    return near_duplicates.text_classes(_table(spark, tables_dir, "documents"))
