@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerflow.llm import mixing, near_duplicates, packing, quality_rules
+from dealerflow.llm import chat, mixing, near_duplicates, near_vectors, packing, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,13 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents are exact or near copies of each other, and which one of each class stays."""
     return near_duplicates.text_classes(_table(spark, tables_dir, "documents"))
+
+
+def vector_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which embeddings of one label are near-duplicates, and which one of each class stays."""
+    return near_vectors.vector_classes(_table(spark, tables_dir, "embeddings"))
+
+
+def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every conversation as a training text from each participant's point of view."""
+    return chat.rotated_dialogues(_table(spark, tables_dir, "conversations"))
