@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerflow.llm import chat, mixing, near_duplicates, near_vectors, packing, quality_rules
+from dealerflow.llm import chat, mixing, near_duplicates, near_vectors, packing, private_data, quality_rules
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def vector_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as a training text from each participant's point of view."""
     return chat.rotated_dialogues(_table(spark, tables_dir, "conversations"))
+
+
+def private_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document, and the words that reveal it."""
+    return private_data.private_data_report(_table(spark, tables_dir, "documents"))
