@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerflow.llm import chat, mixing, near_duplicates, near_vectors, packing, private_data, quality_rules
+from dealerflow.llm import chat, mixing, near_duplicates, near_vectors, packing, private_data, quality_classifier, quality_rules, toxicity
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,13 @@ def rotated_dialogues(spark: SparkSession, tables_dir: str) -> DataFrame:
 def private_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document, and the words that reveal it."""
     return private_data.private_data_report(_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is of good quality."""
+    return quality_classifier.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is toxic."""
+    return toxicity.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))

@@ -57,7 +57,7 @@ class WordEncoder:
         if len(self.known) + len(words) > REMEMBERED:
             self.known, self.before = {}, self.known
         known, before = self.known, self.before
-        for word in words - known.keys():
+        for word in [word for word in words if word not in known]:
             if word in before:
                 known[word] = before[word]
                 continue
