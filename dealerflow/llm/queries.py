@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from dealerflow.llm import chat, mixing, near_duplicates, near_vectors, packing, private_data, quality_classifier, quality_rules, toxicity
+from dealerflow.llm import chat, language, mixing, near_duplicates, near_vectors, packing, private_data, quality_classifier, quality_rules, toxicity
+from dealerflow.llm.tokens import tokenizer_file
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
-    """A tokenizer file of the folder that TOKENIZER_DIR names, the same on every worker."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and keep-or-drop verdict of every document."""
     return quality_rules.quality_report(_table(spark, tables_dir, "documents"))
@@ -25,7 +19,7 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 4096 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
 
 
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +55,8 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is toxic."""
     return toxicity.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document."""
+    return language.identify_languages(_table(spark, tables_dir, "documents"))

@@ -6,6 +6,7 @@ in a row, and most words of a text have been met before.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -22,6 +23,11 @@ LATIN = 0x250
 _ENDS = b".,;:!?*$%&#|()\""
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, or in the folder that TOKENIZER_DIR names.  Workers need the same path."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 class WordEncoder:
     """Encodes texts by ``tokenizer``; ids are unsigned 32-bit numbers.
 
