@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dealerflow.llm.labels import fold, hashed_sample
+from dealerflow.llm.text import together
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BITS, _LETTERS = 6, 64
@@ -29,7 +30,7 @@ _SEEN = _LETTERS ** 3
 REMEMBERED = 300_000
 
 #: Numbers of characters: 0 before a word, 1 after it.
-_NUMBERS = 28 + np.arange(1 << 16) % 36
+_NUMBERS = (28 + np.arange(1 << 16) % 36).astype(np.int32)
 _NUMBERS[[ord(" "), ord("\n")]] = 0, 1
 _NUMBERS[ord("a"):ord("z") + 1] = np.arange(2, 28)
 
@@ -84,9 +85,9 @@ def count_groups(texts: DataFrame) -> DataFrame:
     """How often each group of letters occurs in each ``lang``: columns lang, letters and n."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         totals: dict[str, pd.Series] = {}
-        for batch in batches:
+        for part in (batch.iloc[run] for batch in batches for run in together(batch["text"].tolist())):
             words: dict[str, Counter] = defaultdict(Counter)
-            for lang, text in zip(batch["lang"], batch["text"]):
+            for lang, text in zip(part["lang"], part["text"]):
                 words[lang].update(_WORD.findall(text.lower()))
             for lang, often in words.items():
                 groups, word = letter_groups(often)
@@ -116,7 +117,7 @@ class Identifier:
         groups, word = letter_groups(words)
         first, end = len(self.place), len(self.place) + len(words)
         if end > len(self.costs):
-            self.costs = np.concatenate((self.costs, np.zeros((end, self.costs.shape[1]))))
+            self.costs = np.concatenate((self.costs, np.zeros((end - len(self.costs) + len(self.costs) // 2, self.costs.shape[1]))))
         for column, language in enumerate(self.languages):
             self.costs[first:end, column] = -np.bincount(word, self.models[language](groups), len(words))
         self.costs[first:end, -1] = np.bincount(word, minlength=len(words))
@@ -124,6 +125,11 @@ class Identifier:
 
     def identify(self, texts: Iterable[str | None]) -> pd.DataFrame:
         """lang_pred, score, accepted and cost (of a letter in the language found) for each text."""
+        texts = list(texts)
+        found = [row for run in together(texts) for row in self._identify(texts[run])]
+        return pd.DataFrame(found, columns=["lang_pred", "score", "accepted", "cost"])
+
+    def _identify(self, texts: list[str | None]) -> list[tuple]:
         split = [_WORD.findall((text or "").lower()) for text in texts]
         if len(self.place) > REMEMBERED:
             self._forget()
@@ -141,7 +147,7 @@ class Identifier:
             odds = np.exp(np.maximum(-0.3 * (total[:-1] - total[best]), -700))
             language = self.languages[best]
             found.append((language, 1 / odds.sum(), bool(each[best] <= self.limits.get(language, np.inf)), each[best]))
-        return pd.DataFrame(found, columns=["lang_pred", "score", "accepted", "cost"])
+        return found
 
 
 def _by(identifier: Identifier):

@@ -6,6 +6,7 @@ characters, which is exactly how ``bytes.split()`` cuts UTF-8 text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from zlib import crc32
 
 import numpy as np
@@ -20,6 +21,16 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def together(texts: Sequence[str | None], characters: int = 1_000_000) -> Iterator[slice]:
+    """Cut a batch into runs of texts of about so many characters, to bound what a worker holds."""
+    first, held = 0, 0
+    for place, text in enumerate(texts):
+        held += len(text or "")
+        if held >= characters or place == len(texts) - 1:
+            yield slice(first, place + 1)
+            first, held = place + 1, 0
+
+
 def free_names(df: DataFrame, *wanted: str) -> list[str]:
     """Column names like ``wanted`` that ``df`` does not have yet."""
     taken = {name.lower() for name in df.columns}
