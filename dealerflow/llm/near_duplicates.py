@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 
 from dealerflow.llm.components import component_ids
 from dealerflow.llm.darts import dart_signatures, mixed
-from dealerflow.llm.text import free_names, window_hashes
+from dealerflow.llm.text import free_names, together, window_hashes
 from dealerflow.session import materialize
 
 #: Words of the texts that one task compares at a time, at least.
 BLOCK_WORDS = 1_000_000
-#: Words whose darts are thrown together.
-TOGETHER = 200_000
 
 
 def shingles(words: list[bytes], size: int) -> np.ndarray:
@@ -38,7 +36,9 @@ def shingles(words: list[bytes], size: int) -> np.ndarray:
 
 
 def _sign(texts: list[list[bytes]], size: int, bands: int, rows: int) -> list[np.ndarray]:
-    """The band hashes of each text."""
+    """The band hashes of each text, none of them empty."""
+    if not texts:
+        return []
     found = [np.unique(shingles(words, size), return_counts=True) for words in texts]
     elements, weights = (np.concatenate([each[i] for each in found]) for i in (0, 1))
     owner = np.repeat(np.arange(len(texts)), [len(each[0]) for each in found])
@@ -53,22 +53,16 @@ def _sign(texts: list[list[bytes]], size: int, bands: int, rows: int) -> list[np
 def signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
     """doc_id, text_hash, digest of the words, their number and band hashes; nulls for a text without words."""
     def sign(texts: pd.Series) -> pd.DataFrame:
-        split = [(text or "").encode().split() for text in texts]
-        digests = [blake2b(b" ".join(words), digest_size=16).digest() if words else None for words in split]
-        hashes: list[np.ndarray | None] = [None] * len(split)
-        some, total = [], 0
-        for i, words in enumerate([*split, None]):
-            if some and (words is None or total > TOGETHER):
-                for place, own in zip(some, _sign([split[k] for k in some], size, bands, rows)):
-                    hashes[place] = own
-                some, total = [], 0
-            if words:
-                some.append(i)
-                total += len(words)
-        return pd.DataFrame({"digest": digests, "n_words": [len(words) for words in split], "bands": hashes})
-
-    signed = F.pandas_udf(sign, "digest binary, n_words long, bands array<long>")
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signed("text").alias("s")).select(
+        texts, signed = texts.tolist(), []
+        for run in together(texts):
+            split = [(text or "").encode().split() for text in texts[run]]
+            hashes = iter(_sign([words for words in split if words], size, bands, rows))
+            signed += [(blake2b(b" ".join(words), digest_size=16).digest(), len(words), next(hashes)) if words else (None, 0, None)
+                       for words in split]
+        return pd.DataFrame(signed, columns=["digest", "n_words", "bands"])
+
+    signatures_of = F.pandas_udf(sign, "digest binary, n_words long, bands array<long>")
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), signatures_of("text").alias("s")).select(
         "doc_id", "text_hash", "s.*")
 
 
