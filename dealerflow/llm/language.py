@@ -177,8 +177,9 @@ def identify_languages(docs: DataFrame, folds: int = 4, held_fold: int = 2, tole
     chosen = F.broadcast(hashed_sample(taught.select(F.col("doc_id").alias("of_id")), "of_id", sample))
     kind = "lang_pred string, score double, accepted boolean, cost double"
     tried = taught.join(chosen, F.col("doc_id") == F.col("of_id")).select(
-        "lang", F.pandas_udf(_by(Identifier(models)), kind)("text").alias("found")).where("lang = found.lang_pred")
+        "lang", F.pandas_udf(_by(Identifier(models)), kind)("text").alias("found"))
     limits = {row["lang"]: row["limit"] * 1.05 for row in tried.groupBy("lang").agg(
-        F.percentile("found.cost", F.lit(1 - tolerated)).alias("limit")).collect()}
+        F.percentile(F.when(F.col("lang") == F.col("found.lang_pred"), F.col("found.cost")), F.lit(1 - tolerated)).alias("limit")).collect()
+        if row["limit"] is not None}
     return docs.select("doc_id", held_out.alias("held_out"), F.pandas_udf(_by(Identifier(models, limits)), kind)("text").alias("found")).select(
         "doc_id", "held_out", "found.lang_pred", "found.score", "found.accepted")
