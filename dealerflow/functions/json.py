@@ -8,7 +8,7 @@ turned into text), so no schema inference or per-row Python is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON kinds a declared field can have, mapped to the variant type names that
@@ -27,20 +27,36 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_json_text(text: Column | str) -> Column:
-    """JSON text as a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(_col(text))
+    """JSON text as a VARIANT; NULL unless it is one complete value.
+
+    The parser alone stops after the first value and ignores what follows.
+    So the text is parsed as a field between others: trailing text, a second
+    value or a repeated key then breaks the whole, and white space of any
+    kind around the value is accepted as JSON allows.
+    """
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}')))
+    fields = F.size(F.try_variant_get(whole, "$", "map<string,variant>"))
+    return F.when((fields == 2) & (F.try_variant_get(whole, "$.end", "int") == 1),
+                  F.variant_get(whole, "$.value", "variant"))
+
+
+def _opens_object(text: Column | str) -> Column:
+    return F.coalesce(F.ltrim(_col(text), F.lit(" \t\r\n")).startswith("{"), F.lit(False))
 
 
 def is_json_object(text: Column | str) -> Column:
-    """Whether the text is one complete JSON object (and nothing after it).
+    """Whether the text is one complete JSON object (and nothing after it)."""
+    return _opens_object(text) & parse_json_text(text).isNotNull()
 
-    ``json_object_keys`` tokenizes the text without building a value, so the
-    test is cheaper than a parse; the closing-brace check rejects text that
-    continues after the object.
+
+def with_json_objects(df: DataFrame, text: str, name: str) -> DataFrame:
+    """The rows whose ``text`` is one complete JSON object, with it as VARIANT ``name``.
+
+    The value comes out of a one-element array, because the optimizer would
+    otherwise push the test for NULL below and parse every text twice.
     """
-    text = _col(text)
-    return F.coalesce(F.json_object_keys(text).isNotNull() & F.rtrim(text).endswith("}"),
-                      F.lit(False))
+    parsed = F.array_compact(F.array(parse_json_text(text)))
+    return df.where(_opens_object(text)).select("*", F.explode(parsed).alias(name))
 
 
 def json_kind(v: Column, path: str) -> Column:

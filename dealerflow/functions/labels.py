@@ -40,10 +40,12 @@ def bucket_by_width(c: Column | str, width: int) -> tuple[Column, Column]:
     """Start and inclusive end of the fixed-width bucket holding ``c``.
 
     The start is ``floor(c / width) * width`` as a long; the end is
-    ``start + width - 1``.  NULL input gives NULL bounds.
+    ``start + width - 1``.  NULL input gives NULL bounds, and so does a value
+    whose bucket does not fit a long.
     """
-    start = F.floor(_col(c) / F.lit(float(width))) * F.lit(int(width))
-    start = start.cast("bigint")
+    c = _col(c)
+    inside = F.abs(c) < F.lit(2.0 ** 63 - 2.0 ** 40 - 2 * width)
+    start = F.when(inside, F.floor(c / F.lit(float(width))).cast("bigint") * F.lit(int(width)))
     return start, start + F.lit(int(width) - 1)
 
 
@@ -54,8 +56,9 @@ def round_half_up(c: Column | str, scale: int) -> Column:
 
 def decimal_text(c: Column | str, scale: int = 2) -> Column:
     """Shortest decimal text, with at least one fractional digit, of a value
-    already rounded to ``scale`` places: 2000.0, -16.67, 0.5."""
-    fixed = _col(c).cast(f"decimal(38,{scale})").cast("string")
+    already rounded to ``scale`` places: 2000.0, -16.67, 0.5.  NULL for a value
+    of more than 38 digits."""
+    fixed = _col(c).try_cast(f"decimal(38,{scale})").cast("string")
     trimmed = F.regexp_replace(fixed, r"0+$", "")
     return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 

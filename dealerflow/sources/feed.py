@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dealerflow.functions.json import (created_timestamp, is_json_object, parse_json_text,
-                                       record_columns)
+                                       record_columns, with_json_objects)
 
 # Record fields a parsed feed line carries, in output order.
 FEED_FIELDS = ["id", "vin", "created_at", "make", "model", "year", "body_style", "fuel",
@@ -32,7 +32,7 @@ def parse_records(lines: DataFrame, fields: list[str] | None = None,
     """
     fields = fields or FEED_FIELDS
     keep = keep if keep is not None else ["line_id", "arrived_at"]
-    rows = lines.where(is_json_object("value")).withColumn("_v", parse_json_text("value"))
+    rows = with_json_objects(lines, "value", "_v")
     cols = record_columns(F.col("_v"), fields)
     cols = [created_timestamp(c).alias("created_at") if name == "created_at" else c
             for name, c in zip(fields, cols)]
@@ -47,14 +47,9 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 def reject_reason(value: Column) -> Column:
     """Why a line is not a record: empty, valid JSON but not an object, or
     malformed; NULL for a JSON object."""
-    valid = parse_json_text(value).isNotNull()
-    trimmed = F.trim(value)
-    closes = (F.when(trimmed.startswith("["), trimmed.endswith("]"))
-              .when(trimmed.startswith("{"), trimmed.endswith("}"))
-              .otherwise(F.lit(True)))
     return (F.when(is_json_object(value), F.lit(None).cast("string"))
             .when(F.coalesce(value, F.lit("")).rlike(r"^\s*$"), F.lit(REJECT_EMPTY))
-            .when(F.coalesce(valid & closes, F.lit(False)), F.lit(REJECT_NOT_OBJECT))
+            .when(parse_json_text(value).isNotNull(), F.lit(REJECT_NOT_OBJECT))
             .otherwise(F.lit(REJECT_MALFORMED)))
 
 
@@ -69,7 +64,7 @@ def parse_with_quarantine(lines: DataFrame, quarantine: str) -> DataFrame:
     """Write the lines that are not records to the ``quarantine`` table (a new
     committed version) and return the parsed records."""
     from dealerflow.sources.tables import write_version
-    write_version(feed_rejects(lines), quarantine, "parquet")
+    write_version(feed_rejects(lines), quarantine, keep_readable=True)
     return parse_feed(lines)
 
 

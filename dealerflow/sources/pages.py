@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerflow.functions.json import is_json_object, json_kind, parse_json_text, record_columns
+from dealerflow.functions.json import json_kind, parse_json_text, record_columns, with_json_objects
 
 # Record fields kept from a page, in output order.
 PAGE_FIELDS = ["id", "vin", "created_at", "make", "model", "year", "body_style", "fuel",
@@ -23,9 +23,8 @@ def unnest_responses(pages: DataFrame, body: str = "body") -> DataFrame:
     Bodies that are NULL, cut off, error objects or lack a data array give no
     rows; repeated records give one row per occurrence.
     """
-    v = parse_json_text(body)
-    has_data = F.coalesce(json_kind(v, "$.data").startswith("ARRAY"), F.lit(False))
-    ok = pages.where(is_json_object(body)).withColumn("_v", v).where(has_data)
+    has_data = F.coalesce(json_kind(F.col("_v"), "$.data").startswith("ARRAY"), F.lit(False))
+    ok = with_json_objects(pages, body, "_v").where(has_data)
     return _records(ok, "page_id", F.variant_get(F.col("_v"), "$.data", "array<variant>"))
 
 

@@ -67,6 +67,18 @@ def test_rejects_cover_the_rest(spark):
     assert got == {5: "empty", 6: "not_object", 7: "not_object", 8: "malformed", 11: "empty"}
 
 
+def test_every_line_is_one_record_or_one_reject(spark):
+    # Lines made up for the test: joined, trailing and repeated parts, and white space.
+    lines = {'{"id":"a"}{"id":"b"}': "malformed", '{"id":"a"} junk}': "malformed", '{"id":"a"},"y":1': "malformed",
+             '{"id":"a","id":"b"}': "malformed", "[1] x]": "malformed", '{"id":"a"}}': "malformed", '"x"': "not_object",
+             " [1]\t": "not_object", "\r": "empty", '{"id":"a"}\r': None, '\t{"id":"a"}\t ': None, "{}": None}
+    rows = [(i, "f", T0, value) for i, value in enumerate(lines)]
+    df = spark.createDataFrame(rows, FEED_LINE_SCHEMA)
+    rejects = {r.value: r.reason for r in feed.feed_rejects(df).collect()}
+    assert rejects == {value: reason for value, reason in lines.items() if reason}
+    assert {r.line_id for r in feed.parse_feed(df).collect()} == {i for i, v in enumerate(lines) if lines[v] is None}
+
+
 def test_dedupe_keeps_first_arrival(spark):
     got = sorted(r.line_id for r in feed_plan.dedupe_feed(lines_df(spark)).collect())
     assert got == [1, 3, 4, 9, 10, 12]
