@@ -133,10 +133,27 @@ def monthly_fuel_mix_finish(counts: DataFrame, fuels: Sequence[str] | None = Non
     fuels = sorted(fuels)
     shares = share_by(counts.where(F.col("year_month").isNotNull()), ["year_month"],
                       name="share", scale=5)
-    wide = pivot_observed(shares, ["year_month"], "fuel_type", "share", fuels)
-    wide = fill_missing(wide, 0.0, list(fuels))
-    return sort_result(wide.select(*[F.col(f"`{f}`") for f in fuels], "year_month"),
-                       ["year_month"])
+    # Fuels are free text, so columns are numbered until the table is complete.
+    numbers = list(map(str, range(1, len(fuels) + 1)))
+    number = F.array_position(F.array(*map(F.lit, fuels)).cast("array<string>"), F.col("fuel_type"))
+    wide = pivot_observed(shares.withColumn("number", number.cast("string")), ["year_month"],
+                          "number", "share", numbers)
+    wide = sort_result(fill_missing(wide, 0.0, numbers), ["year_month"])
+    return wide.select(*numbers, "year_month").toDF(*distinct_names(fuels, ["year_month"]), "year_month")
+
+
+def distinct_names(names: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """``names`` with `` (2)``, `` (3)`` ... added to those that differ from an
+    earlier or taken one in capitals at most, which files cannot hold side by side."""
+    used, out = {name.lower() for name in taken}, []
+    for name in names:
+        new, n = name, 1
+        while new.lower() in used:
+            n += 1
+            new = f"{name} ({n})"
+        used.add(new.lower())
+        out.append(new)
+    return out
 
 
 def monthly_fuel_mix(silver: DataFrame, since: str = FUEL_MIX_SINCE,
@@ -148,7 +165,8 @@ def monthly_fuel_mix(silver: DataFrame, since: str = FUEL_MIX_SINCE,
     not parse, which still name a fuel but give no month); pass ``fuels`` to
     fix the columns and skip the discovery step, which otherwise materializes
     the small month-by-fuel counts in the shared checkpoint folder.  A fuel
-    absent from a month shows 0.0.
+    absent from a month shows 0.0.  The table is as wide as the data has fuel
+    texts; of names that differ only in capitals the later ones get a number.
     """
     return monthly_fuel_mix_finish(monthly_fuel_mix_partial(silver, since), fuels)
 

@@ -17,13 +17,14 @@ QUANTILE_ACCURACY = 10000
 def duplicate_vins(silver: DataFrame) -> DataFrame:
     """Vehicles listed more than once, with how often and over which dates.
 
-    ``count(DISTINCT listed_date)`` is planned as a two-level aggregate keyed by
-    (vin, listed_date) first, so even a vin with a huge number of rows is
-    spread over many tasks before its final count.
+    Rows are counted by vin and date first, in memory on every task; only these
+    counts, which are few for any vehicle, are sorted for the text minimum and
+    maximum.
     """
-    out = silver.groupBy("vin").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_distinct("listed_date").alias("distinct_listed_dates"),
+    days = silver.groupBy("vin", "listed_date").agg(F.count(F.lit(1)).alias("rows"))
+    out = days.groupBy("vin").agg(
+        F.sum("rows").alias("row_count"),
+        F.count("listed_date").alias("distinct_listed_dates"),
         F.min("listed_date").alias("first_listed"),
         F.max("listed_date").alias("last_listed"),
     )
@@ -86,9 +87,10 @@ def file_overlap(bronze: DataFrame) -> DataFrame:
 
     Rows are compared by a SHA-256 digest of all their values.  Contents found
     in only one file are dropped first.  The remaining contents are grouped by
-    the exact set of files that hold them, so that a redelivered half-file
-    becomes one group instead of thousands of rows; file pairs are formed per
-    such set, and the pairs produced are bounded by the output itself.
+    the exact set of files that hold them, known by its hash, so that a
+    redelivered half-file becomes one group instead of thousands of rows, and the
+    list of files is kept once for each set.  File pairs are formed per such set,
+    and the pairs produced are bounded by the output itself.
     """
     content = [c for c in bronze.columns if c != SOURCE_FILE]
     rows = bronze.select(F.col(SOURCE_FILE).alias("file"), row_digest(content).alias("digest"))
@@ -97,11 +99,12 @@ def file_overlap(bronze: DataFrame) -> DataFrame:
     holders = per_file.groupBy("digest").agg(
         F.array_sort(F.collect_list("file")).alias("files"),
         F.collect_list(F.struct("file", "n")).alias("counts"))
-    holders = holders.where(F.size("files") > 1)
-    per_set = (holders.select("files", F.inline("counts"))
-               .groupBy("files", "file").agg(F.sum("n").alias("shared")))
-    pairs = (per_set.select(F.col("file").alias("file_a"), "shared",
-                            F.explode("files").alias("file_b"))
+    holders = holders.where(F.size("files") > 1).withColumn("set", F.sha2(F.to_json("files"), 256))
+    sets = holders.groupBy("set").agg(F.any_value("files").alias("files"))
+    per_set = (holders.select("set", F.inline("counts"))
+               .groupBy("set", "file").agg(F.sum("n").alias("shared")))
+    pairs = (per_set.join(sets, "set").select(F.col("file").alias("file_a"), "shared",
+                                              F.explode("files").alias("file_b"))
              .where(F.col("file_a") != F.col("file_b"))
              .groupBy("file_a", "file_b").agg(F.sum("shared").alias("shared_rows")))
     return (pairs.join(file_rows.withColumnRenamed("file", "file_a"), "file_a")
@@ -156,8 +159,8 @@ def relist_price_changes(silver: DataFrame) -> DataFrame:
     asking price and the change between them.
 
     Only rows whose listing date reads as a calendar date count.  The first
-    listing is the earliest date (on a tie, the lowest price), the latest the
-    last date (on a tie, the highest price); both come from one grouped
+    listing is the earliest date (on a tie, the lowest price that reads), the
+    latest the last date (on a tie, the highest price); both come from one grouped
     aggregate of ``min``/``max`` over (date, price) structs, pre-aggregated on
     every task.
     """
@@ -165,7 +168,7 @@ def relist_price_changes(silver: DataFrame) -> DataFrame:
     rows = silver.withColumn("_d", calendar_date("listed_date")).where(F.col("_d").isNotNull())
     agg = rows.groupBy("vin").agg(
         F.count_distinct("_d").alias("listing_days"),
-        F.min(F.struct("_d", "price")).alias("_first"),
+        F.min(F.struct("_d", F.col("price").isNull(), "price")).alias("_first"),
         F.max(F.struct("_d", "price")).alias("_last"))
     agg = agg.where(F.col("listing_days") > 1)
     return agg.select(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dealerflow.plans import analyses, dashboards
+from dealerflow.plans import analyses, dashboards, reports
 from tests.rows import silver_rows
 
 ROWS = [
@@ -132,3 +132,26 @@ def test_results_do_not_depend_on_ansi_mode(spark, silver):
         assert rows(analyses.color_impact(silver)) == before
     finally:
         spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
+def test_fuel_mix_takes_any_fuel_text(spark, scratch):
+    fuels = ["Gasoline", "gasoline", "E8.5", "a`b", "year_month", "x,(y)"]
+    rows = silver_rows(spark, [{"fuel_type": fuel, "listed_date": "2020-06-01"} for fuel in fuels])
+    df = analyses.monthly_fuel_mix(rows)
+    assert df.columns == ["E8.5", "Gasoline", "a`b", "gasoline (2)", "x,(y)", "year_month (2)", "year_month"]
+    assert [round(v, 3) for v in df.first()[:6]] == [16.667] * 6
+    df.write.json(f"{scratch}/mix")
+
+
+def test_extreme_prices_have_no_bucket_and_no_label(spark):
+    rows = silver_rows(spark, [{"price": p, "year": 2020, "make_name": "M", "model_name": "X", "exterior_color": c,
+                                "days_on_market": 5} for p, c in ((1e20, "Red"), (1e40, "Blue"), (500.0, "Red"))])
+    assert None in {row[1] for row in analyses.price_histogram(rows).collect()}
+    assert analyses.color_impact(rows).count() == 2
+
+
+def test_relisting_prefers_a_price_that_reads(spark):
+    days = [("2020-01-01", None), ("2020-01-01", 900.0), ("2020-02-01", 800.0)]
+    rows = silver_rows(spark, [{"vin": "V", "listed_date": d, "price": p} for d, p in days])
+    row = reports.relist_price_changes(rows).first()
+    assert (row.first_price, row.price_change) == (900.0, -100.0)
