@@ -40,12 +40,15 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--tables", required=True)
     refresh.add_argument("--out", required=True)
     refresh.add_argument("--format", default="json")
+    for command in (run, refresh):
+        command.add_argument("--shared", help="folder that all machines reach, for intermediate tables "
+                                              "(default: the setting spark.checkpoint.dir)")
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(job_names()))
         return
-    spark = build_session()
+    spark = build_session(conf={"spark.checkpoint.dir": args.shared} if args.shared else None)
     if args.command == "run":
         result = getattr(jobs, args.job)(spark, args.tables)
         if args.out:

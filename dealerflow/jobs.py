@@ -16,8 +16,8 @@ from dealerflow.plans import analyses, cleaning, dashboards, reports
 from dealerflow.plans import feed as feed_plan
 from dealerflow.sources import feed as feed_source
 from dealerflow.sources import pages as page_source
-from dealerflow.sources.tables import read_latest, read_silver, write_silver, write_version
-from dealerflow.session import new_work_dir
+from dealerflow.sources.tables import write_version
+from dealerflow.session import result_dir
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -35,20 +35,21 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_listings(bronze(spark, tables_dir))
 
 
+def _kept(spark: SparkSession, result: DataFrame, job: str, tables_dir: str) -> DataFrame:
+    """``result`` as the newest version of the job's table, read back from that version."""
+    return spark.read.parquet(write_version(result, result_dir(spark, job, tables_dir), keep_readable=True))
+
+
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed silver listings from the raw listing text, written as the silver
-    Parquet table in the shared folder and read back from it."""
-    table = new_work_dir(spark, "silver")
-    write_silver(silver(spark, tables_dir), table)
-    return read_silver(spark, table)
+    """Typed silver listings from the raw listing text, written as the newest
+    version of the silver table in the shared folder and read back from it."""
+    return _kept(spark, silver(spark, tables_dir), "silver", tables_dir)
 
 
 def listing_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw listings that cleaning drops, with the first missing required value,
     written to a reject table in the shared folder and read back from it."""
-    table = new_work_dir(spark, "listing-rejects")
-    write_version(cleaning.listing_rejects(bronze(spark, tables_dir)), table)
-    return read_latest(spark, table)
+    return _kept(spark, cleaning.listing_rejects(bronze(spark, tables_dir)), "listing-rejects", tables_dir)
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,15 +181,13 @@ def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed records of the feed lines that are JSON objects; the other lines
     go to a quarantine table in the shared folder."""
     return feed_source.parse_with_quarantine(feed_lines(spark, tables_dir),
-                                             new_work_dir(spark, "feed-quarantine"))
+                                             result_dir(spark, "feed-quarantine", tables_dir))
 
 
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that are not JSON objects, with the reason, written to a
     quarantine table in the shared folder and read back from it."""
-    table = new_work_dir(spark, "feed-quarantine")
-    write_version(feed_source.feed_rejects(feed_lines(spark, tables_dir)), table)
-    return read_latest(spark, table)
+    return _kept(spark, feed_source.feed_rejects(feed_lines(spark, tables_dir)), "feed-quarantine", tables_dir)
 
 
 def dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

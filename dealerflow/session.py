@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +56,11 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/dealerflow/{purpose}-{uuid.uuid4().hex}"
 
 
+def result_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """The folder below the shared folder where ``job`` keeps its result for one set of tables."""
+    return f"{shared_dir(spark)}/dealerflow/results/{job}-{sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and return a
     DataFrame reading it back, so later actions reuse it instead of

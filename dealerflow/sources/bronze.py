@@ -1,17 +1,19 @@
 """Bronze listing files: read by header, stage, land and convert.
 
 Bronze is headered CSV with doubled-quote escaping, every value read as text.
-Files are read splittably (one task per file block) unless values span lines.
 """
 
 from __future__ import annotations
 
+import csv
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerflow.schema import BRONZE_COLUMNS, SOURCE_FILE
+from dealerflow.sources.tables import move_into_place
 
 # CSV dialect of landed listing files: header row, comma separator, values
 # quoted with '"' and quotes inside values doubled, UTF-8.  White space around
@@ -25,28 +27,48 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encod
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
-def read_bronze(spark: SparkSession, path: str, multi_line: bool = False,
+def _by_header(spark: SparkSession, path: str | list[str], glob: str | None) -> dict[str, list[str]]:
+    """The files below ``path``, grouped by their header lines.
+
+    First lines are picked where the files are read; what reaches the driver is
+    the list of files, which it keeps for any read.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    lines = (reader.option("pathGlobFilter", glob) if glob else reader).text(path).select(
+        F.monotonically_increasing_id().alias("row"), "value", F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("start"))
+    groups: dict[str, list[str]] = {}
+    for file, header in lines.where("start = 0").groupBy("file").agg(F.min_by("value", "row")).collect():
+        groups.setdefault(header.lstrip("\ufeff"), []).append(file)
+    return groups
+
+
+def read_bronze(spark: SparkSession, path: str | list[str], multi_line: bool = True,
                 glob: str | None = None) -> DataFrame:
-    """Read a folder of headered CSV listing files as text columns.
-
-    Columns bind by header name: every file's header is checked against the
-    column names (a file with other names or order fails the read instead of
-    silently shifting values).  No types are inferred.  Files without a
-    ``source_file`` column get the name of the file each row came from.
-    Extra columns are kept after the bronze ones; missing bronze columns are
-    NULL.
+    """Read headered CSV listing files as text columns.
+
+    Columns bind by header name, file by file, so files may order their columns
+    differently, lack some or have more.  No types are inferred.  Files without a
+    ``source_file`` column get the name of the file each row came from.  Columns
+    that are not bronze ones are left out; missing bronze columns are NULL.
+
+    Values may hold line breaks, which makes each file one task's work.  Switch
+    ``multi_line`` off for large files known to have none, to split them.
     """
-    reader = (spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false")
-              .option("enforceSchema", "false").option("multiLine", str(multi_line).lower())
-              .option("recursiveFileLookup", "true"))
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    df = reader.csv(path)
-    cols = [F.col(f"`{c}`") if c in df.columns else F.lit(None).cast("string").alias(c)
-            for c in BRONZE_COLUMNS]
-    extra = [F.col(f"`{c}`") for c in df.columns if c not in BRONZE_COLUMNS and c != SOURCE_FILE]
-    source = F.col(SOURCE_FILE) if SOURCE_FILE in df.columns else F.col("_metadata.file_name")
-    return df.select(*cols, source.alias(SOURCE_FILE), *extra)
+    names = [*BRONZE_COLUMNS, SOURCE_FILE]
+    tables = []
+    for header, files in sorted(_by_header(spark, path, glob).items()):
+        found = next(csv.reader([header]), [])
+        # Positions name the columns, because a header may repeat a name.
+        schema = ", ".join(f"c{i} string" for i in range(len(found)))
+        if not found:
+            continue
+        df = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+              .schema(schema).csv(files))
+        own = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(found)))}
+        own.setdefault(SOURCE_FILE, F.col("_metadata.file_name"))
+        tables.append(df.select(*[own.get(name, F.lit(None).cast("string")).alias(name) for name in names]))
+    return reduce(DataFrame.union, tables) if tables else spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
@@ -58,17 +80,17 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.csv(path)
 
 
-def stage_dataset(listings: DataFrame, path: str, drop: tuple[str, ...] = ("description",),
-                  mode: str = "errorifexists") -> None:
+def stage_dataset(listings: DataFrame, path: str, drop: tuple[str, ...] = ("description",)) -> None:
     """Stage listings without free-text columns as headered CSV.
 
-    Spark's commit protocol keeps task output under ``_temporary`` until the
-    job commits and writes ``_SUCCESS`` last, so readers see nothing of a
-    write that has not finished, and a failed write leaves no data files.
-    An existing ``path`` is an error unless the caller passes
-    ``mode="overwrite"``.
+    The files are written to a hidden folder beside ``path``, which gets its
+    name in one step when all are complete, so readers see nothing of a write
+    that is running or has failed.  An existing ``path`` is an error.
     """
-    write_csv(listings.drop(*drop), path, mode=mode)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    written = f"{parent}/.{name}-{uuid.uuid4().hex}"
+    write_csv(listings.drop(*drop), written)
+    move_into_place(listings.sparkSession, written, path)
 
 
 def land_bronze(spark: SparkSession, rows: DataFrame, folder: str,
@@ -81,7 +103,7 @@ def land_bronze(spark: SparkSession, rows: DataFrame, folder: str,
     """
     target = f"{folder.rstrip('/')}/landing-{uuid.uuid4().hex}"
     write_csv(rows, target, max_rows=max_rows)
-    written = spark.read.options(**CSV_READ_OPTIONS).csv(target)
+    written = spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true").csv(target)
     return (written.groupBy(F.col("_metadata.file_name").alias("file_name"))
             .agg(F.count(F.lit(1)).alias("row_count")))
 

@@ -4,9 +4,10 @@ Each write goes to a new folder ``<table>/version=<id>``; Spark's output
 committer writes ``_SUCCESS`` into it only once every task has committed.
 Readers open the newest committed version, so they see either the old table
 or the whole new one, never a mix, and a failed write is simply never read.
-Rewriting the same input gives a new version with identical rows.  Nothing
-is overwritten or deleted; older versions are left for the operator's
-retention policy.
+Once a version has committed, the ones before it are renamed to
+``_superseded-<id>``.  Spark skips such names, so a plain read of the table
+folder finds the last result alone.  Nothing is overwritten or deleted; an
+operator removes superseded versions when no reader needs them any more.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ VERSION_KEY = "version"
 FILE_FORMATS = {"parquet", "json", "csv", "orc", "avro", "text"}
 
 
-def new_version() -> str:
-    """A version id that sorts after every earlier one (time first)."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version(batch_id: int | None = None) -> str:
+    """A version id that sorts after every earlier one: the time comes first.
+
+    The micro-batch that wrote a version is part of its name but not of its
+    rank, so batch jobs, streams and restarted streams can share a table.
+    """
+    batch = "" if batch_id is None else f"-batch{batch_id}"
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{batch}"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -32,6 +38,17 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = _hadoop_path(spark, path)
+    return fs.exists(found)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create ``path`` unless it exists, so that a stream can start to watch it."""
+    fs, folder = _hadoop_path(spark, path)
+    fs.mkdirs(folder)
+
+
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
     """Version ids of ``table`` whose write has committed, oldest first."""
     fs, root = _hadoop_path(spark, table)
@@ -43,28 +60,69 @@ def committed_versions(spark: SparkSession, table: str) -> list[str]:
     return sorted(n.split("=", 1)[1] for n in names)
 
 
-def batch_version(batch_id: int) -> str:
-    """Version id for the output of streaming micro-batch ``batch_id``.
-
-    A replayed micro-batch (after a failure) gets a new attempt token instead
-    of overwriting the earlier attempt's folder; both hold the same rows, and
-    readers take the newest.
-    """
-    return f"{batch_id:020d}-{uuid.uuid4().hex[:8]}"
+def _set_aside(spark: SparkSession, table: str, newest: str) -> None:
+    """Hide the versions of ``table`` before ``newest``; another writer may do so too."""
+    fs, root = _hadoop_path(spark, table)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for version in committed_versions(spark, table):
+        if version < newest:
+            fs.rename(path(root, f"{VERSION_KEY}={version}"), path(root, f"_superseded-{version}"))
 
 
-def write_version(df: DataFrame, table: str, fmt: str = "parquet", version: str | None = None,
-                  options: dict[str, str] | None = None) -> str:
-    """Write ``df`` as a new committed version of ``table``; returns its folder.
+def write_version(df: DataFrame, table: str, fmt: str = "parquet", batch_id: int | None = None,
+                  options: dict[str, str] | None = None, keep_readable: bool = False) -> str:
+    """Write ``df`` as the new committed version of ``table``; returns its folder.
 
-    The version folder must not exist yet: nothing already stored is
-    overwritten or removed.
+    With ``keep_readable`` earlier versions stay in place, for readers that still
+    hold them.
     """
-    target = f"{table.rstrip('/')}/{VERSION_KEY}={version or new_version()}"
+    version = new_version(batch_id)
+    target = f"{table.rstrip('/')}/{VERSION_KEY}={version}"
     df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
+    if not keep_readable:
+        _set_aside(df.sparkSession, table, version)
     return target
 
 
+def _newest_buckets(spark: SparkSession, table: str) -> dict[int, tuple[str, str]]:
+    """For each bucket the newest committed version that holds it, and its folder."""
+    fs, _ = _hadoop_path(spark, table)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    newest = {}
+    for version in committed_versions(spark, table):
+        for found in fs.globStatus(path(f"{table.rstrip('/')}/{VERSION_KEY}={version}/bucket=*")) or []:
+            newest[int(found.getPath().getName().split("=")[1])] = (version, found.getPath().toString())
+    return newest
+
+
+def write_buckets(df: DataFrame, table: str, batch_id: int | None = None) -> None:
+    """Replace the buckets of ``table`` that ``df`` has rows for, by its column ``bucket``.
+
+    Other buckets stay as they are, in the versions that wrote them.
+    """
+    spark, root = df.sparkSession, table.rstrip("/")
+    df.write.partitionBy("bucket").parquet(f"{root}/{VERSION_KEY}={new_version(batch_id)}")
+    used = {version for version, _ in _newest_buckets(spark, table).values()}
+    fs, _ = _hadoop_path(spark, table)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for version in set(committed_versions(spark, table)[:-1]) - used:
+        fs.rename(path(f"{root}/{VERSION_KEY}={version}"), path(f"{root}/_superseded-{version}"))
+
+
+def read_buckets(spark: SparkSession, table: str, schema: T.StructType, buckets: list[int] | None = None) -> DataFrame:
+    """The newest rows of some or all buckets, without the column ``bucket``."""
+    found = [folder for bucket, (_, folder) in sorted(_newest_buckets(spark, table).items())
+             if buckets is None or bucket in buckets]
+    return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
+
+
+def move_into_place(spark: SparkSession, written: str, target: str) -> None:
+    """Give a finished folder its real name in one step; an existing ``target`` is an error."""
+    fs, path = _hadoop_path(spark, target)
+    if fs.exists(path) or not fs.rename(_hadoop_path(spark, written)[1], path):
+        raise FileExistsError(target)
+
+
 def read_latest(spark: SparkSession, table: str, fmt: str = "parquet",
                 schema: T.StructType | None = None,
                 options: dict[str, str] | None = None) -> DataFrame:

@@ -5,8 +5,9 @@ gold tables over that state, and a relay between topics.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -14,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from dealerflow.functions.json import RECORD_FIELDS
 from dealerflow.plans.feed import CURRENT_COLUMNS, latest_state, line_digest, records_to_silver
 from dealerflow.schema import FEED_LINE_SCHEMA, SILVER_COLUMNS
+from dealerflow.session import materialize
+from dealerflow.sources import tables
 from dealerflow.sources.feed import parse_records
-from dealerflow.sources.tables import batch_version, write_version
 from dealerflow.streaming.common import configure
 
 # Record fields the silver mapping needs.
@@ -27,24 +29,54 @@ SILVER_SOURCE_FIELDS = ["vin", "created_text", "make", "model", "year", "body_st
 STATE_FIELDS = ["id", "created_at"] + [f for f in SILVER_SOURCE_FIELDS if f != "id"]
 
 
+# Lines as land_feed_files lands them.
+LANDED_SCHEMA = T.StructType([*FEED_LINE_SCHEMA.fields[:2], T.StructField("line_no", T.LongType()), *FEED_LINE_SCHEMA.fields[2:]])
+
+
 def feed_line_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Feed lines (line_id, file_name, arrived_at, value) landing in ``folder``."""
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA).format(fmt)
+    reader = spark.readStream.schema(FEED_LINE_SCHEMA).format(fmt).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder)
 
 
-def feed_file_stream(spark: SparkSession, folder: str, glob: str = "*.jsonl") -> DataFrame:
-    """Raw feed files (JSON lines) as they land in ``folder``: one row per
-    line with its text, the file name, and the file's modification time as
-    the arrival time.  Pass it to ``listings.ingest_stream`` to land the lines
-    in a table, each file exactly once."""
-    lines = spark.readStream.option("pathGlobFilter", glob).text(folder)
-    return lines.select(F.col("_metadata.file_name").alias("file_name"),
-                        F.col("_metadata.file_modification_time").alias("arrived_at"),
-                        F.col("value"))
+def land_feed_files(spark: SparkSession, folder: str, target: str, glob: str = "*.jsonl") -> int:
+    """Land the new lines of growing JSON-lines files; returns their number.
+
+    Run it again whenever files may have grown: it lands what has been added
+    since, each line once, and a line counts once its line feed is there.  Lines get
+    line_id (unique, rising within a file and kept for good), file_name, line_no (from
+    1), arrived_at (when landed) and value.  A run's lines appear in one step, so a run
+    that fails leaves nothing, but only one may run at a time.  ``feed_line_stream``
+    reads them for all other feed jobs.
+    """
+    root = target.rstrip("/")
+    tables.make_folder(spark, root)
+    landed = spark.read.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true").parquet(root)
+    done = landed.groupBy(F.col("file_name").alias("of")).agg(F.max("line_no").alias("done"))
+    last = landed.agg(F.max("line_id")).first()[0] or 0
+
+    text = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_size").alias("size"),
+        F.monotonically_increasing_id().alias("row"), "value")
+    in_file = Window.partitionBy("file_name").orderBy("row")
+    numbered = text.withColumn("line_no", F.row_number().over(in_file).cast("long")).withColumn(
+        "end", F.sum(F.octet_length("value") + 1).over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
+    new = numbered.where("end <= size").join(done, F.col("file_name") == F.col("of"), "left").where(
+        F.col("line_no") > F.coalesce("done", F.lit(0))).select("file_name", "line_no", "value")
+    new = materialize(new)
+    # Files follow each other in the numbering; there is one row for each.
+    counts = new.groupBy(F.col("file_name").alias("of")).agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
+    before = F.coalesce(F.sum("lines").over(Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = counts.withColumn("start", before + last + 1 - F.col("first"))
+    written = f"{root}/.landing-{uuid4().hex}"
+    new.join(starts, F.col("file_name") == F.col("of")).select(
+        (F.col("start") + F.col("line_no")).alias("line_id"), "file_name", "line_no",
+        F.current_timestamp().alias("arrived_at"), "value").write.parquet(written)
+    tables.move_into_place(spark, written, f"{root}/lines-{last + 1:020d}-{uuid4().hex}")
+    return new.count()
 
 
 def clean_records(lines: DataFrame) -> DataFrame:
@@ -63,69 +95,50 @@ def clean_stream(lines: DataFrame, target: str, checkpoint: str,
 _KIND_TYPES = {"string": T.StringType(), "int": T.IntegerType(), "bigint": T.LongType(),
                "double": T.DoubleType(), "boolean": T.BooleanType()}
 
-# Schema of the first-arrival line log written by the first stage.
-LINE_LOG_SCHEMA = T.StructType(
-    [T.StructField("digest", T.StringType()), T.StructField("line_id", T.LongType()),
-     T.StructField("arrived_at", T.TimestampType())]
+# A distinct line text with its first arrival, as kept for each listing.
+LINE_SCHEMA = T.StructType(
+    [T.StructField("digest", T.StringType()), T.StructField("arrived_at", T.TimestampType()),
+     T.StructField("line_id", T.LongType())]
     + [T.StructField(name, T.TimestampType() if name == "created_at"
                      else _KIND_TYPES[RECORD_FIELDS[name][1]]) for name in STATE_FIELDS])
+_CARRIED = [c for c in STATE_FIELDS if c != "id"] + ["line_id", "arrived_at"]
+_STATE_SCHEMA = T.StructType([LINE_SCHEMA["id"], *[LINE_SCHEMA[c] for c in _CARRIED],
+                              T.StructField("line_count", T.LongType())])
 
 
-def first_arrivals(lines: DataFrame) -> DataFrame:
-    """Per distinct line text (SHA-256 digest), its earliest arrival.
+def upsert_lines(lines: DataFrame, work_folder: str, buckets: int, batch_id: int | None = None) -> bool:
+    """Merge feed lines into the listings' stored lines and latest states.
 
-    A streaming aggregate of ``min(struct(arrived_at, line_id, fields))``: the
-    minimum is mergeable, so copies of a line arriving in the same or in later
-    micro-batches always resolve to the first arrival, the smallest line id
-    breaking ties.
+    Both are kept in buckets of listing ids, and only the buckets that ``lines``
+    has listings of are read and rewritten.  Of each distinct line text the first
+    arrival is kept, so the result is the same in whatever order lines come, and
+    merging lines again changes nothing.  Returns whether there was any listing.
     """
-    parsed = parse_records(lines.withColumn("digest", line_digest(F.col("value"))),
-                           STATE_FIELDS, keep=["line_id", "arrived_at", "digest"])
-    first = F.min(F.struct("arrived_at", "line_id", *STATE_FIELDS)).alias("_first")
-    agg = parsed.groupBy("digest").agg(first)
-    return agg.select("digest", *[F.col(f"_first.{c}").alias(c)
-                                  for c in ["line_id", "arrived_at", *STATE_FIELDS]])
-
-
-def log_first_arrivals(lines: DataFrame, log_folder: str, checkpoint: str,
-                       once: bool = True) -> StreamingQuery:
-    """Stage one: append each micro-batch's new or touched line texts, with
-    their first arrival, to a Parquet line log.
-
-    A digest is logged again when a later copy arrives, with the same first
-    arrival; a replayed micro-batch appends the same rows again.  Both are
-    harmless because stage two keeps one row per digest and all rows of a
-    digest are identical.
-    """
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(log_folder)
-
-    writer = first_arrivals(lines).writeStream.outputMode("update").foreachBatch(append)
-    return configure(writer, checkpoint, once).start()
+    spark = lines.sparkSession
+    parsed = parse_records(lines.withColumn("digest", line_digest(F.col("value"))), STATE_FIELDS,
+                           keep=["digest", "arrived_at", "line_id"]).where(F.col("id").isNotNull())
+    parsed = materialize(parsed)
+    bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket")
+    touched = [row[0] for row in parsed.select(bucket).distinct().collect()]
+    if not touched:
+        return False
+    known = tables.read_buckets(spark, f"{work_folder}/lines", LINE_SCHEMA, touched)
+    first = F.min(F.struct("arrived_at", "line_id", *STATE_FIELDS)).alias("first")
+    merged = known.unionByName(parsed).groupBy("digest").agg(first).select("digest", "first.*")
+    tables.write_buckets(merged.select("*", bucket), f"{work_folder}/lines", batch_id)
+    merged = tables.read_buckets(spark, f"{work_folder}/lines", LINE_SCHEMA, touched)
+    tables.write_buckets(latest_state(merged, _CARRIED).select("*", bucket), f"{work_folder}/state", batch_id)
+    return True
 
 
-def line_log_stream(spark: SparkSession, log_folder: str) -> DataFrame:
-    """The line log written by stage one, as a stream."""
-    return spark.readStream.schema(LINE_LOG_SCHEMA).parquet(log_folder)
+def read_state(spark: SparkSession, work_folder: str) -> DataFrame:
+    """Each listing's latest state, with all fields that silver needs."""
+    return tables.read_buckets(spark, f"{work_folder.rstrip('/')}/state", _STATE_SCHEMA)
 
 
-def state_stream(line_log: DataFrame) -> DataFrame:
-    """Stage two: latest state per listing id from the line log.
-
-    Repeated log rows are dropped by digest (kept in the state store); then
-    each id keeps the maximum of (has creation time, creation time, arrival,
-    line id) with the fields of that line, and the number of distinct lines.
-    Both aggregates are mergeable, so a late line never replaces a newer state,
-    and Spark pre-aggregates each micro-batch per task before the shuffle.
-    """
-    deduped = line_log.dropDuplicates(["digest"])
-    carried = [c for c in STATE_FIELDS if c != "id"] + ["line_id", "arrived_at"]
-    return latest_state(deduped, carried)
-
-
-def current_view(state: DataFrame) -> DataFrame:
-    """The current-listings table from the state aggregate."""
-    return state.select(*CURRENT_COLUMNS, "line_count")
+def read_current(spark: SparkSession, work_folder: str) -> DataFrame:
+    """The current-listings table: each listing's latest state as last merged."""
+    return read_state(spark, work_folder).select(*CURRENT_COLUMNS, "line_count")
 
 
 def state_to_silver(state: DataFrame) -> DataFrame:
@@ -133,53 +146,27 @@ def state_to_silver(state: DataFrame) -> DataFrame:
     return records_to_silver(state).select(*SILVER_COLUMNS)
 
 
-def maintain_current(spark: SparkSession, lines: DataFrame, work_folder: str,
-                     current_target: str,
-                     gold: Mapping[str, tuple[Callable[[DataFrame], DataFrame], str]] | None = None,
-                     once: bool = True) -> list[StreamingQuery]:
-    """Upsert each listing's latest state and republish gold tables over it.
-
-    Runs stage one (first arrivals into ``<work_folder>/line_log``) and stage
-    two (state per id).  ``gold`` maps a name to (analysis over silver rows,
-    target).  After every stage-two micro-batch the whole state (complete
-    mode) is written as version ``<batch id>`` of the current table, and each
-    analysis is recomputed from that state, so a listing's old state stops
-    counting as soon as it changes.  Checkpoints and the state versions
-    (``<work_folder>/state``) live below ``work_folder``.
-    With ``once`` the two stages run one after the other over what has
-    arrived and stop; otherwise both keep running.
+def maintain_current(lines: DataFrame, work_folder: str,
+                     gold: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
+                     buckets: int = 64, once: bool = True) -> StreamingQuery:
+    """Upsert each listing's latest state as lines arrive, and republish gold tables over it.
+
+    ``read_current`` reads the table.  ``gold`` maps a table's folder to an analysis
+    over silver rows; it is computed from the latest states after each micro-batch,
+    so a listing's old state stops counting as soon as it changes.  State and
+    checkpoint live below ``work_folder``; choose ``buckets`` for the number of
+    listings before the first run and keep it.  A replayed micro-batch changes nothing.
     """
-    gold = dict(gold or {})
     root = work_folder.rstrip("/")
-    log_folder = f"{root}/line_log"
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        version = batch_version(batch_id)
-        # The state is written once and read back, so the current view and
-        # every gold table read a materialized copy instead of recomputing the
-        # micro-batch plan.
-        state = batch.sparkSession.read.parquet(
-            write_version(batch, f"{root}/state", "parquet", version=version))
-        write_version(current_view(state), current_target, "parquet", version=version)
-        silver = state_to_silver(state)
-        for analysis, target in gold.values():
-            write_version(analysis(silver), target, "parquet", version=version)
-
-    first = log_first_arrivals(lines, log_folder, f"{root}/checkpoint-lines", once)
-    if once:
-        first.awaitTermination()
-    _ensure_folder(spark, log_folder)
-    writer = (state_stream(line_log_stream(spark, log_folder)).writeStream
-              .outputMode("complete").foreachBatch(publish))
-    return [first, configure(writer, f"{root}/checkpoint-state", once).start()]
-
-
-def _ensure_folder(spark: SparkSession, folder: str) -> None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        fs.mkdirs(path)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        changed = upsert_lines(batch, root, buckets, batch_id)
+        spark = batch.sparkSession
+        for target, analysis in (gold or {}).items():
+            if changed or not tables.committed_versions(spark, target):
+                tables.write_version(analysis(state_to_silver(read_state(spark, root))), target, batch_id=batch_id)
+
+    return configure(lines.writeStream.foreachBatch(merge), f"{root}/checkpoint", once).start()
 
 
 def relay_topic(raw: DataFrame, sink_format: str, sink_options: Mapping[str, str],

@@ -9,6 +9,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 
@@ -21,19 +22,19 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = (SparkSession.builder.master("local[*]")
+    builder = (SparkSession.builder.master("local[*]")
                .appName("dealerflow-tests")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.ui.enabled", "false")
-               .config("spark.ui.showConsoleProgress", "false")
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
+               .config("spark.ui.showConsoleProgress", "false"))
     # Tests run on one machine: give them their own shared folder if the
     # environment names none.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dealerflow-ckpt-"))
+    if not SparkConf().get("spark.checkpoint.dir"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="dealerflow-ckpt-"))
+    session = builder.getOrCreate()
+    session.sparkContext.setLogLevel("ERROR")
     yield session
 
 

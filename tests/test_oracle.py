@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from dealerflow.plans.feed import CURRENT_COLUMNS
 from dealerflow import jobs
 from dealerflow.plans import analyses, cleaning, dashboards, reports
 from dealerflow.sources import feed, pages
@@ -77,7 +78,7 @@ def _batch_state(lines):
 def test_feed_state_and_its_gold_match_reference_sql(spark, tables):
     from dealerflow.streaming import feed as fs
     state = _batch_state(jobs.feed_lines(spark, tables))
-    assert_same_rows(fs.current_view(state), duck(tables, fs.CURRENT_LISTINGS_SQL))
+    assert_same_rows(state.select(*CURRENT_COLUMNS, "line_count"), duck(tables, fs.CURRENT_LISTINGS_SQL))
     silver = fs.state_to_silver(state)
     assert_same_rows(analyses.price_histogram(silver), duck(tables, fs.FEED_PRICE_HISTOGRAM_SQL))
     assert_same_rows(analyses.model_year_profile(silver), duck(tables, fs.FEED_MODEL_YEAR_PROFILE_SQL))

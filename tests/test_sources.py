@@ -33,11 +33,11 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
     assert as_set(back, cols) == as_set(df, cols)
 
 
-def test_multi_line_values_need_multi_line_reads(spark, scratch):
-    df = bronze_rows(spark, [{"description": "first line\nsecond, line"}])
+def test_line_breaks_inside_values_survive(spark, scratch):
+    df = bronze_rows(spark, [{"description": "first line\nsecond, line\r\n\nthird"}, {}])
     bronze.write_csv(df, f"{scratch}/b")
-    back = bronze.read_bronze(spark, f"{scratch}/b", multi_line=True)
-    assert back.collect()[0].description == "first line\nsecond, line"
+    assert as_set(bronze.read_bronze(spark, f"{scratch}/b"), ["description"]) == as_set(df, ["description"])
+    assert sum(r.row_count for r in bronze.land_bronze(spark, df, f"{scratch}/landed").collect()) == 2
 
 
 def test_source_file_comes_from_the_file_name(spark, scratch):
@@ -49,14 +49,18 @@ def test_source_file_comes_from_the_file_name(spark, scratch):
         "V1", "Reno", "100.0", "listings_x.csv", None)
 
 
-def test_header_in_another_order_fails_instead_of_shifting(spark, scratch):
+def test_each_file_binds_by_its_own_header(spark, scratch):
     os.makedirs(f"{scratch}/in")
-    with open(f"{scratch}/in/a.csv", "w") as fh:
-        fh.write("vin,city\nV1,Reno\n")
-    with open(f"{scratch}/in/b.csv", "w") as fh:
-        fh.write("city,vin\nBoise,V2\n")
-    with pytest.raises(Exception):
-        bronze.read_bronze(spark, f"{scratch}/in").collect()
+    wide = [f"extra_{i}" for i in range(64)]
+    files = {"a.csv": "vin,city\nV1,Reno\n", "b.csv": 'city,"vin"\nBoise,V2\n', "c.csv": "vin\nV3\n",
+             "d.csv": ",".join(["city", *wide, "vin"]) + "\n" + ",".join(["Ogden", *wide, "V4"]) + "\n", "e.csv": ""}
+    for name, text in files.items():
+        with open(f"{scratch}/in/{name}", "w") as fh:
+            fh.write(text)
+    back = bronze.read_bronze(spark, f"{scratch}/in")
+    assert back.columns == BRONZE_COLUMNS + [SOURCE_FILE]
+    assert sorted(map(tuple, back.select("vin", "city", SOURCE_FILE).collect())) == [
+        ("V1", "Reno", "a.csv"), ("V2", "Boise", "b.csv"), ("V3", None, "c.csv"), ("V4", "Ogden", "d.csv")]
 
 
 def test_stage_dataset_drops_description(spark, scratch):
@@ -133,6 +137,7 @@ def test_read_pages_skips_bad_files(spark, scratch):
         "12.json.staging": "",
         "13.json.staging": '[{"id": "c"',
         "14.json.staging": '{"error": "Too Many Requests"}',
+        "16.json.staging": '[{"id":"d"}] trailing',
         "15.txt": '[{"id": "ignored"}]',
     }
     for name, text in files.items():
@@ -142,10 +147,19 @@ def test_read_pages_skips_bad_files(spark, scratch):
     assert got == [(11, "a", 5.0), (11, "b", None)]
 
 
-def test_existing_targets_are_refused_unless_replacing(spark, scratch):
+def test_staging_is_all_or_nothing(spark, scratch):
     df = awkward_bronze(spark)
     bronze.stage_dataset(df, f"{scratch}/staged")
-    with pytest.raises(Exception):
+    with pytest.raises(FileExistsError):
         bronze.stage_dataset(df, f"{scratch}/staged")
-    bronze.stage_dataset(df.limit(1), f"{scratch}/staged", mode="overwrite")
-    assert bronze.read_bronze(spark, f"{scratch}/staged").count() == 1
+    with pytest.raises(Exception):
+        bronze.stage_dataset(df.selectExpr("*", "raise_error('made to fail') AS broken"), f"{scratch}/other")
+    assert not os.path.exists(f"{scratch}/other")
+
+
+def test_plain_read_finds_only_the_last_table_whoever_wrote_it(spark, scratch):
+    tables.write_version(spark.range(5), f"{scratch}/gold")
+    tables.write_version(spark.range(9), f"{scratch}/gold", batch_id=0)
+    assert tables.read_latest(spark, f"{scratch}/gold").count() == 9
+    tables.write_version(spark.range(2), f"{scratch}/gold")
+    assert spark.read.parquet(f"{scratch}/gold").count() == 2

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dealerflow.plans import analyses
+from dealerflow.plans import feed as feed_plan
 from dealerflow.plans.cleaning import clean_listings
 from dealerflow.plans.incremental import SPECS
 from dealerflow.schema import BRONZE_COLUMNS, FEED_LINE_SCHEMA
@@ -43,13 +45,9 @@ def test_ingest_and_gold_survive_restarts(spark, scratch):
         df = batch_rows(spark, 10 * b)
         land(spark, df, landing, f"listings_{b}.csv")
         all_rows = df if all_rows is None else all_rows.unionByName(df)
-        stream = listings.listing_file_stream(spark, landing)
-        q = listings.ingest_stream(stream, f"{scratch}/bronze", f"{scratch}/ck-ingest")
-        q.awaitTermination()
-        q = listings.maintain_gold_from_files(spark, landing, SPECS["damage_by_size"],
-                                              f"{scratch}/gold", f"{scratch}/ck-gold")
-        q.awaitTermination()
-    landed = spark.read.parquet(f"{scratch}/bronze")
+        listings.land_files(spark, landing, f"{scratch}/bronze", f"{scratch}/ck-ingest").awaitTermination()
+        listings.maintain_gold_from_files(spark, landing, {f"{scratch}/gold": SPECS["damage_by_size"]}, scratch)
+    landed = listings.read_landed(spark, f"{scratch}/bronze")
     assert landed.count() == 12
     assert sorted(r.source_file for r in landed.select("source_file").distinct().collect()) == [
         "listings_0.csv", "listings_1.csv", "listings_2.csv"]
@@ -58,22 +56,39 @@ def test_ingest_and_gold_survive_restarts(spark, scratch):
     assert got == want
 
 
-def test_feed_state_across_batches(spark, scratch):
+@pytest.mark.parametrize("order", [[0, 1, 2], [2, 1, 0], [1, 2, 0, 1]])
+def test_feed_state_is_the_same_in_any_order(spark, scratch, order):
     t0 = dt.datetime(2024, 3, 1)
     rows = [(i, "feed", t0 + dt.timedelta(minutes=i), v) for i, v in LINES]
-    for b, part in enumerate([rows[:2], rows[2:7], rows[7:]]):
+    parts = [rows[:1], rows[1:7], rows[7:]]
+    for part in (parts[i] for i in order):
         spark.createDataFrame(part, FEED_LINE_SCHEMA).write.mode("append").parquet(f"{scratch}/feed")
         lines = feed_stream.feed_line_stream(spark, f"{scratch}/feed")
-        gold = {"hist": (analyses.price_histogram, f"{scratch}/hist")}
-        for q in feed_stream.maintain_current(spark, lines, f"{scratch}/work", f"{scratch}/current", gold):
-            q.awaitTermination()
-    got = {r.id: (r.line_id, r.line_count) for r in tables.read_latest(spark, f"{scratch}/current").collect()}
-    assert got == {"a": (12, 4), "c": (9, 1), "d": (10, 1)}
+        gold = {f"{scratch}/hist": analyses.price_histogram}
+        feed_stream.maintain_current(lines, f"{scratch}/work", gold, buckets=4).awaitTermination()
+    got = feed_stream.read_current(spark, f"{scratch}/work")
+    want = feed_plan.current_listings(feed_plan.dedupe_feed(
+        spark.createDataFrame(rows, FEED_LINE_SCHEMA), [*feed_stream.STATE_FIELDS, "line_id", "arrived_at"]))
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.select(*got.columns).collect()))
     # Only listing "a" has every required value in its latest state (line 12
     # lacks vin and price), so the histogram is empty.
     assert tables.read_latest(spark, f"{scratch}/hist").count() == 0
 
 
+def test_only_touched_buckets_are_rewritten(spark, scratch):
+    def merge(line_id, value):
+        row = (line_id, "feed", dt.datetime(2024, 3, 1), value)
+        feed_stream.upsert_lines(spark.createDataFrame([row], FEED_LINE_SCHEMA), scratch, buckets=16)
+
+    merge(1, '{"id":"a"}')
+    merge(2, '{"id":"b"}')
+    before = tables.committed_versions(spark, f"{scratch}/state")
+    merge(3, '{"id":"b","x":1}')
+    after = tables.committed_versions(spark, f"{scratch}/state")
+    assert before[0] in after and before[1] not in after and len(after) == 2
+    assert {r.id: r.line_count for r in feed_stream.read_current(spark, scratch).collect()} == {"a": 1, "b": 2}
+
+
 def colour_by_row(b):
     """Two colours per batch so colour comparisons have several segments."""
     return F.when(F.col("listing_id").cast("int") % 2 == 0, F.lit("Black")).otherwise(F.lit(f"Red{b}"))
@@ -86,10 +101,8 @@ def test_every_gold_table_can_be_kept_current(spark, scratch):
         df = batch_rows(spark, 10 * b).withColumn("exterior_color", colour_by_row(b))
         land(spark, df, landing, f"listings_{b}.csv")
         rows.append(df)
-        for name, spec in SPECS.items():
-            q = listings.maintain_gold_from_files(spark, landing, spec, f"{scratch}/gold/{name}",
-                                                  f"{scratch}/ck/{name}")
-            q.awaitTermination()
+        listings.maintain_gold_from_files(
+            spark, landing, {f"{scratch}/gold/{name}": spec for name, spec in SPECS.items()}, scratch)
     silver = clean_listings(rows[0].unionByName(rows[1]))
     assert len(SPECS) == 10
     for name in SPECS:
@@ -97,21 +110,24 @@ def test_every_gold_table_can_be_kept_current(spark, scratch):
         assert_same_rows(got, getattr(analyses, name)(silver).toPandas())
 
 
-def test_raw_feed_files_are_ingested_once(spark, scratch):
-    landing = f"{scratch}/feed"
-    os.makedirs(landing)
-    # Feed files made up for the test; the third arrives after a restart.
-    files = {"feed-000.jsonl": ['{"id":"a"}', '{"id":"b","note":"Zürich"}'],
-             "feed-001.jsonl": ["", '{"id":"c"'],
-             "feed-002.jsonl": ['{"id":"a"}']}
-    for step, (name, lines) in enumerate(files.items()):
-        with open(f"{landing}/{name}", "w", encoding="utf-8") as fh:
-            fh.write("\n".join(lines) + "\n")
-        if step == 0:
-            continue
-        q = listings.ingest_stream(feed_stream.feed_file_stream(spark, landing),
-                                   f"{scratch}/lines", f"{scratch}/ck")
-        q.awaitTermination()
-    got = sorted((r.file_name, r.value) for r in spark.read.parquet(f"{scratch}/lines").collect())
-    want = sorted((name, line) for name, lines in files.items() for line in lines)
-    assert got == want
+def test_growing_feed_files_land_line_by_line(spark, scratch):
+    folder, seen = f"{scratch}/feed", {}
+    os.makedirs(folder)
+    # Feed files made up for the test; the last line of a file is complete only later.
+    steps = [{"feed-000.jsonl": '{"id":"a"}\n{"id":"b","note":"Zürich"}\n{"id":', "feed-001.jsonl": "\n"},
+             {"feed-000.jsonl": '"c"}\r\n\n', "feed-002.jsonl": '{"id":"a"}\n'}, {}]
+    for step in steps:
+        for name, text in step.items():
+            with open(f"{folder}/{name}", "a", encoding="utf-8", newline="") as fh:
+                fh.write(text)
+        feed_stream.land_feed_files(spark, folder, f"{scratch}/lines")
+        rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/lines").collect()
+        ids = {(r.file_name, r.line_no): r.line_id for r in rows}
+        assert ids.items() >= seen.items() and len(set(ids.values())) == len(rows)
+        seen = ids
+    assert {(r.file_name, r.line_no): r.value for r in rows} == {
+        ("feed-000.jsonl", 1): '{"id":"a"}', ("feed-000.jsonl", 2): '{"id":"b","note":"Zürich"}',
+        ("feed-000.jsonl", 3): '{"id":"c"}\r', ("feed-000.jsonl", 4): "", ("feed-001.jsonl", 1): "", ("feed-002.jsonl", 1): '{"id":"a"}'}
+    lines = feed_stream.feed_line_stream(spark, f"{scratch}/lines")
+    feed_stream.maintain_current(lines, f"{scratch}/work", buckets=2).awaitTermination()
+    assert {r.id for r in feed_stream.read_current(spark, f"{scratch}/work").collect()} == {"a", "b", "c"}
