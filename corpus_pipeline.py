@@ -17,28 +17,42 @@ from dealerflow.llm.tokens import tokenizer_file
 from dealerflow.session import new_work_dir
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers 8 MB at a time.
+
+    Workers of all stages share an executor's memory outside the heap, and hold
+    several copies of a batch while they convert it.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality rules, weighed together, take for good."""
+    _bound_batches(spark)
     return keep_good(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of exact or near copies."""
+    _bound_batches(spark)
     return keep_one_of_each(docs)
 
 
 def mask(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, personal data masked."""
+    _bound_batches(spark)
     return mask_private_data(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Stretches of documents, some repeated, in the sources' target shares."""
+    _bound_batches(spark)
     return mix_documents(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids of all documents, each with its place in a training sequence."""
+    _bound_batches(spark)
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), with_tokens=True)
 
 

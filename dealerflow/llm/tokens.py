@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Words remembered by one Python worker, about 200 bytes each, and as many met before them.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Texts whose words are looked up together.
 TOGETHER = 200
 #: Below this code point letters have no parts that other letters could join.
