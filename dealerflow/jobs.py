@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerflow.functions.json import utc_timestamp
-from dealerflow.plans import analyses, cleaning, dashboards, reports
+from dealerflow.plans import analyses, cleaning, dashboards, pricing, reports
 from dealerflow.plans import feed as feed_plan
 from dealerflow.sources import feed as feed_source
 from dealerflow.sources import pages as page_source
@@ -221,6 +221,12 @@ def relist_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.relist_price_changes(silver(spark, tables_dir))
 
 
+def estimate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asking prices of listings since September 2020, estimated from earlier ones."""
+    listings = cleaning.clean_listings(bronze(spark, tables_dir), keep=["listing_id"])
+    return pricing.estimate_prices(listings, "2020-09-01")
+
+
 def feed_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed listing: line count and first, latest, lowest and highest price."""
     return feed_plan.price_moves(feed_plan.dedupe_feed(feed_lines(spark, tables_dir)))

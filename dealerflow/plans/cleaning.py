@@ -7,6 +7,8 @@ no shuffle at any data size.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,14 +30,16 @@ COMBINED_WEIGHTS = {"city_fuel_economy": 0.55, "highway_fuel_economy": 0.45}
 BRONZE_RENAMES = {"daysonmarket": "days_on_market"}
 
 
-def clean_listings(bronze: DataFrame, economy_numerator: float = 100.0) -> DataFrame:
+def clean_listings(bronze: DataFrame, economy_numerator: float = 100.0,
+                   keep: Sequence[str] = ()) -> DataFrame:
     """Typed 25-column silver listings from bronze text.
 
     Rows missing any required value (tested on the raw text, before any
     conversion) are dropped; repeated rows and vehicles are kept.  Numbers that
     do not read are NULL, flags are true only for 'True'/'true', a missing
     combined economy is estimated from city and highway, and the three
-    economies are finally inverted (``economy_numerator / x``).
+    economies are finally inverted (``economy_numerator / x``).  Columns named in
+    ``keep`` come first, unchanged.
     """
     df = rename_columns(bronze, BRONZE_RENAMES).where(all_present(REQUIRED_COLUMNS))
     conversions: dict[str, Column] = {}
@@ -47,7 +51,7 @@ def clean_listings(bronze: DataFrame, economy_numerator: float = 100.0) -> DataF
     df = df.withColumn("combine_fuel_economy",
                        impute_weighted("combine_fuel_economy", COMBINED_WEIGHTS))
     df = df.withColumns({c: invert_rate(c, economy_numerator) for c in ECONOMY_COLUMNS})
-    return df.select(*SILVER_COLUMNS)
+    return df.select(*keep, *SILVER_COLUMNS)
 
 
 def first_missing(columns: list[str]) -> Column:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from dealerflow.plans import analyses, dashboards, reports
-from tests.rows import silver_rows
+from dealerflow.plans import analyses, dashboards, deliveries, pricing, reports
+from tests.rows import bronze_rows, silver_rows
 
 ROWS = [
     dict(make_name="A", model_name="X", year=2018, listed_date="2020-01-10", city="Reno",
@@ -155,3 +156,34 @@ def test_relisting_prefers_a_price_that_reads(spark):
     rows = silver_rows(spark, [{"vin": "V", "listed_date": d, "price": p} for d, p in days])
     row = reports.relist_price_changes(rows).first()
     assert (row.first_price, row.price_change) == (900.0, -100.0)
+
+
+def test_estimates_come_from_earlier_prices_only(spark):
+    def row(i, day, price, make="A"):
+        return {"make_name": make, "model_name": f"m{i % 3}", "year": 2015 + i % 5, "mileage": 1e4 * (i % 5), "listed_date": day, "price": price}
+
+    old = [row(i, "2020-05-01", 10_000.0 + 5_000 * (i % 3) + 1_000 * (i % 5)) for i in range(300)]
+    new = [row(i, "2020-09-02", 1e9) for i in range(9)] + [row(1, "2020-10-01", None, None), row(1, "2020-10-01", 5.0, "new make")]
+    rows = silver_rows(spark, [*old, *new, row(1, "unknown", 1.0)]).withColumn("listing_id", F.lit("x"))
+    got = pricing.estimate_prices(rows).toPandas()
+    assert len(got) == 11
+    for i, estimate in enumerate(got["estimated_price"][:9]):
+        assert estimate == pytest.approx(10_000 + 5_000 * (i % 3) + 1_000 * (i % 5), rel=0.15)
+    assert got["estimated_price"].between(10_000, 24_000).all()
+
+
+def test_live_offers_are_compared_with_their_like(spark):
+    silver = silver_rows(spark, [{"make_name": "A", "model_name": "X", "year": 2020, "price": p} for p in (100.0, 300.0, None)])
+    current = spark.createDataFrame([("1", "A", "X", 2020, 150.0), ("2", "A", "X", 2021, 10.0), ("3", None, "X", 2020, 10.0),
+                                     ("4", "A", "X", 2020, None)], "id string, make string, model string, year int, price double")
+    got = {r.id: (r.comparable_count, r.avg_price, r.percent_diff) for r in pricing.live_price_check(current, silver).collect()}
+    assert got == {"1": (2, 200.0, -25.0), "2": (0, None, None), "3": (0, None, None)}
+
+
+def test_repeated_deliveries_count_once(spark, scratch):
+    first = bronze_rows(spark, [{}, {}, {"vin": None}]).union(bronze_rows(spark, [{}]))
+    for name in ("a.csv", "b.csv"):
+        deliveries.load_delivery(first.withColumn("source_file", F.lit(name)), f"{scratch}/silver")
+    deliveries.load_delivery(bronze_rows(spark, [{"price": "1.0"}, {}]), f"{scratch}/silver")
+    got = deliveries.read_delivered(spark, f"{scratch}/silver")
+    assert sorted((r.listing_id, r.price) for r in got.collect()) == [("0", 1.0), ("0", 999.5), ("1", 999.5)]
