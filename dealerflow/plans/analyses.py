@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from dealerflow.functions.labels import (any_flag, bucket_by_edges, bucket_by_width,
                                          signed_label)
 from dealerflow.functions.parsing import listing_year, month_label
-from dealerflow.operators.aggregates import (compare_segments, count_by, global_max, pivot_counts,
-                                             pivot_observed, segment_sums, share_by)
+from dealerflow.operators.aggregates import (compare_segments, count_by, distinct_rows, global_max,
+                                             pivot_counts, pivot_observed, rate_by, segment_sums,
+                                             share_by)
 from dealerflow.operators.projections import (fill_missing, filter_present, filter_since,
                                               filter_values)
 from dealerflow.operators.windows import sort_result, top_per_group
@@ -129,7 +130,7 @@ def monthly_fuel_mix_finish(counts: DataFrame, fuels: Sequence[str] | None = Non
         # The counts are small (months x fuels): materialize them once so the
         # fuel list and the pivot both read them instead of recomputing them.
         counts = materialize(counts)
-        fuels = [r[0] for r in counts.select("fuel_type").distinct().orderBy("fuel_type").collect()]
+        fuels = [r[0] for r in distinct_rows(counts, ["fuel_type"]).orderBy("fuel_type").collect()]
     fuels = sorted(fuels)
     shares = share_by(counts.where(F.col("year_month").isNotNull()), ["year_month"],
                       name="share", scale=5)
@@ -171,13 +172,17 @@ def monthly_fuel_mix(silver: DataFrame, since: str = FUEL_MIX_SINCE,
     return monthly_fuel_mix_finish(monthly_fuel_mix_partial(silver, since), fuels)
 
 
+def _sized(silver: DataFrame, edges: Sequence[float], labels: Sequence[str]) -> DataFrame:
+    area = F.col("length") * F.col("width") / 10000.0
+    return filter_present(silver, ["length", "width"]).withColumn(
+        "size_category", bucket_by_edges(area, edges, labels))
+
+
 def damage_by_size_partial(silver: DataFrame, edges: Sequence[float] = SIZE_EDGES,
                            labels: Sequence[str] = SIZE_LABELS) -> DataFrame:
-    rows = filter_present(silver, ["length", "width"]).withColumn(
-        "size_category", bucket_by_edges(F.col("length") * F.col("width") / 10000.0, edges, labels))
     damaged = F.coalesce(any_flag("frame_damaged", "has_accidents"), F.lit(False))
-    return rows.groupBy("size_category").agg(F.count(F.lit(1)).alias("total_count"),
-                                             F.count_if(damaged).alias("damaged_count"))
+    return _sized(silver, edges, labels).groupBy("size_category").agg(
+        F.count(F.lit(1)).alias("total_count"), F.count_if(damaged).alias("damaged_count"))
 
 
 def damage_by_size_finish(agg: DataFrame) -> DataFrame:
@@ -188,7 +193,8 @@ def damage_by_size_finish(agg: DataFrame) -> DataFrame:
 def damage_by_size(silver: DataFrame, edges: Sequence[float] = SIZE_EDGES,
                    labels: Sequence[str] = SIZE_LABELS) -> DataFrame:
     """Share of damaged vehicles per footprint band (square metres)."""
-    return damage_by_size_finish(damage_by_size_partial(silver, edges, labels))
+    return rate_by(_sized(silver, edges, labels), ["size_category"], any_flag("frame_damaged", "has_accidents"),
+                   2, "total_count", "damaged_count", "damaged_percentage")
 
 
 def price_histogram_partial(silver: DataFrame, width: int = 1000) -> DataFrame:

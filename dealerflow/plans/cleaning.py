@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from dealerflow.functions.parsing import (flag_readable, impute_weighted, invert_rate,
                                           lenient_double, lenient_int, parse_flag,
                                           parse_measure)
-from dealerflow.operators.projections import all_present, coerce_types, rename_columns
+from dealerflow.operators.projections import all_present, coerce_types, project, rename_columns
 from dealerflow.schema import REQUIRED_COLUMNS, SILVER_COLUMNS, SOURCE_FILE
 
 DOUBLE_COLUMNS = ["city_fuel_economy", "combine_fuel_economy", "highway_fuel_economy",
@@ -51,7 +51,7 @@ def clean_listings(bronze: DataFrame, economy_numerator: float = 100.0,
     df = df.withColumn("combine_fuel_economy",
                        impute_weighted("combine_fuel_economy", COMBINED_WEIGHTS))
     df = df.withColumns({c: invert_rate(c, economy_numerator) for c in ECONOMY_COLUMNS})
-    return df.select(*keep, *SILVER_COLUMNS)
+    return project(df, [*keep, *SILVER_COLUMNS])
 
 
 def first_missing(columns: list[str]) -> Column:

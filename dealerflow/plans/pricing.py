@@ -10,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dealerflow.functions.parsing import calendar_date
+from dealerflow.operators.aggregates import summarize_by
+from dealerflow.operators.joins import join_with_default
+from dealerflow.operators.projections import filter_present, rename_columns, require_values
 
 # Everything a listing says that may move its price, but for the price itself.
 _TEXTS = ["make_name", "model_name", "body_type", "fuel_type", "transmission"]
@@ -45,8 +48,8 @@ def estimate_prices(listings: DataFrame, since: str = "2020-09-01") -> DataFrame
     calendar date are left out; repeated rows stay.
     """
     dated = _price_features(listings.withColumn("day", calendar_date("listed_date")))
-    known = dated.where((F.col("day") < F.lit(since).cast("date")) & (F.col("price") > 0) & ~F.isnan("price")
-                        & (F.col("price") < 1e12)).withColumn("log_price", F.log("price"))
+    known = require_values(dated, ["price"]).where(
+        (F.col("day") < F.lit(since).cast("date")) & F.col("price").between(0.005, 1e12)).withColumn("log_price", F.log("price"))
     asked = dated.where(F.col("day") >= F.lit(since).cast("date"))
     least, most = known.agg(F.min("log_price"), F.max("log_price")).first()
     if least is None:
@@ -69,11 +72,11 @@ def live_price_check(current: DataFrame, silver: DataFrame) -> DataFrame:
     out; those without comparables have a count of 0 and nulls.
     """
     key = ["make", "model", "year"]
-    means = silver.where(F.col("price").isNotNull()).groupBy(
-        F.col("make_name").alias("make"), F.col("model_name").alias("model"), "year").agg(
-        F.count("*").alias("comparable_count"), F.avg("price").alias("avg_price"))
-    return current.where(F.col("price").isNotNull()).select("id", *key, "price").join(means, key, "left").select(
-        "id", *key, "price", F.coalesce("comparable_count", F.lit(0)).alias("comparable_count"), "avg_price",
+    priced = rename_columns(filter_present(silver, ["price"]), {"make_name": "make", "model_name": "model"})
+    means = summarize_by(priced, key, "price", count_name="comparable_count").select(*key, "comparable_count", "avg_price")
+    offers = filter_present(current, ["price"]).select("id", *key, "price")
+    return join_with_default(offers, means, key, 0, ["comparable_count"]).select(
+        "id", *key, "price", "comparable_count", "avg_price",
         F.try_divide(100 * (F.col("price") - F.col("avg_price")), F.col("avg_price")).alias("percent_diff"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealerflow.operators.joins import attach_group_stats
 from dealerflow.operators.projections import filter_present
 from dealerflow.plans.analyses import _SILVER
 from dealerflow.schema import BRONZE_COLUMNS, SOURCE_FILE
@@ -107,7 +108,7 @@ def file_overlap(bronze: DataFrame) -> DataFrame:
                                               F.explode("files").alias("file_b"))
              .where(F.col("file_a") != F.col("file_b"))
              .groupBy("file_a", "file_b").agg(F.sum("shared").alias("shared_rows")))
-    return (pairs.join(file_rows.withColumnRenamed("file", "file_a"), "file_a")
+    return (attach_group_stats(pairs, file_rows.withColumnRenamed("file", "file_a"), ["file_a"])
             .select("file_a", "file_b", "rows_a", "shared_rows"))
 
 
