@@ -18,12 +18,12 @@ from dealerflow.session import new_work_dir
 
 
 def _bound_batches(spark: SparkSession) -> None:
-    """Hand texts to Python workers 8 MB at a time.
+    """Hand texts to Python workers 2 MB at a time.
 
     Workers of all stages share an executor's memory outside the heap, and hold
     several copies of a batch while they convert it.
     """
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "2m")
 
 
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from dealerflow.llm.text import free_names, together, window_hashes
 from dealerflow.session import materialize
 
 #: Words of the texts that one task compares at a time, at least.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 400_000
 
 
 def shingles(words: list[bytes], size: int) -> np.ndarray:
