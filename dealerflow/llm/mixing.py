@@ -14,6 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,17 +107,20 @@ def take_blocks(docs: DataFrame, weights: Sequence[float], share: float, most: f
     target = source_targets(words, np.resize(np.asarray(weights, float), len(words)), share, most)
     blocks = -(-words // block_words)
     slots = np.minimum(np.rint(target * blocks / np.maximum(words, 1)), np.floor(most * blocks)).astype(np.int64)
-    sources = spark.createDataFrame(
-        [(r["source"], i, int(w), float(t)) for i, (r, w, t) in enumerate(zip(found, words, target))],
-        f"of_source {docs.schema['source'].dataType.simpleString()}, number int, source_size long, target double")
+    # Arrow tables, unlike lists of rows, need no Python workers of another kind.
+    sources = spark.createDataFrame(pa.table({
+        "of_source": pa.array([r["source"] for r in found], pa.string()), "number": pa.array(range(len(found)), pa.int32()),
+        "source_size": pa.array(words, pa.int64()), "target": pa.array(target, pa.float64())}))
     laid = running_total(light, ["source"], "size", "row", "start")
     laid = laid.join(sources, F.col("source").eqNullSafe(F.col("of_source"))).drop("source", "of_source")
 
     draws = draw_shards(slots, shard_blocks, seed)
     first = np.cumsum(draws, axis=0) - draws
-    runs = [(int(i), int(blocks[i]), int(first[shard, i]), int(first[shard, i] + draws[shard, i] - 1))
-            for shard, i in zip(*np.nonzero(draws))]
-    runs = spark.createDataFrame(runs, "number int, blocks long, first long, last long")
+    shard, source = np.nonzero(draws)
+    runs = spark.createDataFrame(pa.table({
+        "number": pa.array(source, pa.int32()), "blocks": pa.array(blocks[source], pa.int64()),
+        "first": pa.array(first[shard, source], pa.int64()),
+        "last": pa.array(first[shard, source] + draws[shard, source] - 1, pa.int64())}))
     drawn = runs.select("number", "blocks", F.explode(F.sequence("first", "last")).alias("slot"))
     drawn = drawn.select("number", (F.col("slot") / F.col("blocks")).cast("int").alias("turn"),
                          F.pandas_udf(_permute_batch, "long")(F.col("slot") % F.col("blocks"), "blocks",
