@@ -121,6 +121,7 @@ def test_mix_meets_targets_and_its_texts_agree_with_the_report(spark):
     for r in report:
         expected[r["doc_id"]] += r["taken"]
     assert +words == +expected
+    assert mixing.mix_report(docs.limit(0)).count() == mixing.mix_documents(docs.limit(0)).count() == 0
 
 
 def test_two_pieces_replace_a_smaller_one():
