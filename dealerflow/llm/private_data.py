@@ -7,14 +7,15 @@ reveals is estimated from the corpus: the pointwise mutual information of word a
 entity, as a share of the information that naming the entity itself would give.  Words
 above one threshold are generalised, those above a higher one removed.
 
-Copies of one passage are no evidence that its words belong to the entity.  So equal
-surroundings count once, and entities whose surroundings repeat the same words are left
-out.
+Copies of one passage are no evidence that its words belong to the entity.  So a word
+counts once for all copies of a passage, and its other texts tell whether it is common.
+A signature is no such passage: it stands on one side of the entity, below varied texts.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
 from zlib import crc32
@@ -28,8 +29,9 @@ from dealerflow.llm.text import free_names
 from dealerflow.session import materialize
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Words on either side of an entity that may reveal it.
+#: Words on either side of an entity that may reveal it; shorter ones than ``LONG`` between them come on top.
 NEAR_WORDS = 8
+LONG = 3
 #: Size of the bitmap that tells workers which words to look for.
 SLOTS = 1 << 20
 
@@ -80,14 +82,40 @@ def _hash(*parts: str) -> int:
     return int.from_bytes(blake2b("\0".join(parts).encode(), digest_size=8).digest(), "big", signed=True)
 
 
-def surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, list[str]]]:
-    """For each span the entity, its surroundings and the different words in them."""
-    found = []
+def _passage(before: list[str], after: list[str]) -> tuple[int, int]:
+    """Two numbers for the text around an entity, given its long words from the entity outwards.
+
+    Copies of a passage have one of them in common, even if a word was changed.  With
+    hardly any text on one side, only equal text on the other makes a copy.
+    """
+    half = NEAR_WORDS // 2
+    if min(len(before), len(after)) < half:
+        whole = _hash(*before, "", *after)
+        return whole, whole
+    inner = _hash(*before[:half], "", *after[:half])
+    if min(len(before), len(after)) < NEAR_WORDS:
+        return inner, inner
+    return inner, _hash(*before[half:NEAR_WORDS], "", *after[half:NEAR_WORDS])
+
+
+def surroundings(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, list[str], list[str]]]:
+    """For each span the entity, both numbers of its passage, and the different words near it.
+
+    Words that the text had near that entity before come last, in a list of their own.
+    Short words in lower case are left out where others have capitals, as names would.
+    """
+    found, met = [], defaultdict(set)
+    reach = 72 * NEAR_WORDS
     for start, kind, end in spans:
-        reach = 24 * NEAR_WORDS
-        before = [w.lower() for w in _TERM.findall(text, max(0, start - reach), start)][-NEAR_WORDS:]
-        after = [w.lower() for w in _TERM.findall(text, end, end + reach)][:NEAR_WORDS]
-        found.append((_hash(KINDS[kind], text[start:end].lower()), _hash(*before, "", *after), sorted({*before, *after})))
+        entity, near, passage = _hash(KINDS[kind], text[start:end].lower()), [], []
+        for words in (_TERM.findall(text, max(0, start - reach), start)[::-1], _TERM.findall(text, end, end + reach)):
+            long = [place for place, word in enumerate(words) if len(word) >= LONG]
+            near += words[:long[NEAR_WORDS]] if len(long) > NEAR_WORDS else words
+            passage.append([words[place].lower() for place in long])
+        capitals = any(word[0].isupper() for word in near)
+        terms = {word.lower() for word in near if len(word) >= LONG or not (capitals and word[0].islower())}
+        found.append((entity, *_passage(*passage), sorted(terms - met[entity]), sorted(terms & met[entity])))
+        met[entity] |= terms
     return found
 
 
@@ -99,20 +127,52 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
 def scan_texts(docs: DataFrame) -> DataFrame:
     """doc_id, text_hash, spans and near (the surroundings of each span) of every row."""
     kind = ("spans array<struct<start:long,kind:int,end:long>>, "
-            "near array<struct<entity:long,context:long,terms:array<string>>>")
+            "near array<struct<entity:long,inner:long,outer:long,terms:array<string>,again:array<string>>>")
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.pandas_udf(_scan, kind)("text").alias("s")).select(
         "doc_id", "text_hash", "s.*")
 
 
 def companions(scanned: DataFrame, support: int) -> DataFrame:
-    """Words that stand near one entity in at least ``support`` different surroundings."""
-    near = scanned.select(F.explode("near").alias("n")).select("n.*").distinct()
-    named = near.groupBy("entity").agg(F.count("*").alias("named"))
-    pairs = near.select("entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(F.count("*").alias("together"))
-    # The share of its words that one surrounding of the entity has in common with another.
-    shared = pairs.groupBy("entity").agg(F.sum("together").alias("words"), F.sum(F.expr("together * (together - 1)")).alias("again"))
-    varied = named.where(F.col("named") >= support).join(shared, "entity").where("again <= 0.5 * (named - 1) * words")
-    return pairs.where(F.col("together") >= support).join(varied, "entity").select("entity", "term", "together", "named")
+    """Words that stand near one entity in at least ``support`` different passages.
+
+    Columns: entity, term, together (passages with both), near_texts (texts where the
+    word is near the entity) and named (passages with the entity).
+    """
+    near = scanned.select(F.explode("near").alias("n")).select("n.*")
+    # Passages are one if they have either number in common; the least number stands for all.
+    places = near.select("entity", "inner", "outer").distinct()
+    often = places.groupBy("entity").agg(F.count("*").alias("places")).where(F.col("places") >= support).select("entity")
+    places = materialize(places.join(often, "entity"))
+    least = places.groupBy("entity", "inner").agg(F.min("outer").alias("least"))
+    passages = materialize(places.join(least, ["entity", "inner"]).groupBy("entity", "outer").agg(F.min("least").alias("passage")))
+    named = passages.groupBy("entity", "passage").count().groupBy("entity").agg(F.count("*").alias("named")).where(F.col("named") >= support)
+    # Most entities are rare, so their words are left out before they are counted.
+    near = near.join(passages.join(named, "entity"), ["entity", "outer"])
+    words = near.select("entity", "named", "passage", F.explode(F.concat(
+        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("new"))),
+        F.transform("again", lambda t: F.struct(t.alias("term"), F.lit(0).alias("new"))))).alias("t"))
+    return words.groupBy("entity", "named", "t.term", "passage").agg(F.sum("t.new").alias("new")).groupBy("entity", "named", "term").agg(
+        F.count("*").alias("together"), F.sum("new").alias("near_texts")).where(F.col("together") >= support)
+
+
+def bitmap(terms: DataFrame) -> np.ndarray:
+    """Which slots the words in column ``term`` fall into."""
+    wanted = np.zeros(SLOTS, bool)
+    wanted[[row[0] for row in terms.select((F.crc32(F.col("term").cast("binary")) % SLOTS).cast("int")).distinct().collect()]] = True
+    return wanted
+
+
+def term_texts(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """In how many texts each word occurs whose slot is in the bitmap ``wanted``: term, texts."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        often: Counter = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                words = {word.lower() for word in set(_TERM.findall(text or ""))}
+                often.update(word for word in words if wanted[crc32(word.encode()) % SLOTS])
+        yield pd.DataFrame({"term": list(often), "n": list(often.values())})
+
+    return docs.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("texts"))
 
 
 def term_places(docs: DataFrame, wanted: np.ndarray) -> DataFrame:
@@ -137,22 +197,24 @@ def revealing_terms(docs: DataFrame, scanned: DataFrame, support: int, generalis
     """Spans of the words that reveal an entity, for each text that has any; None if no word does.
 
     Columns: of_id, of_text (hash) and terms: spans whose kind is ``term``, with
-    ``gone`` for those to remove.  Only a bitmap of ``SLOTS`` bits reaches the driver.
+    ``gone`` for those to remove.  Only bitmaps of ``SLOTS`` bits reach the driver.
     """
     near = materialize(companions(scanned, support))
-    slots = [row[0] for row in near.select((F.crc32(F.col("term").cast("binary")) % SLOTS).cast("int")).distinct().collect()]
-    if not slots:
+    wanted = bitmap(near)
+    if not wanted.any():
         return None
-    wanted = np.zeros(SLOTS, bool)
-    wanted[slots] = True
-    places = materialize(term_places(docs, wanted))
-    seen = places.groupBy("term").agg(F.count("*").alias("texts"))
+    # Common words are told by their number of texts, before any place is kept.
+    seen = term_texts(docs, wanted)
     texts = max(scanned.count(), 2)
-    reveals = F.log(F.lit(texts) * F.col("together") / (F.greatest("texts", "together") * F.col("named"))) / F.log(
+    elsewhere = F.greatest(F.col("texts") - F.col("near_texts"), F.lit(0))
+    reveals = F.log(F.lit(texts) * F.col("together") / ((F.col("together") + elsewhere) * F.col("named"))) / F.log(
         F.lit(texts + 1) / F.col("named"))
-    strength = near.join(seen, "term").groupBy("term").agg(F.max(reveals).alias("reveals")).where(F.col("reveals") >= generalise)
+    strength = materialize(near.join(seen, "term").groupBy("term").agg(F.max(reveals).alias("reveals")).where(F.col("reveals") >= generalise))
+    wanted = bitmap(strength)
+    if not wanted.any():
+        return None
     spans = F.transform("spans", lambda s: F.struct(s["start"], s["kind"], s["end"], (F.col("reveals") >= remove).alias("gone")))
-    return places.join(strength, "term").groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(
+    return term_places(docs, wanted).join(strength, "term").groupBy(F.col("doc_id").alias("of_id"), F.col("text_hash").alias("of_text")).agg(
         F.flatten(F.collect_set(spans)).alias("terms"))
 
 
@@ -189,7 +251,7 @@ def mask_text(text: str | None, terms: list | None) -> str | None:
     spans = [(start, end, f"[{KINDS[kind].upper()}]") for start, kind, end in find_private(text)]
     spans += [(t["start"], t["end"], "" if t["gone"] else "[TERM]") for t in (terms if terms is not None else ())]
     parts, done = [], 0
-    for start, end, mark in sorted(spans):
+    for start, end, mark in sorted(spans, key=lambda span: (span[0], -span[1])):  # an address before a name in it
         if start >= done:
             parts += [text[done:start], mark]
         done = max(done, end)

@@ -184,3 +184,16 @@ def test_revealing_words_are_masked_but_copies_prove_nothing(spark):
     assert report[90]["spans"] == "term:5:12" and report[90]["n_email"] == 0
     assert report[22]["n_email"] == 1 and "term" not in report[22]["spans"]
     assert private_data.mask_private_data(docs).count() == docs.count()
+
+
+def test_names_in_signatures_are_masked(spark):
+    # Made-up mails that end with one signature; its common words also end other mails.
+    texts = {i: f"{prose(40, i)} Best regards Jane Doe Sales Manager Acme jane.doe@mail.example" for i in range(12)}
+    texts |= {100 + i: f"{prose(40, 100 + i)} Best regards Sales Manager Acme" for i in range(300)} | {90: "ask Jane or Doe"}
+    # Copies of one whole mail, some with a changed word.
+    copied = f"{prose(20, 7)} Vernier at ver.nier@mail.example {prose(20, 8)}".split()
+    texts |= {500 + i: " ".join([*copied[:12 + i], f"new{i}", *copied[13 + i:]]) for i in range(6)}
+    got = {r["doc_id"]: r["text"] for r in private_data.mask_private_data(documents(spark, texts)).collect()}
+    assert "Jane" not in got[90] and "Doe" not in got[90]
+    assert got[3].endswith("Sales Manager Acme [EMAIL]") and "Best regards" in got[3]
+    assert "Vernier at [EMAIL]" in got[500]
