@@ -42,7 +42,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGITS = re.compile(r"[^0-9]+")
-_TERM = re.compile(r"[^\W\d_]{3,}")
+#: Two letters, or one outside Latin script.
+_TERM = re.compile(r"[^\W\d_]{2,}|[^\W\d_A-Za-z\u00AA-\u024F\u1E00-\u1EFF]")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:

@@ -197,3 +197,13 @@ def test_names_in_signatures_are_masked(spark):
     assert "Jane" not in got[90] and "Doe" not in got[90]
     assert got[3].endswith("Sales Manager Acme [EMAIL]") and "Best regards" in got[3]
     assert "Vernier at [EMAIL]" in got[500]
+
+
+def test_short_names_are_masked(spark):
+    # Made-up names of two letters, in Latin and in Chinese script, each beside one address.
+    texts = {i: f"{prose(12, i)} Ng at n.g@mail.example {prose(12, 50 + i)}" for i in range(8)}
+    texts |= {20 + i: f"{prose(12, 20 + i)} 李伟 w.l@mail.example {prose(12, 80 + i)}" for i in range(8)}
+    texts |= {100 + i: prose(20, 200 + i) for i in range(400)} | {90: "only ng here", 91: "ask 李伟 today"}
+    got = {r["doc_id"]: r["text"] for r in private_data.mask_private_data(documents(spark, texts)).collect()}
+    assert "ng" not in got[90] and "李伟" not in got[91]
+    assert "at [EMAIL]" in got[3] and "Ng" not in got[3]
