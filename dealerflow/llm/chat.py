@@ -7,7 +7,7 @@ them, are marked for training.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Closes every turn; the assistant learns to write it.
@@ -39,17 +39,41 @@ def rotate_turns(turns: DataFrame, system: str = "system") -> DataFrame:
         F.concat("words", F.lit(END)).alias("body"), F.coalesce(F.col("speaker") == F.col("viewer"), F.lit(False)).alias("train"))
 
 
-def rotated_dialogues(turns: DataFrame, system: str = "system", part_turns: int = 64) -> DataFrame:
+def in_parts(rotated: DataFrame, system: str, part_turns: int, lead_turns: int) -> DataFrame:
+    """``rotated`` with each turn in its part and, as an unmarked lead, in later ones.
+
+    Adds part and new (whether the turn is there for the first time).
+    """
+    keys = ["conv_id", "viewer", "stretch"]
+    rows = rotated.withColumn("stretch", F.floor(F.col("turn") / part_turns))
+    # Turns are ranked by stretch, then inside it, so that a long dialogue is ranked by many tasks.
+    sums = rows.groupBy(*[F.col(key).alias(f"of_{key}") for key in keys]).agg(F.count("turn").alias("n"))
+    whole = Window.partitionBy("of_conv_id", "of_viewer")
+    earlier = whole.orderBy("of_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))).withColumn("all", F.sum("n").over(whole))
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy("turn", "speaker", "body")) - 1
+    rows = rows.withColumn("rank", rank).join(sums, [F.col(key).eqNullSafe(F.col(f"of_{key}")) for key in keys])
+    rank = F.col("rank") + F.col("before")
+    own, last = F.floor(rank / part_turns), F.floor((F.col("all") - 1) / part_turns)
+    until = F.when(F.col("speaker") == system, last).otherwise(F.least(last, F.floor((rank + lead_turns) / part_turns), own + 1))
+    parts = F.when(F.col("turn").isNull(), F.array(F.lit(None).cast("long"))).otherwise(F.sequence(own, until))
+    return rows.select(*rotated.columns, F.posexplode(parts).alias("later", "part")).withColumn("new", F.col("later") == 0).drop("later")
+
+
+def rotated_dialogues(turns: DataFrame, system: str = "system", part_turns: int = 64, lead_turns: int = 8) -> DataFrame:
     """One training text for each participant and each part of a dialogue.
 
-    Turn numbers are cut into parts of ``part_turns``, so that a dialogue of any length
-    is rendered by many tasks.  Columns: conv_id, viewer, part (null where turns have no
-    number), n_turns, text and train_spans: start and end, in code points, of the
+    Every ``part_turns`` turns make a part, so that a dialogue of any length is rendered
+    by many tasks.  Later parts begin with all earlier turns by ``system`` and the last
+    ``lead_turns`` turns before them, none of which is marked for training again.
+    Columns: conv_id, viewer, part (null where turns have no number), n_turns (without
+    repeated ones), text and train_spans: start and end, in code points, of the
     stretches to train on.  Turns follow their number, then speaker and text; those
     without number come first.  Inputs are those of ``rotate_turns``.
     """
-    rotated = rotate_turns(turns, system).withColumn("part", F.floor(F.col("turn") / part_turns))
+    rotated = in_parts(rotate_turns(turns, system), system, part_turns, lead_turns).withColumn("train", F.col("train") & F.col("new"))
     pieces = rotated.groupBy("conv_id", "viewer", "part").agg(
+        F.count_if("new").alias("n_turns"),
         F.array_sort(F.collect_list(F.struct("turn", "speaker", "body", "header", "train"))).alias("turns"))
     texts = F.transform("turns", lambda t: F.concat(t["header"], t["body"], F.lit("\n")))
     sizes = F.transform("turns", lambda t: F.struct(
@@ -62,5 +86,5 @@ def rotated_dialogues(turns: DataFrame, system: str = "system", part_turns: int
         return F.struct((start + size["body"] + 1).alias("at"),
                         F.when(size["train"], F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
 
-    return pieces.select("conv_id", "viewer", "part", F.size("turns").alias("n_turns"), F.concat_ws("", texts).alias("text"),
+    return pieces.select("conv_id", "viewer", "part", F.col("n_turns").cast("int").alias("n_turns"), F.concat_ws("", texts).alias("text"),
                          F.aggregate(sizes, none, add, lambda done: done["spans"]).alias("train_spans"))

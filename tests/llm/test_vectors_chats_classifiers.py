@@ -65,6 +65,17 @@ def test_long_dialogues_come_in_parts(spark):
     assert sorted(r["n_turns"] for r in got) == [44, 44] + [64] * 8
 
 
+def test_later_parts_begin_with_instruction_and_earlier_turns(spark):
+    # A made-up dialogue whose numbers have gaps.
+    table = spark.range(140).selectExpr(
+        "1L conv_id", "id * 50 turn", "case when id = 0 then 'system' when id % 2 = 1 then 'a' else 'b' end role", "concat('say ', id) text")
+    got = {r["part"]: r for r in chat.rotated_dialogues(table).where("viewer = 'b'").collect()}
+    assert {part: r["n_turns"] for part, r in got.items()} == {0: 64, 1: 64, 2: 12}
+    assert got[1]["text"].startswith("<|system|>\nsay 0<|end|>\n<|assistant|>\nsay 56<|end|>\n<|user name=a|>\nsay 57<|end|>\n")
+    said = [r["text"][s["start"]:s["end"]] for _, r in sorted(got.items()) for s in r["train_spans"]]
+    assert said == [f"say {i}<|end|>" for i in range(2, 140, 2)]
+
+
 def test_quality_is_learned_from_good_texts(spark):
     good = {i: prose(60 + i % 50, i) for i in range(400)}
     bad = {1000 + i: " ".join(f"{w}$$$" for w in prose(60, i).split()) for i in range(100)}
