@@ -20,8 +20,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dealerflow.llm.labels import fold, hashed_sample
+from dealerflow.llm.labels import fold
 from dealerflow.llm.text import together
+from dealerflow.session import materialize
 
 _WORD = re.compile(r"[^\W\d_]+")
 _BITS, _LETTERS = 6, 64
@@ -103,9 +104,8 @@ def count_groups(texts: DataFrame) -> DataFrame:
 class Identifier:
     """Finds the language of texts by a model for each."""
 
-    def __init__(self, models: dict[str, LetterModel], limits: dict[str, float] | None = None):
+    def __init__(self, models: dict[str, LetterModel]):
         self.languages, self.models = sorted(models), models
-        self.limits = limits or {}
         self._forget()
 
     def _forget(self) -> None:
@@ -124,10 +124,10 @@ class Identifier:
         self.place.update(zip(words, range(first, end)))
 
     def identify(self, texts: Iterable[str | None]) -> pd.DataFrame:
-        """lang_pred, score, accepted and cost (of a letter in the language found) for each text."""
+        """lang_pred, score and cost (of a letter in the language found) for each text."""
         texts = list(texts)
         found = [row for run in together(texts) for row in self._identify(texts[run])]
-        return pd.DataFrame(found, columns=["lang_pred", "score", "accepted", "cost"])
+        return pd.DataFrame(found, columns=["lang_pred", "score", "cost"])
 
     def _identify(self, texts: list[str | None]) -> list[tuple]:
         split = [_WORD.findall((text or "").lower()) for text in texts]
@@ -138,15 +138,14 @@ class Identifier:
         found = []
         for words in split:
             if not self.languages or not any(letter.isalpha() for word in words for letter in word):
-                found.append(("und", 0.0, False, None))
+                found.append(("und", 0.0, None))
                 continue
             total = self.costs[np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))].sum(axis=0)
             each = total[:-1] / total[-1]
             best = int(np.argmin(each))
             # Neighbouring letters depend on each other, so a letter counts for less than it costs.
             odds = np.exp(np.maximum(-0.3 * (total[:-1] - total[best]), -700))
-            language = self.languages[best]
-            found.append((language, 1 / odds.sum(), bool(each[best] <= self.limits.get(language, np.inf)), each[best]))
+            found.append((self.languages[best], 1 / odds.sum(), each[best]))
         return found
 
 
@@ -157,7 +156,7 @@ def _by(identifier: Identifier):
     return identify
 
 
-def identify_languages(docs: DataFrame, folds: int = 4, held_fold: int = 2, tolerated: float = 0.002, sample: int = 5_000) -> DataFrame:
+def identify_languages(docs: DataFrame, folds: int = 4, held_fold: int = 2, tolerated: float = 0.002) -> DataFrame:
     """The language of each text.
 
     Needs doc_id, text and lang; other columns are not read.  Models are counted over
@@ -165,21 +164,20 @@ def identify_languages(docs: DataFrame, folds: int = 4, held_fold: int = 2, tole
     ``held_fold`` of ``folds``.  Returns a row for each row: doc_id, held_out,
     lang_pred (``und`` if the text is null or has no letter, or nothing was learned),
     score (0 to 1) and accepted: false for texts that cost more by letter than all but
-    the share ``tolerated`` of at most ``sample`` training texts.  Ties go to the
-    first language in code-point order.
+    the share ``tolerated`` of that language's training texts.  Ties go to the first
+    language in code-point order.
     """
     held_out = F.coalesce(fold("doc_id", folds) == held_fold, F.lit(False))
     taught = docs.where(~held_out & F.col("lang").isNotNull())
     counts = count_groups(taught).toPandas()
     models = {lang: LetterModel(own["letters"].to_numpy(np.int64), own["n"].to_numpy(np.int64)) for lang, own in counts.groupby("lang")}
 
-    # Bounded by ``sample``, so it can go to all workers.
-    chosen = F.broadcast(hashed_sample(taught.select(F.col("doc_id").alias("of_id")), "of_id", sample))
-    kind = "lang_pred string, score double, accepted boolean, cost double"
-    tried = taught.join(chosen, F.col("doc_id") == F.col("of_id")).select(
-        "lang", F.pandas_udf(_by(Identifier(models)), kind)("text").alias("found"))
-    limits = {row["lang"]: row["limit"] * 1.05 for row in tried.groupBy("lang").agg(
-        F.percentile(F.when(F.col("lang") == F.col("found.lang_pred"), F.col("found.cost")), F.lit(1 - tolerated)).alias("limit")).collect()
-        if row["limit"] is not None}
-    return docs.select("doc_id", held_out.alias("held_out"), F.pandas_udf(_by(Identifier(models, limits)), kind)("text").alias("found")).select(
-        "doc_id", "held_out", "found.lang_pred", "found.score", "found.accepted")
+    found = materialize(docs.select("doc_id", "lang", held_out.alias("held_out"), F.pandas_udf(
+        _by(Identifier(models)), "lang_pred string, score double, cost double")("text").alias("found")).select(
+        "doc_id", "lang", "held_out", "found.*"))
+    limits = found.where(~F.col("held_out") & (F.col("lang") == F.col("lang_pred"))).groupBy(F.col("lang").alias("of_lang")).agg(
+        (F.percentile_approx("cost", 1 - tolerated) * 1.05).alias("limit"))
+    # One row for each language.
+    return found.join(F.broadcast(limits), F.col("lang_pred") == F.col("of_lang"), "left").select(
+        "doc_id", "held_out", "lang_pred", "score",
+        (F.col("cost").isNotNull() & F.coalesce(F.col("cost") <= F.col("limit"), F.lit(True))).alias("accepted"))

@@ -144,3 +144,15 @@ def test_languages_are_told_apart(spark):
     assert len(held) > 50 and (held["lang_pred"] == held["doc_id"].map(truth)).all()
     assert (got["lang_pred"][got["doc_id"] >= 5000] == "und").all() and len(got) == len(rows)
     assert set(language.identify_languages(docs.where("lang is null")).toPandas()["lang_pred"]) == {"und"}
+
+
+def test_rare_languages_have_limits(spark):
+    # One made-up language has 12 texts among 200,000; in the last text every other word is reversed.
+    other = str.maketrans("badokelimnu", "xwqyhçjgöüf")
+    rare = [(100_000 + i, prose(60, i).translate(other), "two") for i in range(12)]
+    odd = (200_000, " ".join(word[::1 - 2 * (i % 2)] for i, word in enumerate(prose(60, 3).translate(other).split())), None)
+    common = spark.range(200_000).selectExpr("id + 1000000 doc_id", "concat('bado keli monu pera ', if(id % 2 = 0, 'situ', 'vezo')) text", "'one' lang")
+    got = language.identify_languages(common.union(spark.createDataFrame([*rare, odd], "doc_id long, text string, lang string"))).where("doc_id < 1000000").toPandas()
+    assert (got["lang_pred"] == "two").all()
+    assert got["accepted"][(got["doc_id"] < 200_000) & ~got["held_out"]].all()
+    assert not got["accepted"][got["doc_id"] == 200_000].any()
