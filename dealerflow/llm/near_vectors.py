@@ -27,8 +27,8 @@ from dealerflow.session import materialize
 BLOCK = 2000
 #: Vectors, counted once for each filter, that a task compares.
 TASK = 40_000
-#: Vectors of fewer dimensions all share one filter.
-FEW_DIMENSIONS = 16
+#: Vectors of fewer dimensions all share one filter, as too many near pairs would pass none in common.
+FEW_DIMENSIONS = 40
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

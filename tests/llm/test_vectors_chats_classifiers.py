@@ -45,6 +45,16 @@ def test_filters_find_nine_of_ten_pairs_at_the_threshold():
     assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(a, b)]) > 0.98
 
 
+@pytest.mark.parametrize("size", [16, 20, 24, 32, 40, 48])
+def test_filters_find_pairs_of_short_vectors(size):
+    rng = np.random.default_rng(5)
+    first, other = near_vectors.unit(rng.standard_normal((3000, size))), rng.standard_normal((3000, size))
+    other -= (other * first).sum(axis=1, keepdims=True) * first
+    second = 0.93 * first + np.sqrt(1 - 0.93 ** 2) * near_vectors.unit(other)
+    a, b = (near_vectors.passed_filters(v, 24, 60, 3.2) for v in (first, second))
+    assert np.mean([len(np.intersect1d(x, y)) > 0 for x, y in zip(a, b)]) > 0.998
+
+
 def test_every_speaker_becomes_the_assistant(spark):
     # A made-up dialogue of three people with an instruction, a repeated turn and odd rows.
     turns = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi <|end|>"), (1, 2, "bob", "Hello 😀"), (1, 2, "bob", "Hello 😀"),
