@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dealerflow.llm import chat, language, mixing, near_duplicates, near_vectors, packing, private_data, quality_classifier, quality_rules, toxicity
+from dealerflow.llm import (chat, clusters, language, mixing, near_duplicates, near_vectors, packing, pieces, private_data,
+                            quality_classifier, quality_rules, toxicity)
 from dealerflow.llm.tokens import tokenizer_file
 
 
@@ -60,3 +62,18 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The language of every document."""
     return language.identify_languages(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding."""
+    return clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def text_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's subword pieces, and the digest of the text they spell."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    encoded = pieces.encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return pieces.decode_ids(encoded, model).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))
