@@ -13,6 +13,7 @@ import codecs
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from dealerflow.llm.text import together
 SPACE = "▁"
 #: Characters of the words that one Python worker remembers, and as many of words met before them.
 REMEMBERED = 2_000_000
+#: Pairs of letters below this code point are looked up in a square table.
+LATIN = 0x250
 _NONE = np.int64(1 << 40)
 
 codecs.register_error("each byte", lambda error: ("�" * (error.end - error.start), error.end))
@@ -54,13 +57,28 @@ class PieceModel:
                      for name, k in zip(self.names, kind)]
         self.silent = {i for i, k in enumerate(kind) if k == kinds.CONTROL}
         self.spaced = {i for name, i in joined.items() if name[0] == SPACE}
-        #: Line ends and the like, which no piece holds, stand alone; other words begin with their spaces.
-        alone = re.escape("".join(c for c in map(chr, range(128)) if c != " " and not any(c in name for name in joined)))
-        self.words = re.compile(f"[{alone}]|{SPACE}*[^{alone}{SPACE}]+|{SPACE}+" if alone else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        self.words = self._cutter(joined)
         self.known: dict[str, bytes] = {}
         self.before: dict[str, bytes] = {}
         self.held = 0
 
+    @staticmethod
+    def _cutter(joined: Iterable[str]) -> re.Pattern:
+        """Cuts texts where no piece reaches across, so that words repeat often and are remembered.
+
+        Digits, line ends and what else no piece joins to anything stand alone.  Other
+        words begin with their spaces, or with marks that follow no letter in any piece.
+        """
+        beside = {pair for name in joined for pair in zip(name, name[1:])}
+        letters = {letter for pair in beside for letter in pair} - {SPACE}
+        alone = set(map(chr, range(128))) - letters - {" "}
+        marks = {letter for letter in letters if not letter.isalpha()}
+        while joining := {mark for letter, mark in beside if mark in marks and letter not in marks and letter != SPACE}:
+            marks -= joining
+        single, mark = (re.escape("".join(sorted(some))) for some in (alone, marks))
+        begin = f"{SPACE}*[{mark}]*" if marks else f"{SPACE}*"
+        return re.compile("|".join([f"{begin}[^{SPACE}{single}{mark}]+", *[f"[{single}]"] * bool(alone), *[f"{SPACE}*[{mark}]+"] * bool(marks), f"{SPACE}+"]))
+
     def _pair_up(self, joined: dict[str, int], scores: list[float]) -> None:
         """List all pairs of symbols that a piece joins, ordered by their numbers, with piece and rank."""
         symbols = dict(joined)
@@ -75,6 +93,8 @@ class PieceModel:
         pairs = sorted((symbols[name[:cut]] * self.span + symbols[name[cut:]], number, ranks[scores[number]])
                        for name, number in joined.items() for cut in range(1, len(name)) if name[:cut] in symbols and name[cut:] in symbols)
         self.pairs, self.pieces, self.ranks = np.ascontiguousarray(np.array([*pairs, (np.iinfo(np.int64).max, 0, _NONE)]).T)
+        latin = self.letters[:LATIN]
+        self.latin = self.rank(latin[:, None], latin[None, :])[0]
         self.lone = {number: name for name, number in symbols.items() if number >= len(self.names)}
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,22 +103,24 @@ class PieceModel:
         at = np.searchsorted(self.pairs, pair)
         return np.where((self.pairs[at] == pair) & (left >= 0) & (right >= 0), self.ranks[at], _NONE), self.pieces[at]
 
-    def merge(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word's pieces."""
-        symbols = self.letters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+    def merge(self, words: list[str]) -> list[bytes]:
+        """The ids of each word's pieces, four bytes each."""
+        letters = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        symbols = self.letters[letters]
         word = np.repeat(np.arange(len(words)), [len(w) for w in words])
         ranks = np.full(len(symbols), _NONE)
-        same = word[:-1] == word[1:]
-        ranks[:-1] = np.where(same, self.rank(symbols[:-1], symbols[1:])[0], _NONE)
-        done: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
+        near = np.maximum(letters[:-1], letters[1:]) < LATIN
+        ranks[:-1][near] = self.latin[letters[:-1][near], letters[1:][near]]
+        ranks[:-1][~near] = self.rank(symbols[:-1][~near], symbols[1:][~near])[0]
+        ranks[:-1][word[:-1] != word[1:]] = _NONE
+        done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
             starts = np.flatnonzero(np.diff(word, prepend=-1))
             best = np.minimum.reduceat(ranks, starts)
             sizes = np.diff(starts, append=len(symbols))
             if (best == _NONE).any():
-                for i in np.flatnonzero(best == _NONE).tolist():
-                    done[word[starts[i]]] = symbols[starts[i]:starts[i] + sizes[i]]
                 open_ = np.repeat(best < _NONE, sizes)
+                done.append((word[~open_], symbols[~open_]))
                 symbols, word, ranks = symbols[open_], word[open_], ranks[open_]
                 continue
             at = self._next_merges(symbols, word, ranks, np.repeat(best, sizes))
@@ -111,7 +133,10 @@ class PieceModel:
                 right = np.minimum(left + 1, len(symbols) - 1)
                 inside = (left < right) & (word[left] == word[right])
                 ranks[left] = np.where(inside, self.rank(symbols[left], symbols[right])[0], _NONE)
-        return done
+        word, symbols = self._with_bytes(*map(np.concatenate, zip(*done))) if done else (word, symbols)
+        order = np.argsort(word, kind="stable")
+        ids, ends = symbols[order].astype("<i4").tobytes(), 4 * np.cumsum(np.bincount(word, minlength=len(words)))
+        return [ids[start:end] for start, end in zip([0, *ends.tolist()], ends.tolist())]
 
     def _next_merges(self, symbols: np.ndarray, word: np.ndarray, ranks: np.ndarray, best: np.ndarray) -> np.ndarray:
         """Places of the pairs to join now: each word's leftmost best one, and further ones of its rank up to
@@ -131,17 +156,17 @@ class PieceModel:
         earlier = np.cumsum(early) - early
         return at[earlier == np.repeat(earlier[first], np.diff(first, append=len(at)))]
 
-    def _with_bytes(self, symbols: np.ndarray) -> np.ndarray:
-        """Letters that are no piece as the pieces of their bytes."""
+    def _with_bytes(self, word: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same with letters that are no piece as the pieces of their bytes."""
         strange = (symbols < 0) | (symbols >= len(self.names))
         if not strange.any():
-            return symbols
+            return word, symbols
         letters = [chr(-1 - s) if s < 0 else self.lone[s] for s in symbols[strange].tolist()]
         sizes = np.ones(len(symbols), np.int64)
         sizes[strange] = [len(letter.encode()) for letter in letters]
         out = np.repeat(symbols, sizes)
         out[np.repeat(strange, sizes)] = self.bytes[np.frombuffer("".join(letters).encode(), np.uint8)]
-        return out
+        return np.repeat(word, sizes), out
 
     def encode(self, texts: Iterable[str | None]) -> list[np.ndarray]:
         """The ids of each text; none for a null text."""
@@ -154,18 +179,18 @@ class PieceModel:
             self.held = sum(map(len, words))
         self.known.update((w, self.before[w]) for w in new if w in self.before)
         new = [w for w in new if w not in self.known]
-        self.known.update((w, self._with_bytes(ids).astype("<i4").tobytes()) for w, ids in zip(new, self.merge(new)))
+        self.known.update(zip(new, self.merge(new)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<i4") for own in split]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text that pieces spell; bytes that make no letter become replacement characters."""
-        runs: list[list[int]] = [[]]
-        for i in ids:
+        ids = list(ids)
+        runs = [ids]
+        if not self.silent.isdisjoint(ids):
             # Bytes on both sides of a mark make no letter together.
-            runs.append([]) if i in self.silent else runs[-1].append(i)
-        runs = [run for run in runs if run]
+            runs = [list(run) for silent, run in groupby(ids, self.silent.__contains__) if not silent]
         text = "".join(b"".join(map(self.said.__getitem__, run)).decode("utf-8", "each byte") for run in runs)
-        return text[1 if runs and runs[0][0] in self.spaced else 0:]
+        return text[1 if runs and runs[0] and runs[0][0] in self.spaced else 0:]
 
 
 @lru_cache(maxsize=2)
