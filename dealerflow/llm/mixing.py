@@ -90,17 +90,18 @@ def take_blocks(docs: DataFrame, weights: Sequence[float], share: float, most: f
                 shard_blocks: int, seed: int) -> DataFrame:
     """One row for each stretch of a document that the mix takes.
 
-    Columns: row (of the input), doc_id, copy (number of the row among those with its
+    Columns: row (doc_id and copy), doc_id, copy (number of the row among those with its
     doc_id), size, source_size, target, turn (how often the source had been used up
     before) and the first and the end of the taken words.  A document that gives
     nothing has one row with nulls in the last three.
     """
     spark = docs.sparkSession
-    same_id = Window.partitionBy("doc_id").orderBy("digest")
+    same_id = Window.partitionBy("doc_id").orderBy("digest", "source")
     light = materialize(docs.select("doc_id", "source", word_count("text").alias("size"),
                                     F.xxhash64("text").alias("digest"))
                         .withColumn("copy", F.row_number().over(same_id)).drop("digest"))
-    light = light.withColumn("row", F.monotonically_increasing_id())
+    # Rows lie in an order of their own, however the table is cut into tasks.
+    light = light.withColumn("row", F.struct("doc_id", "copy"))
     found = light.groupBy("source").agg(F.sum("size").alias("words")).collect()
     found = sorted(found, key=lambda r: (r["source"] is None, r["source"] or ""))
     words = np.array([r["words"] for r in found], np.int64)
@@ -129,7 +130,8 @@ def take_blocks(docs: DataFrame, weights: Sequence[float], share: float, most: f
                                                     F.floor((F.col("start") + F.col("size") - 1) / block_words)))
     begin = F.greatest(F.lit(0), F.col("block") * block_words - F.col("start"))
     end = F.least(F.col("size"), (F.col("block") + 1) * block_words - F.col("start"))
-    return (laid.withColumn("block", F.explode_outer(in_block)).join(drawn, ["number", "block"], "left")
+    # The draws grow with the corpus, so they are shuffled; Spark would judge their size by the few rows they come from.
+    return (laid.withColumn("block", F.explode_outer(in_block)).join(drawn.hint("merge"), ["number", "block"], "left")
             .select("row", "doc_id", "copy", "size", "source_size", "target", "turn",
                     F.when(F.col("turn").isNotNull(), begin).alias("begin"),
                     F.when(F.col("turn").isNotNull(), end).alias("end")))
@@ -182,7 +184,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     spans, copy, digest, of_doc = free_names(docs, "spans", "copy", "digest", "of_doc")
     taken = taken.groupBy(F.col("doc_id").alias(of_doc)).agg(
         F.collect_list(F.struct("copy", "turn", "begin", "end")).alias(spans))
-    same_id = Window.partitionBy("doc_id").orderBy(digest)
+    same_id = Window.partitionBy("doc_id").orderBy(digest, "source")
     numbered = docs.withColumn(digest, F.xxhash64("text")).withColumn(copy, F.row_number().over(same_id))
     own = F.transform(F.filter(spans, lambda s: s["copy"] == F.col(copy)),
                       lambda s: F.struct(s["turn"], s["begin"], s["end"]))
