@@ -8,6 +8,9 @@ turned into text), so no schema inference or per-row Python is needed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +29,41 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Closes the text to be parsed; no text ends in it by chance.
+_END = "end of text 5c1f9e"
+
+
+def last_key_counts(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let the frame that ``build`` makes accept JSON objects with a repeated key; the last one counts.
+
+    Spark's parser refuses such objects unless a session setting allows them.  A
+    frame keeps the setting it was built under, so the session gets its own back.
+    ``build`` takes a DataFrame or a session first.
+    """
+    @wraps(build)
+    def allowed(first, *args, **kwargs) -> DataFrame:
+        conf, key = getattr(first, "sparkSession", first).conf, "spark.sql.variant.allowDuplicateKeys"
+        before = conf.get(key)
+        conf.set(key, "true")
+        try:
+            return build(first, *args, **kwargs)
+        finally:
+            conf.set(key, before)
+
+    return allowed
+
+
 def parse_json_text(text: Column | str) -> Column:
     """JSON text as a VARIANT; NULL unless it is one complete value.
 
-    The parser alone stops after the first value and ignores what follows.
-    So the text is parsed as a field between others: trailing text, a second
-    value or a repeated key then breaks the whole, and white space of any
-    kind around the value is accepted as JSON allows.
+    The parser alone stops after the first value and ignores what follows.  So the
+    text is parsed as the first of two array elements: trailing text or a second
+    value then breaks the whole.  Objects may repeat a key in frames built under
+    ``last_key_counts``.
     """
-    whole = F.try_parse_json(F.concat(F.lit('{"value":'), _col(text), F.lit(',"end":1}')))
-    fields = F.size(F.try_variant_get(whole, "$", "map<string,variant>"))
-    return F.when((fields == 2) & (F.try_variant_get(whole, "$.end", "int") == 1),
-                  F.variant_get(whole, "$.value", "variant"))
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(f',"{_END}"]')))
+    complete = (F.size(F.try_variant_get(whole, "$", "array<variant>")) == 2) & (F.try_variant_get(whole, "$[1]", "string") == _END)
+    return F.when(complete, F.variant_get(whole, "$[0]", "variant"))
 
 
 def _opens_object(text: Column | str) -> Column:

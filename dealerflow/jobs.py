@@ -36,8 +36,8 @@ def silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _kept(spark: SparkSession, result: DataFrame, job: str, tables_dir: str) -> DataFrame:
-    """``result`` as the newest version of the job's table, read back from that version."""
-    return spark.read.parquet(write_version(result, result_dir(spark, job, tables_dir), keep_readable=True))
+    """``result`` in place of what the job's table held, read back from it."""
+    return spark.read.parquet(write_version(result, result_dir(spark, job, tables_dir)))
 
 
 def clean_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def parse_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed lines that are not JSON objects, with the reason, written to a
     quarantine table in the shared folder and read back from it."""
-    return _kept(spark, feed_source.feed_rejects(feed_lines(spark, tables_dir)), "feed-quarantine", tables_dir)
+    return _kept(spark, feed_source.feed_rejects(feed_lines(spark, tables_dir)), "feed-rejects", tables_dir)
 
 
 def dedupe_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -49,7 +49,7 @@ def estimate_prices(listings: DataFrame, since: str = "2020-09-01") -> DataFrame
     """
     dated = _price_features(listings.withColumn("day", calendar_date("listed_date")))
     known = require_values(dated, ["price"]).where(
-        (F.col("day") < F.lit(since).cast("date")) & F.col("price").between(0.005, 1e12)).withColumn("log_price", F.log("price"))
+        (F.col("day") < F.lit(since).cast("date")) & (F.col("price") > 0) & (F.col("price") < float("inf"))).withColumn("log_price", F.log("price"))
     asked = dated.where(F.col("day") >= F.lit(since).cast("date"))
     least, most = known.agg(F.min("log_price"), F.max("log_price")).first()
     if least is None:

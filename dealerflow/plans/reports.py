@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dealerflow.functions.json import is_json_object, json_kind, last_key_counts, parse_json_text
 from dealerflow.operators.joins import attach_group_stats
 from dealerflow.operators.projections import filter_present
 from dealerflow.plans.analyses import _SILVER
@@ -200,6 +201,7 @@ FROM days JOIN firsts f ON f.vin = days.vin AND f.r = 1 JOIN lasts l ON l.vin =
 """
 
 
+@last_key_counts
 def fetch_report(pages: DataFrame) -> DataFrame:
     """Per HTTP status of the stored page fetches: fetches, distinct pages,
     pages fetched more than once, bodies present, bodies holding records,
@@ -208,7 +210,6 @@ def fetch_report(pages: DataFrame) -> DataFrame:
     One pass: each fetch is classified with column expressions, then one
     grouped aggregate; refetches come from a per-(status, page) count.
     """
-    from dealerflow.functions.json import is_json_object, json_kind, parse_json_text
     v = parse_json_text("body")
     has_data = F.coalesce(is_json_object("body") & json_kind(v, "$.data").startswith("ARRAY"),
                           F.lit(False))

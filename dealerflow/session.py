@@ -65,12 +65,10 @@ def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and return a
     DataFrame reading it back, so later actions reuse it instead of
     recomputing its lineage.  Survives the loss of executors (unlike a local
-    checkpoint).  Without a configured folder, ``df`` is returned unchanged.
+    checkpoint).  Without a configured folder this is an error, because callers
+    rely on rows that stay as they are.
     """
     sc = df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        path = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if not path:
-            return df
-        sc.setCheckpointDir(path)
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
     return df.checkpoint(eager=True)

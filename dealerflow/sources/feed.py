@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dealerflow.functions.json import (created_timestamp, is_json_object, parse_json_text,
+from dealerflow.functions.json import (created_timestamp, is_json_object, last_key_counts, parse_json_text,
                                        record_columns, with_json_objects)
 
 # Record fields a parsed feed line carries, in output order.
@@ -23,6 +23,7 @@ REJECT_NOT_OBJECT = "not_object"
 REJECT_MALFORMED = "malformed"
 
 
+@last_key_counts
 def parse_records(lines: DataFrame, fields: list[str] | None = None,
                   keep: list[str] | None = None) -> DataFrame:
     """Typed record fields of the lines whose value is a JSON object.
@@ -53,6 +54,7 @@ def reject_reason(value: Column) -> Column:
             .otherwise(F.lit(REJECT_MALFORMED)))
 
 
+@last_key_counts
 def feed_rejects(lines: DataFrame) -> DataFrame:
     """Feed lines that are not JSON objects, with the reason."""
     reason = reject_reason(F.col("value"))
@@ -61,10 +63,10 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
 
 
 def parse_with_quarantine(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Write the lines that are not records to the ``quarantine`` table (a new
-    committed version) and return the parsed records."""
+    """Write the lines that are not records to the ``quarantine`` table, in
+    place of what it held, and return the parsed records."""
     from dealerflow.sources.tables import write_version
-    write_version(feed_rejects(lines), quarantine, keep_readable=True)
+    write_version(feed_rejects(lines), quarantine)
     return parse_feed(lines)
 
 
@@ -80,6 +82,7 @@ def with_line_id(value: Column, line_id: Column) -> Column:
     return F.when(empty, F.concat(head, F.lit("}"))).otherwise(F.concat(head, F.lit(","), rest))
 
 
+@last_key_counts
 def append_feed(lines: DataFrame, path: str) -> None:
     """Append the lines holding JSON objects to a JSON-lines folder (UTF-8)."""
     records = lines.where(is_json_object("value"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dealerflow.functions.json import json_kind, parse_json_text, record_columns, with_json_objects
+from dealerflow.functions.json import json_kind, last_key_counts, parse_json_text, record_columns, with_json_objects
 
 # Record fields kept from a page, in output order.
 PAGE_FIELDS = ["id", "vin", "created_at", "make", "model", "year", "body_style", "fuel",
@@ -17,6 +17,7 @@ def _records(frame: DataFrame, key: str, array: Column) -> DataFrame:
     return rec.select(key, *record_columns(F.col("_r"), PAGE_FIELDS))
 
 
+@last_key_counts
 def unnest_responses(pages: DataFrame, body: str = "body") -> DataFrame:
     """One row per element of the ``data`` array of each response body.
 
@@ -28,6 +29,7 @@ def unnest_responses(pages: DataFrame, body: str = "body") -> DataFrame:
     return _records(ok, "page_id", F.variant_get(F.col("_v"), "$.data", "array<variant>"))
 
 
+@last_key_counts
 def read_pages(spark: SparkSession, path: str, glob: str = "*.staging") -> DataFrame:
     """Records from staged page files, each a JSON array (often indented).
 

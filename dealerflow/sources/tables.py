@@ -70,17 +70,12 @@ def _set_aside(spark: SparkSession, table: str, newest: str) -> None:
 
 
 def write_version(df: DataFrame, table: str, fmt: str = "parquet", batch_id: int | None = None,
-                  options: dict[str, str] | None = None, keep_readable: bool = False) -> str:
-    """Write ``df`` as the new committed version of ``table``; returns its folder.
-
-    With ``keep_readable`` earlier versions stay in place, for readers that still
-    hold them.
-    """
+                  options: dict[str, str] | None = None) -> str:
+    """Write ``df`` as the new committed version of ``table``; returns its folder."""
     version = new_version(batch_id)
     target = f"{table.rstrip('/')}/{VERSION_KEY}={version}"
     df.write.mode("errorifexists").format(fmt).options(**(options or {})).save(target)
-    if not keep_readable:
-        _set_aside(df.sparkSession, table, version)
+    _set_aside(df.sparkSession, table, version)
     return target
 
 

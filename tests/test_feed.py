@@ -12,6 +12,7 @@ from dealerflow.functions.json import utc_timestamp
 from dealerflow.plans import feed as feed_plan
 from dealerflow.schema import API_PAGE_SCHEMA, FEED_LINE_SCHEMA
 from dealerflow.sources import feed, pages
+from dealerflow.streaming import feed as feed_stream
 from dealerflow.streaming.feed import STATE_FIELDS
 
 
@@ -70,7 +71,7 @@ def test_rejects_cover_the_rest(spark):
 def test_every_line_is_one_record_or_one_reject(spark):
     # Lines made up for the test: joined, trailing and repeated parts, and white space.
     lines = {'{"id":"a"}{"id":"b"}': "malformed", '{"id":"a"} junk}': "malformed", '{"id":"a"},"y":1': "malformed",
-             '{"id":"a","id":"b"}': "malformed", "[1] x]": "malformed", '{"id":"a"}}': "malformed", '"x"': "not_object",
+             '{"id":"a","id":"b"}': None, "[1] x]": "malformed", '{"id":"a"}}': "malformed", '"x"': "not_object",
              " [1]\t": "not_object", "\r": "empty", '{"id":"a"}\r': None, '\t{"id":"a"}\t ': None, "{}": None}
     rows = [(i, "f", T0, value) for i, value in enumerate(lines)]
     df = spark.createDataFrame(rows, FEED_LINE_SCHEMA)
@@ -172,3 +173,19 @@ def test_times_are_utc_whatever_the_session_zone(spark):
         assert stamped.first().created_at == "2024-03-15 12:00:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_objects_with_a_repeated_key_are_records(spark, scratch):
+    lines = [(1, '{"id":"1","note":{"a":1,"a":2}}'), (2, '{"id":"1","id":"2"}'), (3, '{"id":"3"} {"id":"4"}'),
+             (4, '{"id":"5"},"end":1'), (5, '{"id":"6"}],[1'), (6, '[{"id":"7"}]')]
+    frame = spark.createDataFrame(lines, "line_id long, value string").selectExpr(
+        "line_id", "'f' AS file_name", "timestamp'2024-03-01 00:00:00' AS arrived_at", "value")
+    setting = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    assert {r["line_id"]: r["id"] for r in feed.parse_feed(frame).collect()} == {1: "1", 2: "2"}
+    assert {r["line_id"]: r["reason"] for r in feed.feed_rejects(frame).collect()} == {
+        3: "malformed", 4: "malformed", 5: "malformed", 6: "not_object"}
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == setting
+    frame.write.parquet(f"{scratch}/lines")
+    seen = feed.parse_records(feed_stream.feed_line_stream(spark, f"{scratch}/lines"), ["id"], ["line_id"])
+    seen.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/c").trigger(availableNow=True).start(f"{scratch}/out").awaitTermination()
+    assert {r["line_id"]: r["id"] for r in spark.read.parquet(f"{scratch}/out").collect()} == {1: "1", 2: "2"}
