@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import csv
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +28,31 @@ CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "encod
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
+def _first_line(spark: SparkSession, file: str) -> str:
+    """The first line of a text file, compressed or not; empty for an empty file."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    content = path.getFileSystem(conf).open(path)
+    try:
+        codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+        plain = codec.createInputStream(content) if codec else content
+        return jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(plain, "UTF-8")).readLine() or ""
+    finally:
+        content.close()
+
+
 def _by_header(spark: SparkSession, path: str | list[str], glob: str | None) -> dict[str, list[str]]:
     """The files below ``path``, grouped by their header lines.
 
-    First lines are picked where the files are read; what reaches the driver is
-    the list of files, which it keeps for any read.
+    Only the list of files and the first line of each is read, not the rows.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
-    lines = (reader.option("pathGlobFilter", glob) if glob else reader).text(path).select(
-        F.monotonically_increasing_id().alias("row"), "value", F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"))
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    found = (reader.option("pathGlobFilter", glob) if glob else reader).load(path).select("path").collect()
+    files = sorted(row["path"] for row in found)
     groups: dict[str, list[str]] = {}
-    for file, header in lines.where("start = 0").groupBy("file").agg(F.min_by("value", "row")).collect():
-        groups.setdefault(header.lstrip("\ufeff"), []).append(file)
+    with ThreadPoolExecutor(max_workers=32) as pool:
+        for file, header in zip(files, pool.map(lambda file: _first_line(spark, file), files)):
+            groups.setdefault(header.lstrip("\ufeff"), []).append(file)
     return groups
 
 

@@ -169,6 +169,53 @@ def maintain_current(lines: DataFrame, work_folder: str,
     return configure(lines.writeStream.foreachBatch(merge), f"{root}/checkpoint", once).start()
 
 
+HOURLY_SCHEMA = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("make", T.StringType()),
+                              T.StructField("offer_count", T.LongType()), T.StructField("avg_price", T.DoubleType())])
+
+
+def hourly_prices(lines: DataFrame) -> DataFrame:
+    """Offers and their mean price per make and hour (UTC) in which they were made.
+
+    A redelivered line counts once.  Works on a table of lines or a stream of them;
+    as a stream it has no watermark, so a line counts however late it comes.
+    """
+    offers = parse_records(lines.withColumn("digest", line_digest(F.col("value"))), ["created_at", "make", "price"],
+                           keep=["digest"]).where(F.col("created_at").isNotNull()).dropDuplicates(["digest"])
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("created_at") / 3600) * 3600)
+    return offers.groupBy(hour.alias("hour_start"), "make").agg(
+        F.count("*").alias("offer_count"), F.avg("price").alias("avg_price"))
+
+
+def maintain_hourly_prices(lines: DataFrame, work_folder: str, once: bool = True) -> StreamingQuery:
+    """Keep ``hourly_prices`` current as lines arrive.
+
+    The state store holds each hour's counts and the digests of all lines seen, and hands
+    on only the hours that a micro-batch changed.  These replace their old rows in a table
+    kept by day, so a late line rewrites the day it belongs to and no other.  A
+    replayed micro-batch puts the same rows in the same place.  ``read_hourly_prices``
+    reads the table; it and the checkpoint live below ``work_folder``.
+    """
+    root = work_folder.rstrip("/")
+
+    def put(batch: DataFrame, batch_id: int) -> None:
+        changed = materialize(batch)
+        day = F.floor(F.unix_seconds("hour_start") / 86400).cast("int").alias("bucket")
+        days = [row[0] for row in changed.select(day).distinct().collect()]
+        if days:
+            known = tables.read_buckets(batch.sparkSession, f"{root}/hours", HOURLY_SCHEMA, days)
+            new = changed.select(F.col("hour_start").alias("hour"), F.col("make").alias("of_make"))
+            same = (F.col("hour_start") == F.col("hour")) & F.col("make").eqNullSafe(F.col("of_make"))
+            rows = known.join(new, same, "left_anti").unionByName(changed)
+            tables.write_buckets(rows.select("*", day), f"{root}/hours", batch_id)
+
+    return configure(hourly_prices(lines).writeStream.outputMode("update").foreachBatch(put), f"{root}/checkpoint", once).start()
+
+
+def read_hourly_prices(spark: SparkSession, work_folder: str) -> DataFrame:
+    """The table that ``maintain_hourly_prices`` keeps."""
+    return tables.read_buckets(spark, f"{work_folder.rstrip('/')}/hours", HOURLY_SCHEMA)
+
+
 def relay_topic(raw: DataFrame, sink_format: str, sink_options: Mapping[str, str],
                 checkpoint: str, once: bool = True) -> StreamingQuery:
     """Move raw records from one topic to another, cleaned.
@@ -238,6 +285,23 @@ FROM state
 """
 
 
+def _hourly_sql() -> str:
+    from dealerflow.sources.feed import _OBJECT_LINES, _record_sql
+    return f"""
+WITH offers AS (
+  SELECT DISTINCT value,
+{_record_sql(["created_at", "make", "price"])}
+  FROM ({_OBJECT_LINES})
+)
+SELECT date_trunc('hour', created_at) AS hour_start, make, count(*) AS offer_count, avg(price) AS avg_price
+FROM offers WHERE created_at IS NOT NULL
+GROUP BY 1, 2
+"""
+
+
+HOURLY_FEED_PRICES_SQL = _hourly_sql()
+
+
 def _clean_sql() -> str:
     from dealerflow.sources.feed import _OBJECT_LINES, _record_sql
     return f"""

@@ -27,6 +27,22 @@ from dealerflow.streaming.common import configure
 _FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
+def _land(spark: SparkSession, table: str, batch_id: int, rows: Callable[[], DataFrame]) -> str:
+    """Give a micro-batch its place in ``table`` in one step, unless an earlier try has."""
+    place = f"{table.rstrip('/')}/batch-{batch_id:020d}"
+    if not path_exists(spark, place):
+        written = f"{table.rstrip('/')}/.batch-{batch_id}-{uuid4().hex}"
+        rows().write.parquet(written)
+        move_into_place(spark, written, place)
+    return place
+
+
+def _file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int) -> DataFrame:
+    """Paths of CSV files as they appear."""
+    return (spark.readStream.format("binaryFile").schema(_FILES).option("pathGlobFilter", "*.csv")
+            .option("maxFilesPerTrigger", max_files_per_trigger).load(folder).select("path"))
+
+
 def land_files(spark: SparkSession, folder: str, target: str, checkpoint: str,
                change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
                max_files_per_trigger: int = 1000, once: bool = True) -> StreamingQuery:
@@ -38,19 +54,33 @@ def land_files(spark: SparkSession, folder: str, target: str, checkpoint: str,
     micro-batch finds it taken.  ``read_landed`` reads the table.
     ``once`` processes what has arrived and stops.
     """
-    root = target.rstrip("/")
+    def land(batch: DataFrame, batch_id: int) -> None:
+        files = [row["path"] for row in batch.collect()]
+        if files:
+            _land(batch.sparkSession, target, batch_id, lambda: change(read_bronze(batch.sparkSession, files)))
 
+    return configure(_file_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(land), checkpoint, once).start()
+
+
+def land_and_clean_files(spark: SparkSession, folder: str, bronze: str, silver: str, checkpoint: str,
+                         max_files_per_trigger: int = 1000, once: bool = True) -> StreamingQuery:
+    """Land source files in a bronze table as they appear and clean them into a silver table.
+
+    One stream feeds both tables.  A micro-batch reads its files once, into bronze; its
+    silver rows come from what it landed there.  Each half gets its place in one step,
+    and a micro-batch that stopped between the two goes on with the second, so both
+    tables hold every file exactly once whenever the stream is restarted.  Files may have
+    different headers, as for ``land_files``.  ``silver_stream`` feeds gold tables from
+    silver, so that no analysis cleans again; ``read_landed`` reads either table.
+    """
     def land(batch: DataFrame, batch_id: int) -> None:
-        place, session = f"{root}/batch-{batch_id:020d}", batch.sparkSession
+        session = batch.sparkSession
         files = [row["path"] for row in batch.collect()]
-        if files and not path_exists(session, place):
-            written = f"{root}/.batch-{batch_id}-{uuid4().hex}"
-            change(read_bronze(session, files)).write.parquet(written)
-            move_into_place(session, written, place)
-
-    files = (spark.readStream.format("binaryFile").schema(_FILES).option("pathGlobFilter", "*.csv")
-             .option("maxFilesPerTrigger", max_files_per_trigger).load(folder).select("path"))
-    return configure(files.writeStream.foreachBatch(land), checkpoint, once).start()
+        if files:
+            landed = _land(session, bronze, batch_id, lambda: read_bronze(session, files))
+            _land(session, silver, batch_id, lambda: clean_listings(session.read.parquet(landed)))
+
+    return configure(_file_stream(spark, folder, max_files_per_trigger).writeStream.foreachBatch(land), checkpoint, once).start()
 
 
 def read_landed(spark: SparkSession, target: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -131,3 +132,42 @@ def test_growing_feed_files_land_line_by_line(spark, scratch):
     lines = feed_stream.feed_line_stream(spark, f"{scratch}/lines")
     feed_stream.maintain_current(lines, f"{scratch}/work", buckets=2).awaitTermination()
     assert {r.id for r in feed_stream.read_current(spark, f"{scratch}/work").collect()} == {"a", "b", "c"}
+
+
+def test_a_stop_between_bronze_and_silver_loses_and_repeats_nothing(spark, scratch, monkeypatch):
+    args = (f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/silver", f"{scratch}/checkpoint")
+    rows = [batch_rows(spark, 0), batch_rows(spark, 10)]
+    land(spark, rows[0], args[0], "a.csv")
+    listings.land_and_clean_files(spark, *args).awaitTermination()
+    land(spark, rows[1], args[0], "b.csv")
+
+    def fail(_):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(listings, "clean_listings", fail)
+        with pytest.raises(Exception, match="stopped for the test"):
+            listings.land_and_clean_files(spark, *args).awaitTermination()
+    assert listings.read_landed(spark, args[1]).count() == 8 and listings.read_landed(spark, args[2]).count() == 4
+    for _ in range(2):
+        listings.land_and_clean_files(spark, *args).awaitTermination()
+    assert listings.read_landed(spark, args[1]).count() == 8
+    expected = clean_listings(rows[0].unionByName(rows[1]))
+    assert_same_rows(listings.read_landed(spark, args[2]), expected.toPandas())
+
+
+def test_hours_are_corrected_by_late_lines_and_replays_change_nothing(spark, scratch):
+    def offer(minute: str, price: int | None, make: str | None = "Mini") -> str:
+        return json.dumps({"id": "x", "createdAt": f"2024-03-01 {minute}:00", "vehicle": {"make": make}, "retailListing": {"price": price}})
+
+    # Made-up lines: the second run brings a late one, a redelivered one and one without price.
+    runs = [[offer("10:05", 100), offer("11:10", 50), offer("11:20", 10, None)],
+            [offer("10:59", 300), offer("10:05", 100), offer("11:30", None), "no record"], []]
+    number = 0
+    for run in runs:
+        rows = [(number + i, "f", dt.datetime(2024, 3, 9), value) for i, value in enumerate(run)]
+        number += len(rows)
+        spark.createDataFrame(rows, FEED_LINE_SCHEMA).write.mode("append").parquet(f"{scratch}/lines")
+        feed_stream.maintain_hourly_prices(feed_stream.feed_line_stream(spark, f"{scratch}/lines"), scratch).awaitTermination()
+    got = {(r["hour_start"].hour, r["make"]): (r["offer_count"], r["avg_price"]) for r in feed_stream.read_hourly_prices(spark, scratch).collect()}
+    assert got == {(10, "Mini"): (2, 200.0), (11, "Mini"): (2, 50.0), (11, None): (1, 10.0)}
