@@ -18,6 +18,7 @@ from dealerflow.schema import FEED_LINE_SCHEMA, SILVER_COLUMNS
 from dealerflow.session import materialize
 from dealerflow.sources import tables
 from dealerflow.sources.feed import parse_records
+from dealerflow.sources.growing import GrowingLines
 from dealerflow.streaming.common import configure
 
 # Record fields the silver mapping needs.
@@ -42,41 +43,62 @@ def feed_line_stream(spark: SparkSession, folder: str, fmt: str = "parquet",
     return reader.load(folder)
 
 
-def land_feed_files(spark: SparkSession, folder: str, target: str, glob: str = "*.jsonl") -> int:
-    """Land the new lines of growing JSON-lines files; returns their number.
+# Lines that each feed file had before and after the last micro-batch that added some.
+_FILE_LINES = "file_name string, before long, lines long, batch long"
 
-    Run it again whenever files may have grown: it lands what has been added
-    since, each line once, and a line counts once its line feed is there.  Lines get
-    line_id (unique, rising within a file and kept for good), file_name, line_no (from
-    1), arrived_at (when landed) and value.  A run's lines appear in one step, so a run
-    that fails leaves nothing, but only one may run at a time.  ``feed_line_stream``
-    reads them for all other feed jobs.
+
+def land_feed_files(spark: SparkSession, folder: str, target: str, glob: str = "*.jsonl", once: bool = True) -> StreamingQuery:
+    """Land the new lines of growing JSON-lines files, each line once.
+
+    A micro-batch reads only what was added since the one before.  A line counts once its
+    line feed is there.  Lines get line_id (unique, rising within a file and kept for good),
+    file_name, line_no (from 1), arrived_at (when landed) and value.  Each micro-batch's lines
+    appear in one step, and a replayed one finds its place taken.  The checkpoint lies
+    below ``target``, so only one stream may land there.  Files may only grow.
+    ``once`` lands what has arrived before the function returns.  ``feed_line_stream``
+    reads the lines for all other feed jobs.
     """
     root = target.rstrip("/")
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        session, place = batch.sparkSession, f"{root}/lines-{batch_id:020d}"
+        if tables.path_exists(session, place):
+            return
+        new = materialize(batch)
+        # One row for each stretch of a file, and one for each file that grew.
+        stretches = new.groupBy(F.col("file_name").alias("of"), F.col("stretch").alias("from")).agg(F.count("*").alias("lines"))
+        if stretches.isEmpty():
+            return
+        bucket = F.pmod(F.xxhash64("file_name"), F.lit(64)).cast("int").alias("bucket")
+        grown = stretches.groupBy(F.col("of").alias("file_name")).agg(F.sum("lines").alias("added"))
+        known = tables.read_buckets(session, f"{root}/_files", T.StructType.fromDDL(_FILE_LINES),
+                                    [row[0] for row in grown.select(bucket).distinct().collect()])
+        # An earlier try of this micro-batch may have counted its lines already.
+        before = F.when(F.col("batch") == batch_id, F.col("before")).otherwise(F.coalesce("lines", F.lit(0)))
+        counted = materialize(known.join(grown, "file_name", "full").select(
+            "file_name", F.when(F.col("added").isNull(), F.col("before")).otherwise(before).alias("before"),
+            F.when(F.col("added").isNull(), F.col("lines")).otherwise(before + F.col("added")).alias("lines"),
+            F.when(F.col("added").isNull(), F.col("batch")).otherwise(batch_id).alias("batch")))
+        tables.write_buckets(counted.select("*", bucket), f"{root}/_files", batch_id)
+        everywhere, in_file = Window.orderBy("of", "from"), Window.partitionBy("of").orderBy("from")
+        preceding = (Window.unboundedPreceding, -1)
+        starts = stretches.join(counted.select(F.col("file_name").alias("of"), "before"), "of").select(
+            "of", "from", F.coalesce(F.sum("lines").over(everywhere.rowsBetween(*preceding)), F.lit(0)).alias("first_id"),
+            (F.col("before") + F.coalesce(F.sum("lines").over(in_file.rowsBetween(*preceding)), F.lit(0))).alias("first_no"))
+        written = f"{root}/.landing-{uuid4().hex}"
+        new.join(starts, (F.col("file_name") == F.col("of")) & (F.col("stretch") == F.col("from"))).select(
+            (F.lit(batch_id << 40) + F.col("first_id") + F.col("nth") + 1).alias("line_id"), "file_name",
+            (F.col("first_no") + F.col("nth") + 1).alias("line_no"), F.current_timestamp().alias("arrived_at"),
+            F.col("value").cast("string").alias("value")).write.parquet(written)
+        tables.move_into_place(session, written, place)
+
+    spark.dataSource.register(GrowingLines)
     tables.make_folder(spark, root)
-    landed = spark.read.schema(LANDED_SCHEMA).option("recursiveFileLookup", "true").parquet(root)
-    done = landed.groupBy(F.col("file_name").alias("of")).agg(F.max("line_no").alias("done"))
-    last = landed.agg(F.max("line_id")).first()[0] or 0
-
-    text = spark.read.option("pathGlobFilter", glob).option("lineSep", "\n").text(folder).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_size").alias("size"),
-        F.monotonically_increasing_id().alias("row"), "value")
-    in_file = Window.partitionBy("file_name").orderBy("row")
-    numbered = text.withColumn("line_no", F.row_number().over(in_file).cast("long")).withColumn(
-        "end", F.sum(F.octet_length("value") + 1).over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
-    new = numbered.where("end <= size").join(done, F.col("file_name") == F.col("of"), "left").where(
-        F.col("line_no") > F.coalesce("done", F.lit(0))).select("file_name", "line_no", "value")
-    new = materialize(new)
-    # Files follow each other in the numbering; there is one row for each.
-    counts = new.groupBy(F.col("file_name").alias("of")).agg(F.count("*").alias("lines"), F.min("line_no").alias("first"))
-    before = F.coalesce(F.sum("lines").over(Window.orderBy("of").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    starts = counts.withColumn("start", before + last + 1 - F.col("first"))
-    written = f"{root}/.landing-{uuid4().hex}"
-    new.join(starts, F.col("file_name") == F.col("of")).select(
-        (F.col("start") + F.col("line_no")).alias("line_id"), "file_name", "line_no",
-        F.current_timestamp().alias("arrived_at"), "value").write.parquet(written)
-    tables.move_into_place(spark, written, f"{root}/lines-{last + 1:020d}-{uuid4().hex}")
-    return new.count()
+    lines = spark.readStream.format(GrowingLines.name()).option("path", folder).option("glob", glob).load()
+    query = configure(lines.writeStream.foreachBatch(land), f"{root}/_checkpoint", once).start()
+    if once:
+        query.awaitTermination()
+    return query
 
 
 def clean_records(lines: DataFrame) -> DataFrame:

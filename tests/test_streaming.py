@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from dealerflow.plans import feed as feed_plan
 from dealerflow.plans.cleaning import clean_listings
 from dealerflow.plans.incremental import SPECS
 from dealerflow.schema import BRONZE_COLUMNS, FEED_LINE_SCHEMA
-from dealerflow.sources import bronze, tables
+from dealerflow.sources import bronze, growing, tables
 from dealerflow.streaming import feed as feed_stream
 from dealerflow.streaming import listings
 from tests.compare import assert_same_rows
@@ -115,7 +116,7 @@ def test_growing_feed_files_land_line_by_line(spark, scratch):
     folder, seen = f"{scratch}/feed", {}
     os.makedirs(folder)
     # Feed files made up for the test; the last line of a file is complete only later.
-    steps = [{"feed-000.jsonl": '{"id":"a"}\n{"id":"b","note":"Zürich"}\n{"id":', "feed-001.jsonl": "\n"},
+    steps = [{"feed-000.jsonl": '\ufeff{"id":"a"}\n{"id":"b","note":"Zürich"}\n{"id":', "feed-001.jsonl": "\n"},
              {"feed-000.jsonl": '"c"}\r\n\n', "feed-002.jsonl": '{"id":"a"}\n'}, {}]
     for step in steps:
         for name, text in step.items():
@@ -171,3 +172,37 @@ def test_hours_are_corrected_by_late_lines_and_replays_change_nothing(spark, scr
         feed_stream.maintain_hourly_prices(feed_stream.feed_line_stream(spark, f"{scratch}/lines"), scratch).awaitTermination()
     got = {(r["hour_start"].hour, r["make"]): (r["offer_count"], r["avg_price"]) for r in feed_stream.read_hourly_prices(spark, scratch).collect()}
     assert got == {(10, "Mini"): (2, 200.0), (11, "Mini"): (2, 50.0), (11, None): (1, 10.0)}
+
+
+def test_lines_of_growing_files_are_read_once_in_stretches(tmp_path, monkeypatch):
+    monkeypatch.setattr(growing, "BLOCK", 7)
+    monkeypatch.setattr(growing, "STRETCH", 10)
+    rng, text = random.Random(6), b""
+    reader, offset, found = growing.GrowingLinesReader(str(tmp_path), "*.jsonl"), {}, b""
+    for _ in range(40):
+        text += b"".join(rng.choices([b"\n", b"a", b"long" * 5, "ü".encode(), b"\r"], k=rng.randrange(12)))
+        (tmp_path / "a.jsonl").write_bytes(text)
+        (tmp_path / "_b.jsonl").write_bytes(text)
+        end = reader.latestOffset()
+        for part in reader.partitions(offset, end):
+            rows = [value for batch in reader.read(part) for value in batch["value"].to_pylist()]
+            found += b"".join(line + b"\n" for line in rows)
+        offset = end
+        assert found == text[:text.rfind(b"\n") + 1]
+
+
+def test_a_repeated_try_numbers_lines_alike(spark, scratch, monkeypatch):
+    os.makedirs(f"{scratch}/feed")
+    for first in (True, False):
+        with open(f"{scratch}/feed/f.jsonl", "a", encoding="utf-8") as file:
+            file.write("one\ntwo\n")
+        if first:
+            feed_stream.land_feed_files(spark, f"{scratch}/feed", f"{scratch}/lines")
+    with monkeypatch.context() as broken:
+        # The run stops after it has counted the lines and before they appear.
+        broken.setattr(tables, "move_into_place", None)
+        with pytest.raises(Exception):
+            feed_stream.land_feed_files(spark, f"{scratch}/feed", f"{scratch}/lines")
+    feed_stream.land_feed_files(spark, f"{scratch}/feed", f"{scratch}/lines")
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/lines").collect()
+    assert sorted((r["line_no"], r["value"]) for r in rows) == [(1, "one"), (2, "two"), (3, "one"), (4, "two")]
