@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-#: New bytes of one file that one task reads, give or take a line.
+#: New bytes that one task reads, of one file or several, give or take a line.
 STRETCH = 64 << 20
 #: Bytes read at a time.
 BLOCK = 4 << 20
@@ -22,11 +22,11 @@ _MARK = b"\xef\xbb\xbf"
 _SCHEMA = pa.schema([("file_name", pa.string()), ("stretch", pa.int64()), ("nth", pa.int64()), ("value", pa.binary())])
 
 
-class Stretch(InputPartition):
-    """The lines of ``path`` that begin from byte ``start`` up to before ``end``."""
+class Stretches(InputPartition):
+    """What one task reads: for each stretch its file, first byte, end, and the end of the file's last line."""
 
-    def __init__(self, path: str, start: int, end: int, last: int):
-        self.path, self.start, self.end, self.last = path, start, end, last
+    def __init__(self, stretches: list[tuple[str, int, int, int]]):
+        self.stretches = stretches
 
 
 def last_line_end(file: pa.NativeFile, start: int, size: int) -> int:
@@ -95,21 +95,29 @@ class GrowingLinesReader(DataSourceStreamReader):
                     self.ends[name] = (info.size, last_line_end(file, end, info.size))
         return {name: end for name, (_, end) in self.ends.items()}
 
-    def partitions(self, start: dict, end: dict) -> list[Stretch]:
-        return [Stretch(f"{self.folder.rstrip('/')}/{name}", first, min(first + STRETCH, last), last)
-                for name, last in sorted(end.items()) for first in range(start.get(name, 0), last, STRETCH)]
-
-    def read(self, partition: Stretch) -> Iterator[pa.RecordBatch]:
-        files, path = fs.FileSystem.from_uri(partition.path)
-        name, nth = path.rsplit("/", 1)[1], 0
-        with files.open_input_file(path) as file:
-            for lines in lines_between(file, partition.start, partition.end, partition.last):
-                if partition.start == 0 and nth == 0 and lines:
-                    lines[0] = lines[0].removeprefix(_MARK)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([name] * len(lines), pa.string()), pa.array([partition.start] * len(lines), pa.int64()),
-                    pa.array(range(nth, nth + len(lines)), pa.int64()), pa.array(lines, pa.binary())], schema=_SCHEMA)
-                nth += len(lines)
+    def partitions(self, start: dict, end: dict) -> list[Stretches]:
+        tasks, size = [[]], 0
+        for name, last in sorted(end.items()):
+            for first in range(start.get(name, 0), last, STRETCH):
+                until = min(first + STRETCH, last)
+                if size and size + until - first > STRETCH:
+                    tasks, size = [*tasks, []], 0
+                tasks[-1].append((f"{self.folder.rstrip('/')}/{name}", first, until, last))
+                size += until - first
+        return [Stretches(stretches) for stretches in tasks if stretches]
+
+    def read(self, partition: Stretches) -> Iterator[pa.RecordBatch]:
+        for uri, start, end, last in partition.stretches:
+            files, path = fs.FileSystem.from_uri(uri)
+            name, nth = path.rsplit("/", 1)[1], 0
+            with files.open_input_file(path) as file:
+                for lines in lines_between(file, start, end, last):
+                    if start == 0 and nth == 0 and lines:
+                        lines[0] = lines[0].removeprefix(_MARK)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([name] * len(lines), pa.string()), pa.array([start] * len(lines), pa.int64()),
+                        pa.array(range(nth, nth + len(lines)), pa.int64()), pa.array(lines, pa.binary())], schema=_SCHEMA)
+                    nth += len(lines)
 
 
 class GrowingLines(DataSource):

@@ -69,7 +69,7 @@ def land_feed_files(spark: SparkSession, folder: str, target: str, glob: str = "
         stretches = new.groupBy(F.col("file_name").alias("of"), F.col("stretch").alias("from")).agg(F.count("*").alias("lines"))
         if stretches.isEmpty():
             return
-        bucket = F.pmod(F.xxhash64("file_name"), F.lit(64)).cast("int").alias("bucket")
+        bucket = F.pmod(F.xxhash64("file_name"), F.lit(16)).cast("int").alias("bucket")
         grown = stretches.groupBy(F.col("of").alias("file_name")).agg(F.sum("lines").alias("added"))
         known = tables.read_buckets(session, f"{root}/_files", T.StructType.fromDDL(_FILE_LINES),
                                     [row[0] for row in grown.select(bucket).distinct().collect()])
