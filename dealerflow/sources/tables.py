@@ -111,11 +111,40 @@ def read_buckets(spark: SparkSession, table: str, schema: T.StructType, buckets:
     return spark.read.schema(schema).parquet(*found) if found else spark.createDataFrame([], schema)
 
 
+def plain_path(spark: SparkSession, uri: str) -> str:
+    """A file's path as listings show it, from the encoded form that rows carry."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri)).toString()
+
+
+# Folders that this process has written; what others wrote is never deleted.
+_own_folders: set[str] = set()
+
+
+def _full_path(spark: SparkSession, path: str) -> str:
+    fs, found = _hadoop_path(spark, path)
+    return fs.makeQualified(found).toString()
+
+
+def note_own(spark: SparkSession, folder: str) -> None:
+    """Remember that this process has written ``folder``."""
+    _own_folders.add(_full_path(spark, folder))
+
+
+def delete_own(spark: SparkSession, file: str) -> bool:
+    """Delete a file if this process wrote its folder; tells whether it did."""
+    if _full_path(spark, file).rpartition("/")[0] not in _own_folders:
+        return False
+    fs, found = _hadoop_path(spark, file)
+    return fs.delete(found, False)
+
+
 def move_into_place(spark: SparkSession, written: str, target: str) -> None:
     """Give a finished folder its real name in one step; an existing ``target`` is an error."""
     fs, path = _hadoop_path(spark, target)
     if fs.exists(path) or not fs.rename(_hadoop_path(spark, written)[1], path):
         raise FileExistsError(target)
+    note_own(spark, target)
 
 
 def read_latest(spark: SparkSession, table: str, fmt: str = "parquet",
