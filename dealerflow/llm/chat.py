@@ -15,8 +15,10 @@ END = "<|end|>"
 
 
 def _header(speaker: Column, viewer: Column, system: str) -> Column:
+    """A turn's first line; marks inside a speaker's name are broken, so that no name can end it."""
+    name = F.replace(F.replace(speaker, F.lit("<|"), F.lit("<\\|")), F.lit("|>"), F.lit("|\\>"))
     return (F.when(speaker == system, F.lit("<|system|>\n")).when(speaker == viewer, F.lit("<|assistant|>\n"))
-            .otherwise(F.concat(F.lit("<|user name="), F.coalesce(speaker, F.lit("unknown")), F.lit("|>\n"))))
+            .otherwise(F.concat(F.lit("<|user name="), F.coalesce(name, F.lit("unknown")), F.lit("|>\n"))))
 
 
 def rotate_turns(turns: DataFrame, system: str = "system") -> DataFrame:

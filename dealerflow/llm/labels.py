@@ -13,5 +13,14 @@ def fold(key: Column | str, folds: int) -> Column:
 
 
 def hashed_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
-    """At most ``most`` rows, the same ones on every run: those whose keys hash lowest."""
-    return rows.orderBy(F.xxhash64(key), key).limit(most)
+    """At most ``most`` rows, the same ones on every run: those whose keys hash lowest.
+
+    Rows whose hash leaves little hope of being among them are dropped where they are read.
+    """
+    place = F.xxhash64(key)
+    number = rows.count()
+    hoped = 2 * most + 100
+    if number > hoped:
+        # Over twice as many as asked for pass on average, so fewer practically never do.
+        rows = rows.where(place <= int(-2 ** 63 + 2 ** 64 * hoped / number))
+    return rows.orderBy(place, key).limit(most)

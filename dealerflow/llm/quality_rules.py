@@ -12,8 +12,10 @@ or abstains, so there are at most 2**R.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import add
+from unicodedata import category
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from dealerflow.llm.text import free_names, repeated_window_words
 from dealerflow.session import materialize
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-            "n_lines long, n_distinct long, n_upper long, n_letters long, n_shapely long")
+            "n_lines long, n_distinct long, n_upper long, n_letters long, n_shapely long, n_unspaced long")
 NAMES = [field.split()[0] for field in MEASURES.split(", ")]
 
 _SYMBOLS = b"#*$%&|<>"
@@ -32,6 +34,16 @@ _SPACE = b" \t\n\r\x0b\x0c"
 _UPPER = bytes(range(65, 91))
 _LOWER = bytes(range(97, 123))
 _ENDS = b".,;:!?\"')("
+#: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]+")
+#: Ordinary punctuation of these and other scripts, and the joiners inside words.
+_PUNCTUATION = frozenset("，。、；：？！「」『』（）《》…—–«»“”‘’·।॥،؛؟\u200c\u200d")
+
+
+def _of_letters(word: str) -> bool:
+    """Whether a word holds nothing but letters of any script, with their vowel signs and accents."""
+    return word.isalpha() or (not word.isascii() and any(map(str.isalpha, word)) and all(
+        c.isalpha() or c in _PUNCTUATION or category(c)[0] == "M" for c in word))
 
 
 def measure(text: str | None) -> tuple[int, ...]:
@@ -47,11 +59,11 @@ def measure(text: str | None) -> tuple[int, ...]:
     distinct = set(words)
     upper = len(raw) - len(raw.translate(None, _UPPER))
     lower = len(raw) - len(raw.translate(None, _LOWER))
-    # Words made of letters (any script) between ordinary punctuation.
-    shapely = {w for w in distinct if w.strip(_ENDS).decode("utf-8", "replace").isalpha()}
+    shapely = {w for w in distinct if _of_letters(w.strip(_ENDS).decode("utf-8", "replace"))}
+    unspaced = 0 if raw.isascii() else sum(map(len, _UNSPACED.findall(text)))
     return (len(words), len(text or "") - (len(raw) - len(raw.translate(None, _SPACE))),
             len(raw) - len(raw.translate(None, _SYMBOLS)), repeated, repeated_window_words(words),
-            n_lines, len(distinct), upper, upper + lower, len(shapely))
+            n_lines, len(distinct), upper, upper + lower, len(shapely), unspaced)
 
 
 def _measure_batch(texts: pd.Series) -> pd.DataFrame:
@@ -70,7 +82,8 @@ def rule_votes(m: str) -> dict[str, Column]:
     usually has only one defect and the absence of the others says little.
     """
     n = {name: F.col(f"{m}.{name}") for name in NAMES}
-    words = n["n_words"]
+    # Without spaces, about two letters make a word.
+    words = n["n_words"] + F.floor(n["n_unspaced"] / 2)
     prose = ((10 * n["n_shapely"] >= 9 * n["n_distinct"]) & (10 * n["n_upper"] <= 2 * n["n_letters"])
              & (100 * n["n_symbols"] <= words) & (20 * n["n_repeat_words"] <= words) & (words > 0))
     defects = {
@@ -130,21 +143,26 @@ def with_posterior(measured: DataFrame, m: str, posterior: str) -> DataFrame:
     return measured.withColumn(posterior, 1 / (1 + F.exp(-reduce(add, odds, F.lit(base)))))
 
 
-def base_failed(m: str) -> Column:
-    """Too short to judge, or more than a fifth of the words lie in repeated passages."""
-    return (F.col(f"{m}.n_words") < 10) | (100 * F.col(f"{m}.n_repeat_words") > 20 * F.col(f"{m}.n_words"))
+def base_failed(m: str, unspaced: bool = False) -> Column:
+    """Too short to judge, or more than a fifth of the words lie in repeated passages.
+
+    With ``unspaced`` a text in a script without spaces is as long as its letters tell.
+    """
+    words = F.col(f"{m}.n_words") + (F.floor(F.col(f"{m}.n_unspaced") / 2) if unspaced else 0)
+    return (words < 10) | (100 * F.col(f"{m}.n_repeat_words") > 20 * F.col(f"{m}.n_words"))
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass the base rule and are likelier good than bad.
 
     Needs column ``text``; all columns stay as they are.  A null, empty or very
-    short text fails the base rule and goes.  Equal texts share one verdict.  An
+    short text fails the base rule and goes; in scripts without spaces two letters
+    count as a word there.  Equal texts share one verdict.  An
     empty table stays empty.
     """
     m, posterior = free_names(docs, "measures", "posterior")
     scored = with_posterior(docs.withColumn(m, measures(F.col("text"))), m, posterior)
-    return scored.where(~base_failed(m) & (F.col(posterior) >= 0.5)).drop(m, posterior)
+    return scored.where(~base_failed(m, unspaced=True) & (F.col(posterior) >= 0.5)).drop(m, posterior)
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
