@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage works on all documents that the one before it kept, written as Parquet in
-between, so a lost executor or a failed stage never repeats the earlier ones.
+between, so a lost executor never repeats the earlier stages.
 """
 
 from __future__ import annotations
