@@ -6,8 +6,8 @@ Readers open the newest committed version, so they see either the old table
 or the whole new one, never a mix, and a failed write is simply never read.
 Once a version has committed, the ones before it are renamed to
 ``_superseded-<id>``.  Spark skips such names, so a plain read of the table
-folder finds the last result alone.  Nothing is overwritten or deleted; an
-operator removes superseded versions when no reader needs them any more.
+folder finds the last result alone.  An operator removes superseded versions when no
+reader needs them any more.  Only what a process wrote itself does it ever delete.
 """
 
 from __future__ import annotations
@@ -139,6 +139,21 @@ def delete_own(spark: SparkSession, file: str) -> bool:
     return fs.delete(found, False)
 
 
+def retire_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this process has written; hide one that others wrote."""
+    fs, found = _hadoop_path(spark, folder)
+    if _full_path(spark, folder) in _own_folders:
+        fs.delete(found, True)
+    else:
+        fs.rename(found, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(found.getParent(), f"_superseded-{found.getName()}"))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in ``path``; none if it does not exist."""
+    fs, found = _hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(found)] if fs.exists(found) else []
+
+
 def move_into_place(spark: SparkSession, written: str, target: str) -> None:
     """Give a finished folder its real name in one step; an existing ``target`` is an error."""
     fs, path = _hadoop_path(spark, target)
