@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from dealerflow.plans import analyses
+from dealerflow.plans import analyses, reports
 
 
 @dataclass(frozen=True)
@@ -40,3 +40,6 @@ SPECS = {name: _spec(name) for name in [
     "popular_models", "consumption_by_power", "daily_model_price", "monthly_fuel_mix",
     "damage_by_size", "price_histogram", "market_days_by_owners", "color_impact",
     "body_types_by_city", "model_year_profile"]}
+
+# Price ranges by model and model year; the state holds one sketch for each.
+PRICE_BANDS = GoldSpec("price_bands", reports.price_bands, lambda bands: bands)

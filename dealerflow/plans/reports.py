@@ -33,6 +33,19 @@ def duplicate_vins(silver: DataFrame) -> DataFrame:
     return out.where(F.col("row_count") > 1)
 
 
+def price_bands(silver: DataFrame) -> DataFrame:
+    """The usual price range of each make, model and model year: quartiles and the number of offers.
+
+    Quartiles come from mergeable sketches, so a stream can keep them: however many parts
+    are merged, each is a price of the group at most 0.1% of its offers away from the exact rank.
+    """
+    quartiles = F.percentile_approx("price", [0.25, 0.5, 0.75], 1000)
+    bands = filter_present(silver, ["price"]).groupBy("make_name", "model_name", "year").agg(
+        F.count("*").alias("listing_count"), quartiles.alias("q"))
+    return bands.select("make_name", "model_name", "year", "listing_count",
+                        *[F.col("q")[i].alias(name) for i, name in enumerate(("p25", "median", "p75"))])
+
+
 def price_quantiles_by_year(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate quartiles of asking price per model year.
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import math
 import os
 import random
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from dealerflow.plans import analyses
 from dealerflow.plans import feed as feed_plan
 from dealerflow.plans.cleaning import clean_listings
-from dealerflow.plans.incremental import SPECS
-from dealerflow.schema import BRONZE_COLUMNS, FEED_LINE_SCHEMA
+from dealerflow.plans.incremental import PRICE_BANDS, SPECS
+from dealerflow.schema import BRONZE_COLUMNS, FEED_LINE_SCHEMA, SILVER_SCHEMA
 from dealerflow.sources import bronze, growing, tables
 from dealerflow.streaming import feed as feed_stream
 from dealerflow.streaming import listings
@@ -206,3 +207,20 @@ def test_a_repeated_try_numbers_lines_alike(spark, scratch, monkeypatch):
     feed_stream.land_feed_files(spark, f"{scratch}/feed", f"{scratch}/lines")
     rows = spark.read.option("recursiveFileLookup", "true").parquet(f"{scratch}/lines").collect()
     assert sorted((r["line_no"], r["value"]) for r in rows) == [(1, "one"), (2, "two"), (3, "one"), (4, "two")]
+
+
+def test_price_bands_stay_near_the_exact_ranks_after_every_batch(spark, scratch):
+    rng, prices = random.Random(9), []
+    for batch in range(8):
+        # Made-up prices that rise from batch to batch, with many equal ones.
+        new = [float(rng.choice((5000, round(rng.lognormvariate(9, 1)) + 1000 * batch))) for _ in range(3000)]
+        prices += new
+        rows = spark.createDataFrame([(p,) for p in new], "price double").coalesce(1)
+        silver = rows.selectExpr(*[f"{'price' if f.name == 'price' else 'NULL'} :: {f.dataType.simpleString()} AS {f.name}" for f in SILVER_SCHEMA])
+        silver.write.mode("append").parquet(f"{scratch}/silver")
+        listings.maintain_gold(listings.silver_stream(spark, f"{scratch}/silver"), PRICE_BANDS, f"{scratch}/gold", f"{scratch}/c").awaitTermination()
+        band, n = tables.read_latest(spark, f"{scratch}/gold").first(), len(prices)
+        assert band["listing_count"] == n and band["p25"] <= band["median"] <= band["p75"]
+        for q, value in ((0.25, band["p25"]), (0.5, band["median"]), (0.75, band["p75"])):
+            below, upto = sum(p < value for p in prices), sum(p <= value for p in prices)
+            assert upto > below and below + 1 - 0.01 * n <= math.ceil(q * n) <= upto + 0.01 * n
