@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerflow.functions.json import utc_timestamp
-from dealerflow.plans import analyses, cleaning, dashboards, pricing, reports
+from dealerflow.plans import analyses, cleaning, dashboards, names, pricing, reports
 from dealerflow.plans import feed as feed_plan
+from dealerflow.plans import price_index as index_plan
 from dealerflow.sources import feed as feed_source
 from dealerflow.sources import pages as page_source
-from dealerflow.sources.tables import write_version
+from dealerflow.sources.tables import read_silver, write_version
 from dealerflow.session import result_dir
 
 
@@ -227,6 +228,19 @@ def estimate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.estimate_prices(listings, "2020-09-01")
 
 
+def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly index of asking prices for like vehicles."""
+    return index_plan.price_index(silver(spark, tables_dir))
+
+
+def unify_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver with one spelling for each name, written to the shared folder beside
+    the list of replaced spellings, and read back."""
+    unified = result_dir(spark, "unified-silver", tables_dir)
+    names.write_unified(silver(spark, tables_dir), unified, result_dir(spark, "replaced-spellings", tables_dir))
+    return read_silver(spark, unified)
+
+
 def feed_price_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed listing: line count and first, latest, lowest and highest price."""
     return feed_plan.price_moves(feed_plan.dedupe_feed(feed_lines(spark, tables_dir)))

@@ -264,7 +264,7 @@ def relay_topic(raw: DataFrame, sink_format: str, sink_options: Mapping[str, str
 
 # Reference SQL (DuckDB) over a view named feed_lines for the results these
 # streams maintain, stated as batch queries over all lines.
-def _state_sql() -> str:
+def state_sql() -> str:
     from dealerflow.sources.feed import _OBJECT_LINES, _record_sql
     return f"""
 WITH feed_parsed AS (
@@ -300,7 +300,7 @@ def _silver_sql(source: str) -> str:
     AND miles IS NOT NULL AND model IS NOT NULL AND price IS NOT NULL AND year IS NOT NULL"""
 
 
-CURRENT_LISTINGS_SQL = _state_sql() + """
+CURRENT_LISTINGS_SQL = state_sql() + """
 SELECT id, line_id, created_at, vin, make, model, year, price, miles, city,
   CAST(line_count AS BIGINT) AS line_count
 FROM state
@@ -338,7 +338,7 @@ WITH parsed AS (
 
 CLEAN_STREAM_SQL = _clean_sql()
 
-_FEED_SILVER = _state_sql() + f", silver AS ({_silver_sql('state')})\n"
+_FEED_SILVER = state_sql() + f", silver AS ({_silver_sql('state')})\n"
 
 
 def _over_feed_state(silver_sql: str) -> str:
