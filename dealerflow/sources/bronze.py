@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerflow.schema import BRONZE_COLUMNS, SOURCE_FILE
+from dealerflow.sources.split_csv import read_rows
 from dealerflow.sources.tables import move_into_place
 
 # CSV dialect of landed listing files: header row, comma separator, values
@@ -41,23 +42,23 @@ def _first_line(spark: SparkSession, file: str) -> str:
         content.close()
 
 
-def _by_header(spark: SparkSession, path: str | list[str], glob: str | None) -> dict[str, list[str]]:
-    """The files below ``path``, grouped by their header lines.
+def _by_header(spark: SparkSession, path: str | list[str], glob: str | None) -> dict[str, list[tuple[str, int]]]:
+    """The files below ``path`` and their sizes, grouped by their header lines.
 
     Only the list of files and the first line of each is read, not the rows.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    found = (reader.option("pathGlobFilter", glob) if glob else reader).load(path).select("path").collect()
-    files = sorted(row["path"] for row in found)
-    groups: dict[str, list[str]] = {}
+    found = (reader.option("pathGlobFilter", glob) if glob else reader).load(path).select("path", "length").collect()
+    files = sorted((row["path"], row["length"]) for row in found)
+    groups: dict[str, list[tuple[str, int]]] = {}
     with ThreadPoolExecutor(max_workers=32) as pool:
-        for file, header in zip(files, pool.map(lambda file: _first_line(spark, file), files)):
+        for file, header in zip(files, pool.map(lambda file: _first_line(spark, file[0]), files)):
             groups.setdefault(header.lstrip("\ufeff"), []).append(file)
     return groups
 
 
 def read_bronze(spark: SparkSession, path: str | list[str], multi_line: bool = True,
-                glob: str | None = None) -> DataFrame:
+                glob: str | None = None, part_size: int | None = None) -> DataFrame:
     """Read headered CSV listing files as text columns.
 
     Columns bind by header name, file by file, so files may order their columns
@@ -66,7 +67,9 @@ def read_bronze(spark: SparkSession, path: str | list[str], multi_line: bool = T
     that are not bronze ones are left out; missing bronze columns are NULL.
 
     Values may hold line breaks, which makes each file one task's work.  Switch
-    ``multi_line`` off for large files known to have none, to split them.
+    ``multi_line`` off for large files known to have none, to split them.  With
+    ``part_size``, tasks read about that many bytes each and files are split even if values
+    hold line breaks; ``split_csv.read_rows`` says what such files must be like.
     """
     names = [*BRONZE_COLUMNS, SOURCE_FILE]
     tables = []
@@ -76,10 +79,16 @@ def read_bronze(spark: SparkSession, path: str | list[str], multi_line: bool = T
         schema = ", ".join(f"c{i} string" for i in range(len(found)))
         if not found:
             continue
-        df = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
-              .schema(schema).csv(files))
+        if part_size:
+            options = {**CSV_READ_OPTIONS, "multiLine": "true"}  # keeps line breaks in values as they are
+            df = read_rows(spark, files, part_size).select("path", F.from_csv("value", schema, options).alias("row")).select("path", "row.*")
+            file_name = F.substring_index("path", "/", -1)
+        else:
+            df = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+                  .schema(schema).csv([file for file, _ in files]))
+            file_name = F.col("_metadata.file_name")
         own = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(found)))}
-        own.setdefault(SOURCE_FILE, F.col("_metadata.file_name"))
+        own.setdefault(SOURCE_FILE, file_name)
         tables.append(df.select(*[own.get(name, F.lit(None).cast("string")).alias(name) for name in names]))
     return reduce(DataFrame.union, tables) if tables else spark.createDataFrame([], ", ".join(f"{n} string" for n in names))
 
