@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dealerflow.functions.json import utc_timestamp
-from dealerflow.plans import analyses, cleaning, dashboards, names, pricing, reports
+from dealerflow.plans import analyses, cleaning, dashboards, names, nearby, pricing, reports
 from dealerflow.plans import feed as feed_plan
 from dealerflow.plans import price_index as index_plan
 from dealerflow.sources import feed as feed_source
@@ -228,6 +228,11 @@ def estimate_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pricing.estimate_prices(listings, "2020-09-01")
 
 
+def cheapest_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each listing the cheapest lower-priced offer of its kind within 50 km."""
+    return nearby.cheapest_nearby(cleaning.clean_listings(bronze(spark, tables_dir), keep=["listing_id"]))
+
+
 def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly index of asking prices for like vehicles."""
     return index_plan.price_index(silver(spark, tables_dir))

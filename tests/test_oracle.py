@@ -6,7 +6,7 @@ import pytest
 
 from dealerflow.plans.feed import CURRENT_COLUMNS
 from dealerflow import jobs
-from dealerflow.plans import analyses, cleaning, dashboards, names, reports
+from dealerflow.plans import analyses, cleaning, dashboards, names, nearby, reports
 from dealerflow.sources import feed, pages
 from tests.compare import assert_same_rows, duck
 
@@ -42,6 +42,7 @@ CASES = {
     "unnest_responses": pages.UNNEST_RESPONSES_SQL,
     "stamp_records": pages.STAMPED_RECORDS_SQL,
     "unify_names": names.UNIFIED_SILVER_SQL,
+    "cheapest_nearby": nearby.CHEAPEST_NEARBY_SQL,
 }
 
 
