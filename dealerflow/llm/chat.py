@@ -57,7 +57,8 @@ def in_parts(rotated: DataFrame, system: str, part_turns: int, lead_turns: int)
     rows = rows.withColumn("rank", rank).join(sums, [F.col(key).eqNullSafe(F.col(f"of_{key}")) for key in keys])
     rank = F.col("rank") + F.col("before")
     own, last = F.floor(rank / part_turns), F.floor((F.col("all") - 1) / part_turns)
-    until = F.when(F.col("speaker") == system, last).otherwise(F.least(last, F.floor((rank + lead_turns) / part_turns), own + 1))
+    until = F.when(F.col("speaker") == system, F.when(own == 0, last).otherwise(F.least(last, own + 1))).otherwise(
+        F.least(last, F.floor((rank + lead_turns) / part_turns), own + 1))
     parts = F.when(F.col("turn").isNull(), F.array(F.lit(None).cast("long"))).otherwise(F.sequence(own, until))
     return rows.select(*rotated.columns, F.posexplode(parts).alias("later", "part")).withColumn("new", F.col("later") == 0).drop("later")
 
@@ -66,8 +67,9 @@ def rotated_dialogues(turns: DataFrame, system: str = "system", part_turns: int
     """One training text for each participant and each part of a dialogue.
 
     Every ``part_turns`` turns make a part, so that a dialogue of any length is rendered
-    by many tasks.  Later parts begin with all earlier turns by ``system`` and the last
-    ``lead_turns`` turns before them, none of which is marked for training again.
+    by many tasks.  Later parts begin with the turns by ``system`` in the dialogue's first part and
+    in the part before, and with the last ``lead_turns`` turns before them, so all texts together grow
+    in proportion to the turns.  None of these turns is marked for training again.
     Columns: conv_id, viewer, part (null where turns have no number), n_turns (without
     repeated ones), text and train_spans: start and end, in code points, of the
     stretches to train on.  Turns follow their number, then speaker and text; those

@@ -174,3 +174,11 @@ def test_rare_languages_have_limits(spark):
     assert (got["lang_pred"] == "two").all()
     assert got["accepted"][(got["doc_id"] < 200_000) & ~got["held_out"]].all()
     assert not got["accepted"][got["doc_id"] == 200_000].any()
+
+
+def test_texts_grow_in_proportion_to_instructions(spark):
+    # Made-up dialogues in which every other turn is an instruction.
+    table = spark.range(1280).selectExpr("if(id < 256, 1L, 2L) conv_id", "if(id < 256, id, id - 256) turn", "if(id % 2 = 0, 'system', 'a') role", "'say' text")
+    got = {(r["conv_id"], r["part"]): r["text"].count("<|system|>") for r in chat.rotated_dialogues(table).collect()}
+    assert [got[1, part] for part in range(4)] == [32, 64, 96, 96]
+    assert len(got) == 4 + 16 and max(got.values()) == 96
