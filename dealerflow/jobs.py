@@ -233,6 +233,11 @@ def cheapest_nearby(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearby.cheapest_nearby(cleaning.clean_listings(bronze(spark, tables_dir), keep=["listing_id"]))
 
 
+def daily_price_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each day's mean price per make, model and model year against the usual one."""
+    return reports.daily_price_deviation(silver(spark, tables_dir))
+
+
 def price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly index of asking prices for like vehicles."""
     return index_plan.price_index(silver(spark, tables_dir))

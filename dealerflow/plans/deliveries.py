@@ -30,11 +30,17 @@ def load_delivery(bronze: DataFrame, table: str) -> None:
     Rows are the same if all columns but the file name are equal.  Only their digests
     are compared with the table's, and the new rows appear in one step, so a load
     that fails leaves nothing and can be run again.  One load may run at a time.
+
+    Same rows have the same listing date.  Each load is stored by date, and only what the
+    table holds between the delivery's first and last date is read, so a delivery of recent
+    listings isn't compared with all earlier ones.
     """
     spark = bronze.sparkSession
-    known = read_delivered(spark, table).select("digest")
+    first, last = bronze.agg(F.min("listed_date"), F.max("listed_date")).first()
+    known = read_delivered(spark, table).where(F.col("listed_date").between(F.lit(first), F.lit(last))).select("digest")
     rows = bronze.withColumn("digest", row_digest(BRONZE_COLUMNS))
     silver = clean_listings(rows, keep=["digest", "listing_id"]).dropDuplicates(["digest"])
     written = f"{table.rstrip('/')}/.load-{uuid4().hex}"
-    silver.join(known, "digest", "left_anti").write.parquet(written)
+    new = silver.join(known, "digest", "left_anti")
+    new.repartitionByRange("listed_date", "digest").sortWithinPartitions("listed_date").write.parquet(written)
     move_into_place(spark, written, f"{table.rstrip('/')}/load-{uuid4().hex}")

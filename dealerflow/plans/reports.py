@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from dealerflow.functions.json import is_json_object, json_kind, last_key_counts, parse_json_text
 from dealerflow.operators.joins import attach_group_stats
 from dealerflow.operators.projections import filter_present
-from dealerflow.plans.analyses import _SILVER
+from dealerflow.operators.windows import with_group_mean
+from dealerflow.plans.analyses import _SILVER, daily_model_price
 from dealerflow.schema import BRONZE_COLUMNS, SOURCE_FILE
 
 # Relative rank error the quantile sketches are sized for: the sketch keeps
@@ -59,6 +60,18 @@ def price_quantiles_by_year(silver: DataFrame, accuracy: int = QUANTILE_ACCURACY
                       F.col("q")[1].alias("median"), F.col("q")[2].alias("p75"))
 
 
+def daily_price_deviation(silver: DataFrame) -> DataFrame:
+    """How far each day's mean price of a make, model and model year is from the usual one.
+
+    The usual price is the mean of the daily means, so a day with very many listings weighs no
+    more than others.  It is taken over the daily table, which is far smaller than silver.
+    """
+    model = ["make_name", "model_name", "make_year"]
+    daily = with_group_mean(daily_model_price(silver), model, ["avg_price"], prefix="usual_")
+    return daily.select(*model, "listed_date", "avg_price", F.col("usual_avg_price").alias("usual_price"),
+                        (F.col("avg_price") - F.col("usual_avg_price")).alias("deviation"))
+
+
 def market_days_quantiles_by_owners(silver: DataFrame,
                                     accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 90th percentile of days on market per owner count."""
@@ -133,6 +146,14 @@ SELECT vin, CAST(count(*) AS BIGINT) AS row_count,
 FROM silver GROUP BY vin HAVING count(*) > 1
 """
 
+DAILY_PRICE_DEVIATION_SQL = _SILVER + """
+, daily AS (
+  SELECT make_name, model_name, year AS make_year, listed_date, avg(price) AS avg_price FROM silver GROUP BY ALL
+), usual AS (SELECT make_name, model_name, make_year, avg(avg_price) AS usual_price FROM daily GROUP BY ALL)
+SELECT d.*, usual_price, avg_price - usual_price AS deviation
+FROM daily d JOIN usual u ON u.make_name = d.make_name AND u.model_name = d.model_name AND u.make_year IS NOT DISTINCT FROM d.make_year
+"""
+
 CONSUMPTION_TREND_BY_FUEL_SQL = _SILVER + """
 , kept AS (
   SELECT fuel_type, horsepower AS x, combine_fuel_economy AS y FROM silver

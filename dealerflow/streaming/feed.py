@@ -170,12 +170,14 @@ def state_to_silver(state: DataFrame) -> DataFrame:
 
 def maintain_current(lines: DataFrame, work_folder: str,
                      gold: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-                     buckets: int = 64, once: bool = True) -> StreamingQuery:
+                     buckets: int = 64, once: bool = True,
+                     reports: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None) -> StreamingQuery:
     """Upsert each listing's latest state as lines arrive, and republish gold tables over it.
 
     ``read_current`` reads the table.  ``gold`` maps a table's folder to an analysis
     over silver rows; it is computed from the latest states after each micro-batch,
-    so a listing's old state stops counting as soon as it changes.  State and
+    so a listing's old state stops counting as soon as it changes.  ``reports`` does the
+    same for tables over the current listings as ``read_current`` gives them.  State and
     checkpoint live below ``work_folder``; choose ``buckets`` for the number of
     listings before the first run and keep it.  A replayed micro-batch changes nothing.
     """
@@ -184,9 +186,11 @@ def maintain_current(lines: DataFrame, work_folder: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = upsert_lines(batch, root, buckets, batch_id)
         spark = batch.sparkSession
-        for target, analysis in (gold or {}).items():
+        wanted = {target: lambda analysis=analysis: analysis(state_to_silver(read_state(spark, root))) for target, analysis in (gold or {}).items()}
+        wanted |= {target: lambda report=report: report(read_current(spark, root)) for target, report in (reports or {}).items()}
+        for target, result in wanted.items():
             if changed or not tables.committed_versions(spark, target):
-                tables.write_version(analysis(state_to_silver(read_state(spark, root))), target, batch_id=batch_id)
+                tables.write_version(result(), target, batch_id=batch_id)
 
     return configure(lines.writeStream.foreachBatch(merge), f"{root}/checkpoint", once).start()
 

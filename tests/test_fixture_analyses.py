@@ -187,3 +187,12 @@ def test_repeated_deliveries_count_once(spark, scratch):
     deliveries.load_delivery(bronze_rows(spark, [{"price": "1.0"}, {}]), f"{scratch}/silver")
     got = deliveries.read_delivered(spark, f"{scratch}/silver")
     assert sorted((r.listing_id, r.price) for r in got.collect()) == [("0", 1.0), ("0", 999.5), ("1", 999.5)]
+
+
+def test_deliveries_of_other_dates_add_up(spark, scratch):
+    dates = ["2020-01-10", "2020-03-05", "2020-03-06", "2020-09-01"]
+    for some in (dates, dates[1:3] + ["2020-03-07"], ["2020-03-04"], []):
+        rows = bronze_rows(spark, [{"listed_date": date} for date in dates + ["2020-03-07", "2020-03-04"]])
+        deliveries.load_delivery(rows.where(F.col("listed_date").isin(some)), f"{scratch}/silver")
+    got = deliveries.read_delivered(spark, f"{scratch}/silver").collect()
+    assert sorted(r.listed_date for r in got) == sorted([*dates, "2020-03-07", "2020-03-04"])

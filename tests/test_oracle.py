@@ -31,6 +31,7 @@ CASES = {
     "average_age": dashboards.AVERAGE_AGE_SQL,
     "age_distribution": dashboards.AGE_DISTRIBUTION_SQL,
     "duplicate_vins": reports.DUPLICATE_VINS_SQL,
+    "daily_price_deviation": reports.DAILY_PRICE_DEVIATION_SQL,
     "consumption_trend_by_fuel": reports.CONSUMPTION_TREND_BY_FUEL_SQL,
     "file_overlap": reports.FILE_OVERLAP_SQL,
     "relist_price_changes": reports.RELIST_PRICE_CHANGES_SQL,
