@@ -86,7 +86,8 @@ def read_bronze(spark: SparkSession, path: str | list[str], multi_line: bool = T
         else:
             df = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", str(multi_line).lower())
                   .schema(schema).csv([file for file, _ in files]))
-            file_name = F.col("_metadata.file_name")
+            # Spark gives the name as in a URI, where a plus sign stands for itself.
+            file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
         own = {name: F.col(f"c{i}") for i, name in reversed(list(enumerate(found)))}
         own.setdefault(SOURCE_FILE, file_name)
         tables.append(df.select(*[own.get(name, F.lit(None).cast("string")).alias(name) for name in names]))

@@ -17,7 +17,7 @@ def test_parts_of_any_size_give_the_same_rows(spark, scratch, monkeypatch, line_
     rng = random.Random(8)
     os.makedirs(f"{scratch}/files of one day")
     rows = []
-    for name in ("a.csv", "b ü.csv"):
+    for name in ("a.csv", "b+ü 1%.csv"):
         # Made-up values full of what could be taken for the end of a row.
         mine = [["".join(rng.choices(['"', "\n", ",", "ü", "x", " ", "\r\n"], k=rng.randrange(9))) for _ in range(3)] for _ in range(60)]
         with open(f"{scratch}/files of one day/{name}", "w", encoding="utf-8", newline="") as file:
@@ -31,5 +31,5 @@ def test_parts_of_any_size_give_the_same_rows(spark, scratch, monkeypatch, line_
         got = bronze.read_bronze(spark, f"{scratch}/files of one day", part_size=part_size).select(*columns).coalesce(8).collect()
         assert sorted(map(str, map(tuple, got))) == sorted(map(str, rows))
     if line_end == "\n":  # with other line ends, Spark changes those in values too
-        plain = bronze.read_bronze(spark, f"{scratch}/files of one day", glob="a.csv").select(*columns).collect()
-        assert sorted(map(str, map(tuple, plain))) == sorted(str(row) for row in rows if row[3] == "a.csv")
+        plain = bronze.read_bronze(spark, f"{scratch}/files of one day", glob="*.csv").select(*columns).collect()
+        assert sorted(map(str, map(tuple, plain))) == sorted(map(str, rows))
