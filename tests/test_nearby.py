@@ -30,3 +30,33 @@ def test_offers_nearby_also_across_the_date_line_and_the_pole(spark):
     got = [tuple(r) for r in cheapest_nearby(spark.createDataFrame(rows + rows[:1] + odd, schema)).collect()]
     assert sorted(map(str, got)) == sorted(map(str, want))
     assert 50 < sum(row[2] is not None for row in want) < len(want)
+
+
+def rows_moved(plan) -> int:
+    """Rows that the shuffles of an executed plan wrote."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return rows_moved(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return rows_moved(plan.plan())
+    wrote = plan.metrics().get("shuffleRecordsWritten")
+    children = plan.children()
+    return (wrote.get().value() if wrote.isDefined() else 0) + sum(rows_moved(children.apply(i)) for i in range(children.size()))
+
+
+def test_many_places_near_each_other_are_not_stored_in_pairs(spark):
+    rng = random.Random(3)
+    # 1200 places made up for the test, all within reach of each other; every vehicle is listed twice.
+    rows = [(f"{i}", f"{i // 2}", float(rng.randrange(1, 500)), "Mini", "X", 2018, 52.5 + rng.uniform(-0.1, 0.1), 13.4 + rng.uniform(-0.1, 0.1)) for i in range(1200)]
+    schema = "listing_id string, vin string, price double, make_name string, model_name string, year int, latitude double, longitude double"
+    found = cheapest_nearby(spark.createDataFrame(rows, schema))
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, "100")
+    try:
+        got = {row["listing_id"]: tuple(row) for row in found.collect()}
+    finally:
+        spark.conf.set(batch, before)
+    for listing, vin, price, *_ in rows:
+        best, offer = min(((r[2], r[0]) for r in rows if r[1] != vin and r[2] < price), default=(None, None))
+        assert got[listing] == (listing, price, offer, best)
+    assert 0 < rows_moved(found._jdf.queryExecution().executedPlan()) < 20 * len(rows)
